@@ -6,17 +6,19 @@ Working Manual* (USGS Professional Paper 1395, 1987): Lambert conformal conic
 latitude (Snyder eq. 3-5 and 3-18), so no iteration enters the expression tree.
 NAD83 and WGS84 are treated as one datum (about 1-2 m apart).
 
-Every function takes and returns Spark ``Column`` objects, so conversions stay
-in whole-stage code generation and can be nested inside ``transform`` to map
-the vertices of a geometry column.
+Each conversion is a list of stages of built-in expressions.  The stages run
+either as successive projections over flat columns (``convert_columns``) or as
+successive ``transform`` calls over an array of vertices (``map_points``), so
+no formula is copied into the expression tree more than once.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # GRS80 ellipsoid (the datum of every projected system used here).
@@ -64,6 +66,14 @@ def _q(ell: Ellipsoid, phi: float) -> float:
     return (1 - ell.e2) * (s / (1 - ell.e2 * s * s) - (1 / (2 * e)) * math.log((1 - e * s) / (1 + e * s)))
 
 
+Getter = Callable[[str], Column]
+# One step of a coordinate conversion: reads earlier values by name and returns
+# new named values.  Splitting a formula into stages keeps each intermediate
+# value a reference instead of a copied sub-expression, so expression trees
+# stay linear in the number of steps.
+Stage = Callable[[Getter], dict]
+
+
 @dataclass(frozen=True)
 class LambertConformal:
     """Lambert conformal conic with two standard parallels (degrees in, units out)."""
@@ -87,30 +97,37 @@ class LambertConformal:
         rho0 = ell.a * big_f * _t(ell, p0) ** n
         return n, big_f, rho0
 
-    def forward(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+    def forward_stages(self) -> list[Stage]:
+        """Stages from ``lon``, ``lat`` (degrees) to ``x``, ``y`` (projected units)."""
         ell = self.ellipsoid
         n, big_f, rho0 = self.constants
-        phi = F.radians(lat)
-        s = F.sin(phi)
-        t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((1 - ell.e * s) / (1 + ell.e * s), ell.e / 2)
-        rho = F.lit(ell.a * big_f) * F.pow(t, n)
-        theta = (F.radians(lon) - math.radians(self.lon0)) * n
-        x = (F.lit(self.false_easting_m) + rho * F.sin(theta)) / self.unit_m
-        y = (F.lit(self.false_northing_m + rho0) - rho * F.cos(theta)) / self.unit_m
-        return x, y
-
-    def inverse(self, x: Column, y: Column) -> tuple[Column, Column]:
+        e = ell.e
+        fe, fn, unit = self.false_easting_m, self.false_northing_m + rho0, self.unit_m
+        lon0 = math.radians(self.lon0)
+        return [
+            lambda g: {"phi": F.radians(g("lat")), "s": F.sin(F.radians(g("lat"))),
+                       "theta": (F.radians(g("lon")) - lon0) * n},
+            lambda g: {"rho": F.lit(ell.a * big_f) * F.pow(
+                F.tan(F.lit(math.pi / 4) - g("phi") / 2) / F.pow((1 - e * g("s")) / (1 + e * g("s")), e / 2), n),
+                "theta": g("theta")},
+            lambda g: {"x": (F.lit(fe) + g("rho") * F.sin(g("theta"))) / unit,
+                       "y": (F.lit(fn) - g("rho") * F.cos(g("theta"))) / unit},
+        ]
+
+    def inverse_stages(self) -> list[Stage]:
+        """Stages from ``x``, ``y`` (projected units) to ``lon``, ``lat`` (degrees)."""
         ell = self.ellipsoid
         n, big_f, rho0 = self.constants
-        dx = x * self.unit_m - self.false_easting_m
-        dy = F.lit(rho0) - (y * self.unit_m - self.false_northing_m)
-        rho = F.sqrt(dx * dx + dy * dy) * (1.0 if n > 0 else -1.0)
-        theta = F.atan2(dx, dy) if n > 0 else F.atan2(-dx, -dy)
-        t = F.pow(rho / (ell.a * big_f), 1.0 / n)
-        chi = F.lit(math.pi / 2) - 2 * F.atan(t)
-        lat = _conformal_to_geodetic(chi, ell)
-        lon = theta / n + math.radians(self.lon0)
-        return F.degrees(lon), F.degrees(lat)
+        sign = 1.0 if n > 0 else -1.0
+        fe, fn, unit = self.false_easting_m, self.false_northing_m, self.unit_m
+        lon0 = math.radians(self.lon0)
+        return [
+            lambda g: {"dx": (g("x") * unit - fe) * sign, "dy": (F.lit(rho0) - (g("y") * unit - fn)) * sign},
+            lambda g: {"chi": F.lit(math.pi / 2) - 2 * F.atan(F.pow(
+                F.sqrt(g("dx") * g("dx") + g("dy") * g("dy")) / (ell.a * big_f), 1.0 / n)),
+                "lon": F.degrees(F.atan2(g("dx"), g("dy")) / n + lon0)},
+            lambda g: {"lon": g("lon"), "lat": F.degrees(_conformal_to_geodetic(g("chi"), ell))},
+        ]
 
 
 @dataclass(frozen=True)
@@ -137,38 +154,43 @@ class AlbersEqualArea:
         rho0 = ell.a * math.sqrt(c - n * _q(ell, p0)) / n
         return n, c, rho0
 
-    def forward(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+    def forward_stages(self) -> list[Stage]:
         ell = self.ellipsoid
         n, c, rho0 = self.constants
-        e = ell.e
-        s = F.sin(F.radians(lat))
-        q = (1 - ell.e2) * (s / (1 - ell.e2 * s * s) - (1 / (2 * e)) * F.log((1 - e * s) / (1 + e * s)))
-        rho = F.sqrt(F.lit(c) - q * n) * (ell.a / n)
-        theta = (F.radians(lon) - math.radians(self.lon0)) * n
-        x = (F.lit(self.false_easting_m) + rho * F.sin(theta)) / self.unit_m
-        y = (F.lit(self.false_northing_m + rho0) - rho * F.cos(theta)) / self.unit_m
-        return x, y
-
-    def inverse(self, x: Column, y: Column) -> tuple[Column, Column]:
+        e, e2 = ell.e, ell.e2
+        fe, fn, unit = self.false_easting_m, self.false_northing_m + rho0, self.unit_m
+        lon0 = math.radians(self.lon0)
+        return [
+            lambda g: {"s": F.sin(F.radians(g("lat"))), "theta": (F.radians(g("lon")) - lon0) * n},
+            lambda g: {"rho": F.sqrt(F.lit(c) - n * (1 - e2) * (
+                g("s") / (1 - e2 * g("s") * g("s")) - (1 / (2 * e)) * F.log((1 - e * g("s")) / (1 + e * g("s")))))
+                * (ell.a / n), "theta": g("theta")},
+            lambda g: {"x": (F.lit(fe) + g("rho") * F.sin(g("theta"))) / unit,
+                       "y": (F.lit(fn) - g("rho") * F.cos(g("theta"))) / unit},
+        ]
+
+    def inverse_stages(self) -> list[Stage]:
         ell = self.ellipsoid
         n, c, rho0 = self.constants
         e2 = ell.e2
-        dx = x * self.unit_m - self.false_easting_m
-        dy = F.lit(rho0) - (y * self.unit_m - self.false_northing_m)
-        rho = F.sqrt(dx * dx + dy * dy)
-        theta = F.atan2(dx, dy)
-        q = (F.lit(c) - (rho * n / ell.a) * (rho * n / ell.a)) / n
-        q_pole = _q(ell, math.pi / 2)
-        beta = F.asin(q / q_pole)
         e4, e6 = e2 * e2, e2 * e2 * e2
-        lat = (beta + (e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * F.sin(2 * beta)
-               + (23 * e4 / 360 + 251 * e6 / 3780) * F.sin(4 * beta)
-               + (761 * e6 / 45360) * F.sin(6 * beta))
-        lon = theta / n + math.radians(self.lon0)
-        return F.degrees(lon), F.degrees(lat)
+        q_pole = _q(ell, math.pi / 2)
+        fe, fn, unit = self.false_easting_m, self.false_northing_m, self.unit_m
+        lon0 = math.radians(self.lon0)
+        return [
+            lambda g: {"dx": g("x") * unit - fe, "dy": F.lit(rho0) - (g("y") * unit - fn)},
+            lambda g: {"beta": F.asin((F.lit(c) - (g("dx") * g("dx") + g("dy") * g("dy")) * (n / ell.a) ** 2)
+                                      / n / q_pole),
+                       "lon": F.degrees(F.atan2(g("dx"), g("dy")) / n + lon0)},
+            lambda g: {"lon": g("lon"), "lat": F.degrees(
+                g("beta") + (e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * F.sin(2 * g("beta"))
+                + (23 * e4 / 360 + 251 * e6 / 3780) * F.sin(4 * g("beta"))
+                + (761 * e6 / 45360) * F.sin(6 * g("beta")))},
+        ]
 
 
 def _conformal_to_geodetic(chi: Column, ell: Ellipsoid) -> Column:
+    """Geodetic latitude (radians) from conformal latitude by the series of Snyder eq. 3-5."""
     e2 = ell.e2
     e4, e6, e8 = e2 ** 2, e2 ** 3, e2 ** 4
     return (chi + (e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360) * F.sin(2 * chi)
@@ -195,35 +217,97 @@ LONLAT = "EPSG:4326"
 PROJECTIONS = {STATE_PLANE_FT.name: STATE_PLANE_FT, CA_ALBERS.name: CA_ALBERS}
 
 
-def reproject_xy(x: Column, y: Column, source: str, target: str) -> tuple[Column, Column]:
-    """Convert coordinates between longitude/latitude and the projections above."""
+def conversion_stages(source: str, target: str) -> list[Stage]:
+    """Stages turning ``x``, ``y`` in ``source`` into ``x``, ``y`` in ``target``."""
     if source == target:
-        return x, y
-    if source != LONLAT:
-        if source not in PROJECTIONS:
-            raise ValueError(f"unknown coordinate system {source!r}")
-        x, y = PROJECTIONS[source].inverse(x, y)
-    if target != LONLAT:
-        if target not in PROJECTIONS:
-            raise ValueError(f"unknown coordinate system {target!r}")
-        x, y = PROJECTIONS[target].forward(x, y)
-    return x, y
-
-
-def ecef(lon: Column, lat: Column, ell: Ellipsoid = WGS84) -> tuple[Column, Column, Column]:
-    """Earth-centred Cartesian coordinates (metres) of surface points.
+        return []
+    for name in (source, target):
+        if name != LONLAT and name not in PROJECTIONS:
+            raise ValueError(f"unknown coordinate system {name!r}")
+    stages: list[Stage] = []
+    if source == LONLAT:
+        stages.append(lambda g: {"lon": g("x"), "lat": g("y")})
+    else:
+        stages.extend(PROJECTIONS[source].inverse_stages())
+    if target == LONLAT:
+        stages.append(lambda g: {"x": g("lon"), "y": g("lat")})
+    else:
+        stages.extend(PROJECTIONS[target].forward_stages())
+    return stages
+
+
+def ecef_stages(ell: Ellipsoid = WGS84) -> list[Stage]:
+    """Stages from ``x`` = longitude, ``y`` = latitude to Earth-centred ``ex``, ``ey``, ``ez`` (metres).
 
     The straight-line (chord) distance between two surface points is never
     longer than their geodesic and falls short of it by about d^3 / (24 R^2),
     i.e. below a micrometre at 500 m, so a chord test is an exact geodesic test
     at these radii.
     """
-    phi = F.radians(lat)
-    lam = F.radians(lon)
-    sphi = F.sin(phi)
-    cphi = F.cos(phi)
-    nu = ell.a / F.sqrt(1 - ell.e2 * sphi * sphi)
-    return nu * cphi * F.cos(lam), nu * cphi * F.sin(lam), nu * (1 - ell.e2) * sphi
+    return [
+        lambda g: {"sphi": F.sin(F.radians(g("y"))), "cphi": F.cos(F.radians(g("y"))), "lam": F.radians(g("x"))},
+        lambda g: {"nu": ell.a / F.sqrt(1 - ell.e2 * g("sphi") * g("sphi")), "sphi": g("sphi"), "cphi": g("cphi"),
+                   "lam": g("lam")},
+        lambda g: {"ex": g("nu") * g("cphi") * F.cos(g("lam")), "ey": g("nu") * g("cphi") * F.sin(g("lam")),
+                   "ez": g("nu") * (1 - ell.e2) * g("sphi")},
+    ]
+
+
+_TMP = "__crs_"
+
+
+def apply_stages(df: DataFrame, stages: list[Stage], inputs: dict[str, str], outputs: dict[str, str]) -> DataFrame:
+    """Run conversion stages over flat columns of a DataFrame.
+
+    ``inputs`` maps stage variable names to existing columns and ``outputs``
+    maps the final stage's variables to the columns to write.  Each stage is
+    one projection, so every intermediate value is computed once per row and
+    stays inside whole-stage code generation.
+    """
+    current = {k: F.col(v) for k, v in inputs.items()}
+    made: set[str] = set()
+    for stage in stages:
+        values = stage(lambda name, cur=current: cur[name])
+        cols = {f"{_TMP}{k}": v for k, v in values.items()}
+        df = df.withColumns(cols)
+        made.update(cols)
+        current = {k: F.col(f"{_TMP}{k}") for k in values}
+    df = df.withColumns({out: current[var] for var, out in outputs.items()})
+    return df.drop(*[c for c in made if c not in outputs.values()])
+
+
+def convert_columns(df: DataFrame, x: str, y: str, source: str, target: str,
+                    out_x: str | None = None, out_y: str | None = None) -> DataFrame:
+    """Convert coordinate columns between systems, writing ``out_x``/``out_y`` (default: in place)."""
+    out_x, out_y = out_x or x, out_y or y
+    stages = conversion_stages(source, target)
+    if not stages:
+        return df.withColumns({out_x: F.col(x), out_y: F.col(y)})
+    return apply_stages(df, stages, {"x": x, "y": y}, {"x": out_x, "y": out_y})
+
+
+def with_earth_xyz_columns(df: DataFrame, lon: str, lat: str, names: tuple[str, str, str]) -> DataFrame:
+    """Add Earth-centred coordinates (metres) of longitude/latitude columns."""
+    return apply_stages(df, ecef_stages(), {"x": lon, "y": lat}, dict(zip(("ex", "ey", "ez"), names)))
+
+
+def map_points(points: Column, stages: list[Stage], fields: tuple[str, ...] = ("x", "y")) -> Column:
+    """Run conversion stages over every element of an ``array<struct<x, y>>``.
+
+    Each stage is one ``transform`` over the array, so intermediate values are
+    struct fields read by reference in the next stage.  The result is an array
+    of structs with the final stage's ``fields``.
+    """
+    def make_step(stage: Stage) -> Callable[[Column], Column]:
+        def step(s: Column) -> Column:
+            values = stage(lambda name: s[name])
+            return F.struct(*[v.alias(k) for k, v in values.items()])
+        return step
+
+    arr = points
+    for stage in stages:
+        arr = F.transform(arr, make_step(stage))
+    return F.transform(arr, lambda s: F.struct(*[s[f].alias(f) for f in fields]))
 
 
 def crs_units(crs: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import crs as crs_mod
-from .functions.geometry import polygon_centroid, reproject, with_crs
+from .functions.geometry import reproject, with_centroid, with_crs
 from .plans import coverage as cov
 from .plans import flows as fl
 from .plans import network as net
@@ -41,14 +41,13 @@ def _area_flows(t: Tables) -> DataFrame:
 
 
 def _tract_centroids(t: Tables) -> DataFrame:
-    return fl.tract_profile(t.tract_shapes, t.census_values, _area_flows(t), with_centroid=True)
+    return fl.tract_centroids(t.tract_shapes, t.census_values, _area_flows(t))
 
 
 def _stops_lonlat_albers(t: Tables) -> DataFrame:
     """Prepared stops with lon/lat and their California Albers x/y."""
     stops = net.prepare_stops(t.transit_stops)
-    x, y = crs_mod.CA_ALBERS.forward(F.col("lon"), F.col("lat"))
-    return stops.withColumns({"x": x, "y": y})
+    return crs_mod.convert_columns(stops, "lon", "lat", crs_mod.LONLAT, crs_mod.CA_ALBERS.name, "x", "y")
 
 
 def _stop_routes(t: Tables, stops: DataFrame | None = None) -> DataFrame:
@@ -57,9 +56,9 @@ def _stop_routes(t: Tables, stops: DataFrame | None = None) -> DataFrame:
 
 
 def _tract_centroids_albers(t: Tables) -> DataFrame:
-    geom = reproject(F.col("geometry"), crs_mod.LONLAT, crs_mod.CA_ALBERS.name)
-    c = polygon_centroid(geom)
-    return t.tract_shapes.select("geoid", "name", c["x"].alias("cx"), c["y"].alias("cy"))
+    shapes = t.tract_shapes.select(
+        "geoid", "name", reproject(F.col("geometry"), crs_mod.LONLAT, crs_mod.CA_ALBERS.name).alias("geometry"))
+    return with_centroid(shapes, "geometry", "cx", "cy").drop("geometry")
 
 
 def _stop_tracts_200m_full(t: Tables) -> DataFrame:

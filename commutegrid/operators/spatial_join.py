@@ -79,8 +79,7 @@ def within_distance_join(left: DataFrame, right: DataFrame, left_coords: list[st
 
 def with_earth_xyz(df: DataFrame, lon: str, lat: str, prefix: str) -> DataFrame:
     """Add Earth-centred coordinates ``{prefix}x, {prefix}y, {prefix}z`` (metres)."""
-    x, y, z = crs_mod.ecef(F.col(lon), F.col(lat))
-    return df.withColumns({f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": z})
+    return crs_mod.with_earth_xyz_columns(df, lon, lat, (f"{prefix}x", f"{prefix}y", f"{prefix}z"))
 
 
 def geodesic_within_join(left: DataFrame, right: DataFrame, left_lonlat: tuple[str, str],
@@ -119,45 +118,50 @@ def line_point_within_join(lines: DataFrame, points: DataFrame, geometry: str, p
     piece_length = max(piece_length, 1e-6)
     h = _HELPER
     attrs = [c for c in lines.columns if c != geometry]
+    path = F.col(f"{h}path")
     segs = (lines
             .withColumn(f"{h}key", F.sha2(F.to_json(F.col(geometry)), 256))
             .withColumn(f"{h}path", F.explode(F.flatten(F.col(geometry)["parts"])))
             .withColumn(f"{h}seg", F.explode(F.zip_with(
-                F.slice(F.col(f"{h}path"), 1, F.size(F.col(f"{h}path")) - 1),
-                F.slice(F.col(f"{h}path"), 2, F.size(F.col(f"{h}path")) - 1),
+                F.slice(path, 1, F.size(path) - 1), F.slice(path, 2, F.size(path) - 1),
                 lambda a, b: F.struct(a.alias("a"), b.alias("b")))))
             .drop(geometry, f"{h}path"))
-    a, b = F.col(f"{h}seg")["a"], F.col(f"{h}seg")["b"]
+    segs = segs.withColumns({f"{h}ax": F.col(f"{h}seg.a.x"), f"{h}ay": F.col(f"{h}seg.a.y"),
+                             f"{h}bx": F.col(f"{h}seg.b.x"), f"{h}by": F.col(f"{h}seg.b.y")}).drop(f"{h}seg")
     if geodesic:
-        ax, ay, az = crs_mod.ecef(a["x"], a["y"])
-        bx, by, bz = crs_mod.ecef(b["x"], b["y"])
-        seg_len = F.sqrt((ax - bx) ** 2 + (ay - by) ** 2 + (az - bz) ** 2)
+        segs = with_earth_xyz(segs, f"{h}ax", f"{h}ay", f"{h}ae")
+        segs = with_earth_xyz(segs, f"{h}bx", f"{h}by", f"{h}be")
+        ends = [(f"{h}ae{c}", f"{h}be{c}") for c in "xyz"]
     else:
-        seg_len = F.sqrt((a["x"] - b["x"]) ** 2 + (a["y"] - b["y"]) ** 2)
+        ends = [(f"{h}ax", f"{h}bx"), (f"{h}ay", f"{h}by")]
+    seg_len = F.sqrt(sum((F.col(p) - F.col(q)) ** 2 for p, q in ends))
     k = F.greatest(F.lit(1), F.ceil(seg_len / piece_length).cast("int"))
     pieces = (segs.withColumn(f"{h}k", k)
               .withColumn(f"{h}i", F.explode(F.sequence(F.lit(0), F.col(f"{h}k") - 1))))
     t0 = F.col(f"{h}i") / F.col(f"{h}k")
     t1 = (F.col(f"{h}i") + 1) / F.col(f"{h}k")
-    p0x, p0y = a["x"] + (b["x"] - a["x"]) * t0, a["y"] + (b["y"] - a["y"]) * t0
-    p1x, p1y = a["x"] + (b["x"] - a["x"]) * t1, a["y"] + (b["y"] - a["y"]) * t1
+    ax, ay, bx, by = (F.col(f"{h}{c}") for c in ("ax", "ay", "bx", "by"))
+    pieces = pieces.withColumns({f"{h}p0x": ax + (bx - ax) * t0, f"{h}p0y": ay + (by - ay) * t0,
+                                 f"{h}p1x": ax + (bx - ax) * t1, f"{h}p1y": ay + (by - ay) * t1})
     if geodesic:
-        s = crs_mod.ecef(p0x, p0y)
-        e = crs_mod.ecef(p1x, p1y)
+        dims = 3
+        names_s = [f"{h}s{i}" for i in range(dims)]
+        names_e = [f"{h}e{i}" for i in range(dims)]
+        pieces = crs_mod.with_earth_xyz_columns(pieces, f"{h}p0x", f"{h}p0y", tuple(names_s))
+        pieces = crs_mod.with_earth_xyz_columns(pieces, f"{h}p1x", f"{h}p1y", tuple(names_e))
     else:
-        s = (p0x, p0y)
-        e = (p1x, p1y)
-    dims = len(s)
-    names_s = [f"{h}s{i}" for i in range(dims)]
-    names_e = [f"{h}e{i}" for i in range(dims)]
+        dims = 2
+        names_s = [f"{h}s{i}" for i in range(dims)]
+        names_e = [f"{h}e{i}" for i in range(dims)]
+        pieces = pieces.withColumns({names_s[0]: F.col(f"{h}p0x"), names_s[1]: F.col(f"{h}p0y"),
+                                     names_e[0]: F.col(f"{h}p1x"), names_e[1]: F.col(f"{h}p1y")})
     names_m = [f"{h}m{i}" for i in range(dims)]
-    pieces = pieces.withColumns({**{n: c for n, c in zip(names_s, s)}, **{n: c for n, c in zip(names_e, e)}})
     pieces = pieces.withColumns({m: (F.col(sn) + F.col(en)) / 2 for m, sn, en in zip(names_m, names_s, names_e)})
-    pieces = pieces.drop(f"{h}seg", f"{h}k", f"{h}i")
+    pieces = pieces.select(*attrs, f"{h}key", *names_s, *names_e, *names_m)
 
     if geodesic:
-        px, py, pz = crs_mod.ecef(F.col(point_xy[0]), F.col(point_xy[1]))
-        pts = points.withColumns({f"{h}p0": px, f"{h}p1": py, f"{h}p2": pz})
+        pts = with_earth_xyz(points, point_xy[0], point_xy[1], f"{h}p")
+        pts = pts.withColumnsRenamed({f"{h}px": f"{h}p0", f"{h}py": f"{h}p1", f"{h}pz": f"{h}p2"})
     else:
         pts = points.withColumns({f"{h}p0": F.col(point_xy[0]), f"{h}p1": F.col(point_xy[1])})
     names_p = [f"{h}p{i}" for i in range(dims)]

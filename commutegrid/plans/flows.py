@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import null_count, strict_sum, strict_total
-from ..functions.geometry import polygon_centroid
+from ..functions.geometry import with_centroid
 from ..functions.parsing import parse_count, strip_space
 
 
@@ -111,25 +111,29 @@ def census_tracts_wide(census: DataFrame, tracts: DataFrame, county: str = "9300
     return in_county.join(values, "geoid", "left")
 
 
-def tract_profile(tracts: DataFrame, census: DataFrame, area_flows: DataFrame,
-                  with_centroid: bool = False) -> DataFrame:
-    """Every area tract with population, resident commuters and jobs (NULL where none).
+PROFILE_COLUMNS = ["geoid", "name", "total_pop", "residents", "jobs"]
 
-    With ``with_centroid`` the tract's area-weighted centroid is added as
-    ``centroid_lon``/``centroid_lat`` (planar in the stored degrees).
-    """
-    base = tracts.select("geoid", "name", *(["geometry"] if with_centroid else []))
+
+def tract_profile(tracts: DataFrame, census: DataFrame, area_flows: DataFrame,
+                  keep_geometry: bool = False) -> DataFrame:
+    """Every area tract with population, resident commuters and jobs (NULL where none)."""
+    base = tracts.select("geoid", "name", *(["geometry"] if keep_geometry else []))
     pop = census_wide(census, ("TP001",)).select("geoid", F.col("tp001").alias("total_pop"))
     out = (base.join(pop, "geoid", "left")
            .join(tract_residents(area_flows).withColumnRenamed("tract", "geoid"), "geoid", "left")
            .join(tract_jobs(area_flows).withColumnRenamed("tract", "geoid"), "geoid", "left"))
-    cols = ["geoid", "name", "total_pop", "residents", "jobs"]
-    if with_centroid:
-        c = polygon_centroid(F.col("geometry"))
-        out = out.withColumn("_c", c).select(*cols, F.col("_c.x").alias("centroid_lon"),
-                                             F.col("_c.y").alias("centroid_lat"))
-        return out
-    return out.select(*cols)
+    return out.select(*PROFILE_COLUMNS, *(["geometry"] if keep_geometry else []))
+
+
+def tract_centroids(tracts: DataFrame, census: DataFrame, area_flows: DataFrame) -> DataFrame:
+    """The tract profile with each polygon replaced by its area-weighted centroid.
+
+    The centroid is computed in the plane of the stored longitude/latitude
+    degrees: ``centroid_lon``, ``centroid_lat``.
+    """
+    profile = tract_profile(tracts, census, area_flows, keep_geometry=True)
+    return with_centroid(profile, "geometry", "centroid_lon", "centroid_lat").select(
+        *PROFILE_COLUMNS, "centroid_lon", "centroid_lat")
 
 
 def top_flows(area_flows: DataFrame, n: int = 100) -> DataFrame:
@@ -200,6 +204,6 @@ def home_blocks_approx(od: DataFrame, xwalk: DataFrame, rsd: float = 0.01, exact
 
 __all__ = [
     "block_flows", "od_count_quarantine", "tract_flows", "area_tract_flows", "tract_residents",
-    "tract_jobs", "census_wide", "census_tracts_wide", "tract_profile", "top_flows", "unmapped_blocks",
+    "tract_jobs", "census_wide", "census_tracts_wide", "tract_profile", "tract_centroids", "top_flows", "unmapped_blocks",
     "flow_size_quantiles_approx", "home_blocks_approx", "strip_space",
 ]

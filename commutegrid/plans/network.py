@@ -53,8 +53,8 @@ def prepare_stops(stops: DataFrame, source_crs: str = NETWORK_CRS, target_crs: s
         point_x(F.col("geometry")).alias("_x"),
         point_y(F.col("geometry")).alias("_y"),
     ).dropDuplicates()
-    x, y = crs_mod.reproject_xy(F.col("_x"), F.col("_y"), source_crs, target_crs)
-    out = raw.select("stop_name", "routes_served", "routes_cou", x.alias(coord_names[0]), y.alias(coord_names[1]))
+    out = crs_mod.convert_columns(raw, "_x", "_y", source_crs, target_crs, *coord_names).select(
+        "stop_name", "routes_served", "routes_cou", *coord_names)
     out = with_crs(out, coord_names[0], target_crs)
     return with_crs(out, coord_names[1], target_crs)
 
