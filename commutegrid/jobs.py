@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from .functions import crs as crs_mod
 from .functions.geometry import reproject, with_centroid, with_crs
+from .plans import corridor as cor
 from .plans import coverage as cov
 from .plans import flows as fl
 from .plans import network as net
+from .plans import outline as out_mod
 from .plans import routes as rt
 from .sources.tables import Tables
 
@@ -309,3 +311,108 @@ def tract_transit_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes and stops serving each tract within 700 m."""
     t = Tables(spark, data_dir)
     return cov.tract_transit_service(t.tract_shapes, _stop_tracts_700m_full(t))
+
+
+# ---------------------------------------------------------------- corridors and map layers
+
+def _named_albers(t: Tables, tract_a: str, tract_b: str, label_a: str, label_b: str) -> DataFrame:
+    """The two chosen tracts (filtered first) with names and Albers-plane centroids."""
+    named = cor.named_tracts(t.tract_shapes.select("geoid", "geometry"), tract_a, tract_b, label_a, label_b)
+    shapes = cor.albers_tracts(named)
+    return with_centroid(shapes, "geometry", "cx", "cy").drop("geometry")
+
+
+def _corridor_matches(t: Tables, tract_a: str, tract_b: str, label_a: str, label_b: str) -> DataFrame:
+    sr = _stop_routes(t, _stops_lonlat_albers(t))
+    return cor.corridor_matches(sr, _named_albers(t, tract_a, tract_b, label_a, label_b), cor.CORRIDOR_RADIUS_M)
+
+
+def _corridor_stop_points(t: Tables, tract_a: str, tract_b: str, label_a: str, label_b: str) -> DataFrame:
+    """Matched stops of corridor routes with Albers x/y."""
+    matches = _corridor_matches(t, tract_a, tract_b, label_a, label_b)
+    return matches.join(cor.corridor_routes(matches), "route_id", "left_semi")
+
+
+def _corridor_box(t: Tables, tract_a: str, tract_b: str, pad: float = cor.CORRIDOR_RADIUS_M) -> DataFrame:
+    named = t.tract_shapes.filter(F.col("geoid").isin(tract_a, tract_b)).select("geometry")
+    return cor.box_of(cor.albers_tracts(named), "geometry", pad)
+
+
+def _corridor_lines(t: Tables, tract_a: str, tract_b: str, label_a: str, label_b: str) -> DataFrame:
+    lines = net.prepare_lines(t.route_lines, target_crs=crs_mod.CA_ALBERS.name)
+    routes = cor.corridor_routes(_corridor_matches(t, tract_a, tract_b, label_a, label_b))
+    out = cor.corridor_lines(lines, routes, cor.box_values(_corridor_box(t, tract_a, tract_b)))
+    return with_crs(out, "geometry", crs_mod.CA_ALBERS.name)
+
+
+def corridor_routes(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                    tract_b: str = DEFAULT_TRACT_B, label_a: str = DEFAULT_LABEL_A,
+                    label_b: str = DEFAULT_LABEL_B) -> DataFrame:
+    """Routes with stops within 700 m of both chosen tracts."""
+    return cor.corridor_routes(_corridor_matches(Tables(spark, data_dir), tract_a, tract_b, label_a, label_b))
+
+
+def corridor_stops(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                   tract_b: str = DEFAULT_TRACT_B, label_a: str = DEFAULT_LABEL_A,
+                   label_b: str = DEFAULT_LABEL_B) -> DataFrame:
+    """Matched stops of the corridor routes with readable labels."""
+    t = Tables(spark, data_dir)
+    matches = _corridor_matches(t, tract_a, tract_b, label_a, label_b)
+    return cor.corridor_stops(matches, cor.corridor_routes(matches), net.service_types(t.route_lines))
+
+
+def corridor_extent(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                    tract_b: str = DEFAULT_TRACT_B) -> DataFrame:
+    """Box round the two chosen tracts in the Albers plane, widened by 700 m."""
+    return _corridor_box(Tables(spark, data_dir), tract_a, tract_b)
+
+
+def corridor_lines(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                   tract_b: str = DEFAULT_TRACT_B, label_a: str = DEFAULT_LABEL_A,
+                   label_b: str = DEFAULT_LABEL_B) -> DataFrame:
+    """Corridor routes' lines in the Albers plane, cropped to the widened box of the two tracts."""
+    return _corridor_lines(Tables(spark, data_dir), tract_a, tract_b, label_a, label_b)
+
+
+def corridor_by_line(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                     tract_b: str = DEFAULT_TRACT_B) -> DataFrame:
+    """Routes whose line passes within 500 m (geodesic) of the chosen tracts' centroids."""
+    t = Tables(spark, data_dir)
+    named = t.tract_shapes.filter(F.col("geoid").isin(tract_a, tract_b))
+    return cor.corridor_by_line(net.prepare_lines(t.route_lines), cor.lonlat_centroids(named),
+                                cor.LINE_CORRIDOR_RADIUS_M)
+
+
+def stop_catchments(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                    tract_b: str = DEFAULT_TRACT_B, label_a: str = DEFAULT_LABEL_A,
+                    label_b: str = DEFAULT_LABEL_B) -> DataFrame:
+    """A 700 m disc (Albers plane) round every matched corridor stop."""
+    pts = _corridor_stop_points(Tables(spark, data_dir), tract_a, tract_b, label_a, label_b)
+    return with_crs(cor.stop_catchments(pts), "geometry", crs_mod.CA_ALBERS.name)
+
+
+def stop_jitter(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                tract_b: str = DEFAULT_TRACT_B, label_a: str = DEFAULT_LABEL_A,
+                label_b: str = DEFAULT_LABEL_B) -> DataFrame:
+    """Matched corridor stops offset by up to 0.002 of the layer's diagonal (Albers plane)."""
+    pts = _corridor_stop_points(Tables(spark, data_dir), tract_a, tract_b, label_a, label_b)
+    return cor.jitter_points(pts.select("stop_name", "route_id", "name", "x", "y"))
+
+
+def route_label_anchor(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                       tract_b: str = DEFAULT_TRACT_B, label_a: str = DEFAULT_LABEL_A,
+                       label_b: str = DEFAULT_LABEL_B) -> DataFrame:
+    """One label point per cropped corridor line (Albers plane)."""
+    lines = _corridor_lines(Tables(spark, data_dir), tract_a, tract_b, label_a, label_b)
+    return cor.label_anchor(lines.select("route_id", "route_name", "service_type", "geometry"))
+
+
+def county_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's tracts dissolved into one outline (degrees)."""
+    out = out_mod.county_outline(Tables(spark, data_dir).tract_shapes)
+    return with_crs(out, "geometry", crs_mod.LONLAT)
+
+
+def tract_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounding box of each county's tracts (degrees)."""
+    return out_mod.tract_extent(Tables(spark, data_dir).tract_shapes)
