@@ -182,10 +182,16 @@ class AlbersEqualArea:
             lambda g: {"beta": F.asin((F.lit(c) - (g("dx") * g("dx") + g("dy") * g("dy")) * (n / ell.a) ** 2)
                                       / n / q_pole),
                        "lon": F.degrees(F.atan2(g("dx"), g("dy")) / n + lon0)},
-            lambda g: {"lon": g("lon"), "lat": F.degrees(
+            lambda g: {"lon": g("lon"), "beta": g("beta"), "phi": (
                 g("beta") + (e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * F.sin(2 * g("beta"))
                 + (23 * e4 / 360 + 251 * e6 / 3780) * F.sin(4 * g("beta"))
                 + (761 * e6 / 45360) * F.sin(6 * g("beta")))},
+            # One Newton step of Snyder eq. 3-16 removes the series' truncation error.
+            lambda g: {"lon": g("lon"), "phi": g("phi"), "q": F.sin(g("beta")) * q_pole,
+                       "s": F.sin(g("phi")), "c": F.cos(g("phi"))},
+            lambda g: {"lon": g("lon"), "lat": F.degrees(g("phi") + (1 - e2 * g("s") * g("s")) ** 2 / (2 * g("c")) * (
+                g("q") / (1 - e2) - g("s") / (1 - e2 * g("s") * g("s"))
+                + (1 / (2 * ell.e)) * F.log((1 - ell.e * g("s")) / (1 + ell.e * g("s")))))},
         ]
 
 

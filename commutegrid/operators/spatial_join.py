@@ -198,6 +198,8 @@ def buffer_points(x: Column, y: Column, radius: float, segments_per_quadrant: in
     """A closed polygon ring approximating a disc of ``radius`` round (x, y) (planar)."""
     n = 4 * segments_per_quadrant
     step = 2 * math.pi / n
+    # The last vertex repeats the first exactly, so the ring is closed.
     ring = F.transform(F.sequence(F.lit(0), F.lit(n)), lambda i: F.struct(
-        (x + F.cos(i * step) * radius).alias("x"), (y + F.sin(i * step) * radius).alias("y")))
+        (x + F.cos(F.when(i < n, i).otherwise(0) * step) * radius).alias("x"),
+        (y + F.sin(F.when(i < n, i).otherwise(0) * step) * radius).alias("y")))
     return F.struct(F.lit("Polygon").alias("kind"), F.array(F.array(ring)).alias("parts"))
