@@ -20,6 +20,9 @@ from .plans import coverage as cov
 from .plans import flows as fl
 from .plans import network as net
 from .plans import outline as out_mod
+from .plans import upsert as ups
+from .session import new_output_dir
+from .streaming import work_totals as wt
 from .plans import routes as rt
 from .sources.tables import Tables
 
@@ -416,3 +419,32 @@ def county_outline(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounding box of each county's tracts (degrees)."""
     return out_mod.tract_extent(Tables(spark, data_dir).tract_shapes)
+
+
+# ---------------------------------------------------------------- deliveries and streams
+
+def od_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current block-pair table after merging the commuting file delivery by delivery.
+
+    Each file date is one delivery, merged in date order; the first delivery
+    is then merged a second time, which leaves the table unchanged.  Every
+    merged state is written below the shared folder, so the plan stays short.
+    """
+    od = Tables(spark, data_dir).lodes_od
+    dates = [r[0] for r in od.select("createdate").distinct().orderBy("createdate").collect()]
+    run_dir = new_output_dir(spark, "od_current_upsert")
+    state = None
+    for i, date in enumerate(dates + dates[:1]):
+        state = ups.merge_delivery(spark, state, od.filter(F.col("createdate") == date), f"{run_dir}/state_{i}")
+    if state is None:
+        return ups.current_table(spark.createDataFrame([], od.schema))
+    return ups.current_table(spark.read.parquet(state))
+
+
+def od_stream_work_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs per work block from the commuting file read as a stream, run, stopped and restarted."""
+    run_dir = new_output_dir(spark, "od_stream_work_totals")
+    for _ in range(2):
+        wt.run_work_totals_stream(spark, data_dir, f"{run_dir}/out", f"{run_dir}/checkpoint",
+                                  file_glob="lodes_od*.parquet")
+    return wt.read_totals(spark, f"{run_dir}/out")

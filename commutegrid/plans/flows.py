@@ -23,9 +23,15 @@ def block_flows(od: DataFrame) -> DataFrame:
     Exact repeated rows count once; per pair only the rows carrying the pair's
     latest ``createdate`` count; ``commuters`` sums their parsed ``s000`` and is
     NULL if any counted row is unreadable.
+
+    The rows are shuffled once, by block pair.  That partitioning already
+    clusters every later step (repeat removal over all columns, the per-date
+    sums and the latest-date pick), so none of them shuffles again.  A pair
+    holds only its own repeats and revisions, so no task receives a hot group
+    even when one work block has a large share of all rows.
     """
-    distinct_rows = od.dropDuplicates()
-    per_date = (distinct_rows
+    by_pair = od.repartition("h_geocode", "w_geocode")
+    per_date = (by_pair.dropDuplicates()
                 .withColumn("_count", parse_count(F.col("s000")))
                 .groupBy("h_geocode", "w_geocode", "createdate")
                 .agg(F.sum("_count").alias("_sum"), null_count("_count").alias("_nulls")))

@@ -385,6 +385,15 @@ FROM (SELECT unnest(flatten(flatten(geometry.parts))) AS v FROM albers_shapes
       WHERE geoid IN ('93001000100', '93001000300'))"""
 
 
+OD_CURRENT_UPSERT_SQL = f"""WITH {BLOCK_FLOWS_CTE}
+SELECT b.h_geocode, b.w_geocode, l.md AS createdate, b.commuters
+FROM block_flows b JOIN od_latest l ON b.h_geocode = l.h_geocode AND b.w_geocode = l.w_geocode"""
+
+OD_STREAM_WORK_TOTALS_SQL = f"""WITH {BLOCK_FLOWS_CTE}
+SELECT w_geocode, CASE WHEN count(*) = count(commuters) THEN CAST(sum(commuters) AS BIGINT) END AS commuters
+FROM block_flows GROUP BY w_geocode"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL of every query that has one, by query name."""
     return {
@@ -423,5 +432,7 @@ def all_queries() -> dict[str, str]:
         "coverage_share_by_home_tract": COVERAGE_SHARE_BY_HOME_TRACT_SQL,
         "tract_transit_service": TRACT_TRANSIT_SERVICE_SQL,
         "tract_extent": TRACT_EXTENT_SQL,
+        "od_current_upsert": OD_CURRENT_UPSERT_SQL,
+        "od_stream_work_totals": OD_STREAM_WORK_TOTALS_SQL,
         "corridor_extent": CORRIDOR_EXTENT_SQL,
     }
