@@ -18,6 +18,7 @@ from .functions.geometry import reproject, with_centroid, with_crs
 from .plans import corridor as cor
 from .plans import coverage as cov
 from .plans import flows as fl
+from .plans import layers as lay
 from .plans import network as net
 from .plans import outline as out_mod
 from .plans import upsert as ups
@@ -448,3 +449,71 @@ def od_stream_work_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         wt.run_work_totals_stream(spark, data_dir, f"{run_dir}/out", f"{run_dir}/checkpoint",
                                   file_glob="lodes_od*.parquet")
     return wt.read_totals(spark, f"{run_dir}/out")
+
+
+# ---------------------------------------------------------------- layer export
+
+def export_map_layers(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                      tract_b: str = DEFAULT_TRACT_B, label_a: str = DEFAULT_LABEL_A,
+                      label_b: str = DEFAULT_LABEL_B) -> DataFrame:
+    """County outline, chosen tracts, corridor lines and matched stops as GeoJSON layers.
+
+    All layers are in longitude/latitude and labelled.  Lines are exported
+    whole (a web map crops them itself).  The layers are written below the
+    shared folder, one folder per layer, and read back as (layer, feature).
+    """
+    t = Tables(spark, data_dir)
+    counties = [tract_a[:5], tract_b[:5]]
+    county_tracts = t.tract_shapes.filter(F.substring("geoid", 1, 5).isin(*counties))
+    outline = out_mod.county_outline(county_tracts)
+    named = cor.named_tracts(t.tract_shapes.select("geoid", "geometry"), tract_a, tract_b, label_a, label_b)
+    matches = _corridor_matches(t, tract_a, tract_b, label_a, label_b)
+    routes = cor.corridor_routes(matches)
+    lines = (net.prepare_lines(t.route_lines).join(routes, "route_id", "left_semi")
+             .select("route_id", "service_type", F.col("full_route_name_id").alias("label"), "geometry"))
+    stops = cor.corridor_stops(matches, routes, net.service_types(t.route_lines))
+    stop_points = lay.points_layer(stops.select("route_id", "service_type", "name", "label", "lon", "lat"),
+                                   "lon", "lat", crs_mod.LONLAT)
+    features = (lay.geojson_features(outline, "county_outline")
+                .unionByName(lay.geojson_features(named.select(F.col("name").alias("label"), "geoid", "geometry"),
+                                                  "chosen_tracts"))
+                .unionByName(lay.geojson_features(lines, "corridor_lines"))
+                .unionByName(lay.geojson_features(stop_points, "corridor_stops")))
+    path = new_output_dir(spark, "map_layers")
+    lay.write_geojson_layers(features, path)
+    return lay.read_geojson_layers(spark, path)
+
+
+def write_feature_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save tract summary, centroids, stop-tract matches and route statistics as feature tables.
+
+    Each table keeps its geometry (tract polygons, centroid points, stop points,
+    each route's matched stops as a multipoint) with the coordinate system in
+    the column metadata.  Returns (layer, path, rows) read back from the files.
+    """
+    t = Tables(spark, data_dir)
+    area = _area_flows(t)
+    summary = with_crs(fl.tract_profile(t.tract_shapes, t.census_values, area, keep_geometry=True),
+                       "geometry", crs_mod.LONLAT)
+    centroids = lay.points_layer(fl.tract_centroids(t.tract_shapes, t.census_values, area),
+                                 "centroid_lon", "centroid_lat", crs_mod.LONLAT)
+    matches_full = rt.stop_tract_matches(_stop_routes(t), fl.tract_centroids(t.tract_shapes, t.census_values, area))
+    matches = lay.points_layer(matches_full.select(*rt.STOP_TRACT_COLUMNS, "lon", "lat"), "lon", "lat",
+                               crs_mod.LONLAT)
+    stats = rt.route_stats(matches_full, net.prepare_lines(t.route_lines))
+    stop_points = rt.route_stop_points(matches_full).select(
+        "route_id", "service_type", F.struct(F.lit("MultiPoint").alias("kind"),
+                                             F.transform("points", lambda p: F.array(F.array(p))).alias("parts"))
+        .alias("geometry"))
+    stats_layer = with_crs(stats.join(stop_points, ["route_id", "service_type"], "left"), "geometry",
+                           crs_mod.LONLAT)
+    base = new_output_dir(spark, "feature_layers")
+    paths = lay.write_feature_tables({"tract_summary": summary, "tract_centroids": centroids,
+                                      "stop_tract_matches": matches, "route_stats": stats_layer}, base)
+    counts = [spark.read.parquet(p).groupBy().count().select(F.lit(name).alias("layer"), F.lit(p).alias("path"),
+                                                               F.col("count").alias("rows"))
+              for name, p in paths.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
