@@ -25,6 +25,7 @@ from .plans import upsert as ups
 from .session import new_output_dir
 from .streaming import work_totals as wt
 from .plans import routes as rt
+from .sources import shapefile as shp
 from .sources.tables import Tables
 
 DEFAULT_COUNTY = "93001"
@@ -517,3 +518,26 @@ def write_feature_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------- shapefile ingest
+
+SHAPEFILE_LAYERS = ("transit_stops", "route_lines", "tract_shapes")
+
+
+def ingest_shapefile_layers(spark: SparkSession, shapefile_dir: str) -> DataFrame:
+    """Load the stop, route line and tract boundary shapefile layers into one feature table.
+
+    ``shapefile_dir`` holds one folder of shapefile parts per layer.  Each row
+    is a feature: its layer, the layer's coordinate system (from ``.prj``),
+    its attributes as JSON text and its geometry.
+    """
+    out = None
+    for layer in SHAPEFILE_LAYERS:
+        table = shp.read_shapefile(spark, f"{shapefile_dir.rstrip('/')}/{layer}")
+        crs_name = table.schema["geometry"].metadata.get(crs_mod.CRS_METADATA_KEY)
+        attrs = [c for c in table.columns if c != "geometry"]
+        rows = table.select(F.lit(layer).alias("layer"), F.lit(crs_name).alias("crs"),
+                            F.to_json(F.struct(*attrs)).alias("attributes"), "geometry")
+        out = rows if out is None else out.unionByName(rows)
+    return out
