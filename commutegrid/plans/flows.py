@@ -96,6 +96,27 @@ def tract_jobs(area_flows: DataFrame) -> DataFrame:
             .agg(strict_sum("commuters").cast("bigint").alias("jobs")))
 
 
+def tract_totals(area_flows: DataFrame) -> DataFrame:
+    """Residents and jobs of every tract with a flow, from one pass over the flows.
+
+    Each flow contributes to its home tract's residents and its work tract's
+    jobs; both are strict sums, and NULL for a tract with no flow on that side.
+    One aggregation (one shuffle) replaces two.
+    """
+    ends = area_flows.select(F.explode(F.array(
+        F.struct(F.col("h_tract").alias("tract"), F.lit(True).alias("home"), F.col("commuters").alias("n")),
+        F.struct(F.col("w_tract").alias("tract"), F.lit(False).alias("home"), F.col("commuters").alias("n")),
+    )).alias("e")).select("e.*")
+
+    def side(home: bool) -> F.Column:
+        on_side = F.col("home") if home else ~F.col("home")
+        total = F.sum(F.when(on_side, F.col("n")))
+        nulls = F.count_if(on_side & F.col("n").isNull())
+        return F.when(F.count_if(on_side) > 0, F.when(nulls == 0, total)).cast("bigint")
+
+    return ends.groupBy("tract").agg(side(True).alias("residents"), side(False).alias("jobs"))
+
+
 CENSUS_VARIABLES = ("TP001", "TP002", "HU001", "HU002")
 
 
@@ -126,8 +147,7 @@ def tract_profile(tracts: DataFrame, census: DataFrame, area_flows: DataFrame,
     base = tracts.select("geoid", "name", *(["geometry"] if keep_geometry else []))
     pop = census_wide(census, ("TP001",)).select("geoid", F.col("tp001").alias("total_pop"))
     out = (base.join(pop, "geoid", "left")
-           .join(tract_residents(area_flows).withColumnRenamed("tract", "geoid"), "geoid", "left")
-           .join(tract_jobs(area_flows).withColumnRenamed("tract", "geoid"), "geoid", "left"))
+           .join(tract_totals(area_flows).withColumnRenamed("tract", "geoid"), "geoid", "left"))
     return out.select(*PROFILE_COLUMNS, *(["geometry"] if keep_geometry else []))
 
 
@@ -210,6 +230,6 @@ def home_blocks_approx(od: DataFrame, xwalk: DataFrame, rsd: float = 0.01, exact
 
 __all__ = [
     "block_flows", "od_count_quarantine", "tract_flows", "area_tract_flows", "tract_residents",
-    "tract_jobs", "census_wide", "census_tracts_wide", "tract_profile", "tract_centroids", "top_flows", "unmapped_blocks",
+    "tract_jobs", "tract_totals", "census_wide", "census_tracts_wide", "tract_profile", "tract_centroids", "top_flows", "unmapped_blocks",
     "flow_size_quantiles_approx", "home_blocks_approx", "strip_space",
 ]
