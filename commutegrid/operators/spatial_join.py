@@ -37,6 +37,33 @@ def _offsets(dims: int) -> Column:
     return F.array(*[F.array(*[F.lit(v).cast("long") for v in c]) for c in combos])
 
 
+def _bin_once(df: DataFrame, carried: list[str], binned: list[str], cell: float, names: list[str]) -> DataFrame:
+    """Add the cell index of ``binned`` coordinates as ``names``.
+
+    The ``carried`` columns (those the join condition reads) and the cells pass
+    through a generator.  A join condition implies NOT NULL filters on them,
+    and the optimizer pushes such filters down through projections by copying
+    the defining formula (a map projection, a polygon centroid) into them.  A
+    filter on generator output stays above the generator, so every formula is
+    computed once.
+    """
+    rest = [c for c in df.columns if c not in carried]
+    fields = [F.col(c).alias(c) for c in carried] + [
+        F.floor(F.col(b) / cell).cast("long").alias(n) for b, n in zip(binned, names)]
+    return df.select(*rest, F.inline(F.array(F.struct(*fields)))).select(*df.columns, *names)
+
+
+def _bin_with_neighbours(df: DataFrame, carried: list[str], binned: list[str], cell: float,
+                         names: list[str]) -> DataFrame:
+    """One copy of each row per neighbouring cell (3^k of them), through a generator as in ``_bin_once``."""
+    base = df.withColumns({f"{n}_base": F.floor(F.col(b) / cell).cast("long") for b, n in zip(binned, names)})
+    rest = [c for c in df.columns if c not in carried]
+    copies = F.transform(_offsets(len(binned)), lambda o: F.struct(
+        *[F.col(c).alias(c) for c in carried],
+        *[(F.col(f"{n}_base") + o[i]).alias(n) for i, n in enumerate(names)]))
+    return base.select(*rest, F.inline(copies)).select(*df.columns, *names)
+
+
 def within_distance_join(left: DataFrame, right: DataFrame, left_coords: list[str], right_coords: list[str],
                          distance: float, how: str = "left", cell_size: float | None = None,
                          distance_col: str | None = None) -> DataFrame:
@@ -58,13 +85,9 @@ def within_distance_join(left: DataFrame, right: DataFrame, left_coords: list[st
 
     lcells = [f"{_HELPER}l{i}" for i in range(dims)]
     rcells = [f"{_HELPER}r{i}" for i in range(dims)]
-    off = f"{_HELPER}off"
 
-    lhs = left.withColumns({lc: F.floor(F.col(c) / cell).cast("long") for lc, c in zip(lcells, left_coords)})
-    rhs = (right.withColumn(off, F.explode(_offsets(dims)))
-           .withColumns({rc: F.floor(F.col(c) / cell).cast("long") + F.col(off)[i]
-                         for i, (rc, c) in enumerate(zip(rcells, right_coords))})
-           .drop(off))
+    lhs = _bin_once(left, left_coords, left_coords, cell, lcells)
+    rhs = _bin_with_neighbours(right, right_coords, right_coords, cell, rcells)
 
     sq = None
     for lc, rc in zip(left_coords, right_coords):
@@ -169,11 +192,8 @@ def line_point_within_join(lines: DataFrame, points: DataFrame, geometry: str, p
     cell = float(distance) + piece_length / 2 + 1e-9
     lcells = [f"{h}lc{i}" for i in range(dims)]
     rcells = [f"{h}rc{i}" for i in range(dims)]
-    lhs = pieces.withColumns({lc: F.floor(F.col(m) / cell).cast("long") for lc, m in zip(lcells, names_m)})
-    rhs = (pts.withColumn(f"{h}off", F.explode(_offsets(dims)))
-           .withColumns({rc: F.floor(F.col(p) / cell).cast("long") + F.col(f"{h}off")[i]
-                         for i, (rc, p) in enumerate(zip(rcells, names_p))})
-           .drop(f"{h}off"))
+    lhs = _bin_once(pieces, names_s + names_e, names_m, cell, lcells)
+    rhs = _bin_with_neighbours(pts, names_p, names_p, cell, rcells)
 
     # Exact distance from the point to the piece (clamped projection).
     dot_ab = None
