@@ -305,6 +305,14 @@ def coverage_share_by_home_tract(spark: SparkSession, data_dir: str) -> DataFram
     return cov.coverage_share_by_home_tract(cov.flow_coverage(flows, _incidence(t), with_routes=False))
 
 
+def flow_coverage_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of area commuters with a direct route, by home-to-work distance band (Albers plane)."""
+    t = Tables(spark, data_dir)
+    flows = _area_flows(t).filter(F.col("h_tract") != F.col("w_tract"))
+    coverage = cov.flow_coverage(flows, _incidence(t), with_routes=False)
+    return cov.coverage_by_distance(coverage, _tract_centroids_albers(t))
+
+
 def unserved_top_flows(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The largest flows that no single route serves."""
     t = Tables(spark, data_dir)

@@ -86,3 +86,44 @@ def tract_transit_service(tracts: DataFrame, matches: DataFrame) -> DataFrame:
     return (tracts.select("geoid").join(served, "geoid", "left")
             .select("geoid", F.coalesce("_routes", F.lit(0)).cast("bigint").alias("route_count"),
                     F.coalesce("_stops", F.lit(0)).cast("bigint").alias("stop_count")))
+
+
+# Lower edges of the home-to-work distance bands, in kilometres; the last band has no upper edge.
+DISTANCE_BANDS_KM = (0.0, 2.0, 5.0, 10.0, 20.0)
+
+
+def coverage_by_distance(coverage: DataFrame, centroids: DataFrame,
+                         bands_km: tuple[float, ...] = DISTANCE_BANDS_KM) -> DataFrame:
+    """Share of commuters with a direct route, by straight-line home-to-work distance band.
+
+    ``coverage`` holds flows with ``h_tract``, ``w_tract``, ``commuters`` and
+    ``transit_connections``; ``centroids`` holds ``geoid``, ``cx``, ``cy`` in
+    one projected plane in metres.  The distance is that between the two
+    tracts' centroids.  A flow whose tract has no centroid falls in a band with
+    NULL bounds.  Flows with an unknown count are left out.  Each band reports
+    its flows, commuters, the commuters of flows with at least one direct route
+    and their share (NULL when the band has no commuters).
+
+    The centroid table has one row per tract, so the two lookups stay small
+    whatever the number of flows; the banded sums are combined map-side, so a
+    band holding most flows is no hot spot.
+    """
+    edges = sorted(float(b) for b in bands_km)
+    if not edges or edges[0] != 0.0:
+        raise ValueError("distance bands must start at 0")
+    h = centroids.select(F.col("geoid").alias("h_tract"), F.col("cx").alias("_hx"), F.col("cy").alias("_hy"))
+    w = centroids.select(F.col("geoid").alias("w_tract"), F.col("cx").alias("_wx"), F.col("cy").alias("_wy"))
+    known = coverage.filter(F.col("commuters").isNotNull())
+    located = known.join(h, "h_tract", "left").join(w, "w_tract", "left")
+    km = F.sqrt((F.col("_hx") - F.col("_wx")) ** 2 + (F.col("_hy") - F.col("_wy")) ** 2) / 1000.0
+    band = sum((km >= e).cast("int") for e in edges[1:]) if len(edges) > 1 else F.when(km.isNotNull(), F.lit(0))
+    covered = F.when(F.col("transit_connections") > 0, F.col("commuters")).otherwise(F.lit(0))
+    agg = located.withColumn("_band", band).groupBy("_band").agg(
+        F.count("*").cast("bigint").alias("flows"),
+        F.sum("commuters").cast("bigint").alias("commuters"),
+        F.sum(covered).cast("bigint").alias("covered_commuters"))
+    lower = F.element_at(F.array(*[F.lit(e) for e in edges]), F.col("_band") + 1)
+    upper = F.element_at(F.array(*[F.lit(e) for e in edges[1:]], F.lit(None).cast("double")), F.col("_band") + 1)
+    share = F.when(F.col("commuters") != 0, F.col("covered_commuters") / F.col("commuters"))
+    return agg.select(lower.cast("double").alias("band_from_km"), upper.cast("double").alias("band_to_km"),
+                      "flows", "commuters", "covered_commuters", share.cast("double").alias("covered_share"))

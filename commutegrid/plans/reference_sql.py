@@ -370,6 +370,27 @@ SELECT h_tract, CAST(sum(commuters) AS BIGINT) AS commuters,
          AS covered_share
 FROM all_coverage WHERE commuters IS NOT NULL GROUP BY h_tract"""
 
+FLOW_COVERAGE_BY_DISTANCE_SQL = f"""WITH {COVERAGE_CTE},
+located AS (
+  SELECT a.commuters, a.transit_connections,
+         sqrt((h.cx - w.cx) * (h.cx - w.cx) + (h.cy - w.cy) * (h.cy - w.cy)) / 1000.0 AS km
+  FROM all_coverage a
+  LEFT JOIN albers_centroids h ON h.geoid = a.h_tract
+  LEFT JOIN albers_centroids w ON w.geoid = a.w_tract
+  WHERE a.commuters IS NOT NULL),
+banded AS (
+  SELECT *, CASE WHEN km IS NULL THEN NULL WHEN km >= 20 THEN 4 WHEN km >= 10 THEN 3 WHEN km >= 5 THEN 2
+                 WHEN km >= 2 THEN 1 ELSE 0 END AS band
+  FROM located)
+SELECT CAST([0.0, 2.0, 5.0, 10.0, 20.0][band + 1] AS DOUBLE) AS band_from_km,
+       CAST([2.0, 5.0, 10.0, 20.0, NULL][band + 1] AS DOUBLE) AS band_to_km,
+       CAST(count(*) AS BIGINT) AS flows, CAST(sum(commuters) AS BIGINT) AS commuters,
+       CAST(sum(CASE WHEN transit_connections > 0 THEN commuters ELSE 0 END) AS BIGINT) AS covered_commuters,
+       CASE WHEN sum(commuters) <> 0
+            THEN sum(CASE WHEN transit_connections > 0 THEN commuters ELSE 0 END) / sum(commuters) END
+         AS covered_share
+FROM banded GROUP BY band"""
+
 TRACT_TRANSIT_SERVICE_SQL = f"""WITH {STOP_TRACTS_700M_CTE}
 SELECT s.geoid, CAST(count(DISTINCT m.route_id) AS BIGINT) AS route_count,
        CAST(count(DISTINCT m.stop_name) AS BIGINT) AS stop_count
@@ -430,6 +451,7 @@ def all_queries() -> dict[str, str]:
         "all_flow_coverage": ALL_FLOW_COVERAGE_SQL,
         "unserved_top_flows": UNSERVED_TOP_FLOWS_SQL,
         "coverage_share_by_home_tract": COVERAGE_SHARE_BY_HOME_TRACT_SQL,
+        "flow_coverage_by_distance": FLOW_COVERAGE_BY_DISTANCE_SQL,
         "tract_transit_service": TRACT_TRANSIT_SERVICE_SQL,
         "tract_extent": TRACT_EXTENT_SQL,
         "od_current_upsert": OD_CURRENT_UPSERT_SQL,
