@@ -25,6 +25,7 @@ from .plans import upsert as ups
 from .session import new_output_dir
 from .streaming import work_totals as wt
 from .plans import routes as rt
+from .plans import spacing as spc
 from .sources import shapefile as shp
 from .sources.tables import Tables
 
@@ -252,6 +253,14 @@ def route_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.route_reach(_route_stats(Tables(spark, data_dir)))
 
 
+def route_stop_spacing(spark: SparkSession, data_dir: str, radius_m: float = spc.STOP_SNAP_RADIUS_M) -> DataFrame:
+    """Median, mean and largest gap between consecutive stops along each route shape (Albers metres)."""
+    t = Tables(spark, data_dir)
+    shapes = spc.route_shapes(net.prepare_lines(t.route_lines, target_crs=crs_mod.CA_ALBERS.name))
+    stops = _stop_routes(t, _stops_lonlat_albers(t))
+    return spc.stop_spacing(shapes, spc.stop_positions(shapes, stops, radius_m))
+
+
 def route_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's matched stop points as one multipoint."""
     return rt.route_stop_points(_stop_tracts_200m_full(Tables(spark, data_dir)))

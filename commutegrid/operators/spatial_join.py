@@ -24,7 +24,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import crs as crs_mod
@@ -214,6 +214,77 @@ def line_point_within_join(lines: DataFrame, points: DataFrame, geometry: str, p
     return matched.dropDuplicates(attrs + [f"{h}key"] + points.columns).drop(f"{h}key")
 
 
+def locate_points_on_lines(lines: DataFrame, points: DataFrame, geometry: str, line_key: list[str],
+                           point_xy: tuple[str, str], point_key: list[str], match_on: list[str],
+                           distance: float) -> DataFrame:
+    """Position along each line of every point within ``distance`` of it (planar coordinates).
+
+    Pairs are formed only between a line row and a point row equal on the
+    ``match_on`` columns (present on both sides).  For each pair the nearest
+    location on the line is found; ``measure`` is its distance from the line's
+    start along the line (its paths taken in order, gaps between paths not
+    counted) and ``offset`` its distance from the point.  When several
+    locations are equally near, the one with the least measure is kept.  The
+    output has ``line_key``, ``point_key``, ``measure`` and ``offset``.
+
+    Segments are cut into pieces no longer than ``distance`` and binned by
+    midpoint; points are copied into the neighbouring cells, so the join is an
+    equi-join on (match columns, cell) and never pairs a point with the far
+    parts of its line.  The along-line start of each segment is a running sum
+    over the segments of one line, so one line's segments meet in one task.
+    """
+    h = _HELPER
+    radius = max(float(distance), 1e-6)
+    paths = F.flatten(F.col(geometry)["parts"])
+    segments = F.flatten(F.transform(paths, lambda p: F.zip_with(
+        F.slice(p, 1, F.size(p) - 1), F.slice(p, 2, F.size(p) - 1), lambda a, b: F.struct(
+            a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")))))
+    segs = (lines.select(*line_key, *[c for c in match_on if c not in line_key],
+                         F.posexplode(segments).alias(f"{h}i", f"{h}seg"))
+            .select("*", f"{h}seg.*").drop(f"{h}seg"))
+    seg_len = F.sqrt((F.col("bx") - F.col("ax")) ** 2 + (F.col("by") - F.col("ay")) ** 2)
+    before = Window.partitionBy(*line_key).orderBy(f"{h}i").rowsBetween(Window.unboundedPreceding, -1)
+    segs = segs.withColumn(f"{h}len", seg_len).withColumn(
+        f"{h}m0", F.coalesce(F.sum(f"{h}len").over(before), F.lit(0.0)))
+    k = F.greatest(F.lit(1), F.ceil(F.col(f"{h}len") / radius).cast("int"))
+    pieces = segs.withColumn(f"{h}k", k).withColumn(f"{h}j", F.explode(F.sequence(F.lit(0), F.col(f"{h}k") - 1)))
+    t0 = F.col(f"{h}j") / F.col(f"{h}k")
+    t1 = (F.col(f"{h}j") + 1) / F.col(f"{h}k")
+    ax, ay, bx, by = (F.col(c) for c in ("ax", "ay", "bx", "by"))
+    pieces = pieces.select(
+        *line_key, *[c for c in match_on if c not in line_key],
+        (ax + (bx - ax) * t0).alias(f"{h}s0"), (ay + (by - ay) * t0).alias(f"{h}s1"),
+        (ax + (bx - ax) * t1).alias(f"{h}e0"), (ay + (by - ay) * t1).alias(f"{h}e1"),
+        (F.col(f"{h}m0") + F.col(f"{h}len") * t0).alias(f"{h}pm"))
+    pieces = pieces.withColumns({f"{h}c0": (F.col(f"{h}s0") + F.col(f"{h}e0")) / 2,
+                                 f"{h}c1": (F.col(f"{h}s1") + F.col(f"{h}e1")) / 2})
+    cell = radius * 1.5 + 1e-9
+    lcells, rcells = [f"{h}lc0", f"{h}lc1"], [f"{h}rc0", f"{h}rc1"]
+    lhs = _bin_once(pieces, [f"{h}s0", f"{h}s1", f"{h}e0", f"{h}e1", f"{h}pm"], [f"{h}c0", f"{h}c1"], cell, lcells)
+    pts = points.select(*match_on, *[c for c in point_key if c not in match_on],
+                        F.col(point_xy[0]).alias(f"{h}p0"), F.col(point_xy[1]).alias(f"{h}p1"))
+    rhs = _bin_with_neighbours(pts, [f"{h}p0", f"{h}p1"], [f"{h}p0", f"{h}p1"], cell, rcells)
+    rhs = rhs.withColumnsRenamed({c: f"{h}r_{c}" for c in match_on})
+
+    abx = F.col(f"{h}e0") - F.col(f"{h}s0")
+    aby = F.col(f"{h}e1") - F.col(f"{h}s1")
+    apx = F.col(f"{h}p0") - F.col(f"{h}s0")
+    apy = F.col(f"{h}p1") - F.col(f"{h}s1")
+    ab2 = abx * abx + aby * aby
+    t = F.when(ab2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), (abx * apx + aby * apy) / ab2))).otherwise(0.0)
+    dx = F.col(f"{h}p0") - (F.col(f"{h}s0") + abx * t)
+    dy = F.col(f"{h}p1") - (F.col(f"{h}s1") + aby * t)
+    cond = ([F.col(c) == F.col(f"{h}r_{c}") for c in match_on]
+            + [F.col(a) == F.col(b) for a, b in zip(lcells, rcells)]
+            + [dx * dx + dy * dy <= float(distance) ** 2])
+    pairs = lhs.join(rhs, on=cond, how="inner").select(
+        *line_key, *[c for c in point_key if c not in line_key],
+        F.struct((dx * dx + dy * dy).alias("d2"), (F.col(f"{h}pm") + F.sqrt(ab2) * t).alias("measure")).alias(f"{h}b"))
+    best = pairs.groupBy(*line_key, *[c for c in point_key if c not in line_key]).agg(F.min(f"{h}b").alias(f"{h}b"))
+    return best.select(*line_key, *[c for c in point_key if c not in line_key],
+                       F.col(f"{h}b.measure").alias("measure"), F.sqrt(F.col(f"{h}b.d2")).alias("offset"))
+
+
 def buffer_points(x: Column, y: Column, radius: float, segments_per_quadrant: int = 30) -> Column:
     """A closed polygon ring approximating a disc of ``radius`` round (x, y) (planar)."""
     n = 4 * segments_per_quadrant

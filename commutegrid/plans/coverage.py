@@ -36,25 +36,28 @@ def route_tract_incidence(matches: DataFrame) -> DataFrame:
 
 def pair_connections(pairs: DataFrame, incidence: DataFrame, from_col: str, to_col: str,
                      with_routes: bool = True) -> DataFrame:
-    """Add ``transit_connections`` (and ``routes_served_by``) to every row of ``pairs``.
+    """Add ``transit_connections`` (and ``routes_served_by``) to every distinct row of ``pairs``.
 
     A tract paired with itself, or an unknown tract, has no connection: 0 and
     the empty string.  Route lists are sorted in binary text order.
+
+    Each pair row meets the routes near its origin, then keeps those that also
+    stop near its destination, and the survivors are counted per pair row.
+    The pairs are read once: no separate table of distinct keys is joined back,
+    which would compute the (usually expensive) pair table twice.  When the
+    incidence table is broadcast, the pairs keep their partitioning and the
+    final grouping, which contains the pair key, needs no extra shuffle.
     """
-    keys = pairs.select(from_col, to_col).filter(F.col(from_col) != F.col(to_col)).distinct()
-    at_from = incidence.select(F.col("route_id"), F.col("geoid").alias("_from"))
+    at_from = incidence.select(F.col("route_id").alias("_route"), F.col("geoid").alias("_from"))
     at_to = incidence.select(F.col("route_id").alias("_route_to"), F.col("geoid").alias("_to"))
-    hits = (keys.join(at_from, keys[from_col] == at_from["_from"], "inner")
-            .join(at_to, (F.col(to_col) == at_to["_to"]) & (F.col("route_id") == at_to["_route_to"]), "inner"))
-    aggs = [F.count("*").alias("_n")]
-    if with_routes:
-        aggs.append(F.array_join(F.array_sort(F.collect_list("route_id")), ", ").alias("_routes"))
-    per_pair = hits.groupBy(from_col, to_col).agg(*aggs)
-    out = pairs.join(per_pair, [from_col, to_col], "left").withColumn(
-        "transit_connections", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")).drop("_n")
+    near_origin = pairs.join(at_from, (pairs[from_col] == at_from["_from"]) & (pairs[from_col] != pairs[to_col]),
+                             "left")
+    hits = near_origin.join(at_to, (F.col(to_col) == at_to["_to"]) & (F.col("_route") == at_to["_route_to"]),
+                            "left")
+    aggs = [F.count("_route_to").cast("bigint").alias("transit_connections")]
     if with_routes:
-        out = out.withColumn("routes_served_by", F.coalesce(F.col("_routes"), F.lit(""))).drop("_routes")
-    return out
+        aggs.append(F.array_join(F.array_sort(F.collect_list("_route_to")), ", ").alias("routes_served_by"))
+    return hits.groupBy(*pairs.columns).agg(*aggs)
 
 
 def pair_table(spark: SparkSession, from_tract: str, to_tract: str) -> DataFrame:
