@@ -22,7 +22,7 @@ from .plans import layers as lay
 from .plans import network as net
 from .plans import outline as out_mod
 from .plans import upsert as ups
-from .session import new_output_dir
+from .session import new_output_dir, shared_dir
 from .streaming import work_totals as wt
 from .plans import routes as rt
 from .plans import spacing as spc
@@ -267,8 +267,16 @@ def route_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_log_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density of log10 residents and jobs reached across routes."""
-    return rt.log_density(rt.route_efficiency(_route_stats(Tables(spark, data_dir))))
+    """Density of log10 residents and jobs reached across routes.
+
+    The density reads the route table twice (bandwidth, then kernel sums).  The
+    table has one row per route but a long lineage (the whole commuting
+    roll-up), so it is checkpointed to the shared folder and both passes read
+    the saved rows.
+    """
+    shared_dir(spark)
+    stats = _route_stats(Tables(spark, data_dir)).checkpoint()
+    return rt.log_density(rt.route_efficiency(stats))
 
 
 # ---------------------------------------------------------------- commute coverage
