@@ -33,8 +33,9 @@ _HELPER = "__sj_"
 
 
 def _offsets(dims: int) -> Column:
-    combos = list(itertools.product((-1, 0, 1), repeat=dims))
-    return F.array(*[F.array(*[F.lit(v).cast("long") for v in c]) for c in combos])
+    """The 3^dims cell offsets in {-1, 0, 1}^dims, as one array literal of bigint arrays."""
+    combos = itertools.product((-1, 0, 1), repeat=dims)
+    return F.expr("array(" + ", ".join("array(" + ", ".join(f"{v}L" for v in c) + ")" for c in combos) + ")")
 
 
 def _bin_once(df: DataFrame, carried: list[str], binned: list[str], cell: float, names: list[str]) -> DataFrame:
