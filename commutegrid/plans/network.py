@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import crs as crs_mod
@@ -65,14 +65,23 @@ def max_routes_count(stops: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def split_routes(stops: DataFrame, max_routes: int) -> DataFrame:
+def max_routes_limit(stops: DataFrame) -> Column:
+    """The greatest recorded routes count (at least 1), as a scalar subquery.
+
+    The value is computed once when the plan runs, so building a plan that
+    splits route lists starts no job.
+    """
+    return stops.agg(F.greatest(F.coalesce(F.max("routes_cou"), F.lit(1)), F.lit(1))).scalar()
+
+
+def split_routes(stops: DataFrame, max_routes: int | Column) -> DataFrame:
     """One row per stop and listed route piece.
 
     ``routes_served`` is split on the exact separator ``", "`` into at most
     ``max_routes`` pieces (the last keeps any remainder); ``route_number`` is
     ``route_<position from 1>``.  Stops without a route list give no rows.
     """
-    limit = max(int(max_routes), 1)
+    limit = max_routes if isinstance(max_routes, Column) else F.lit(max(int(max_routes), 1))
     pieces = F.split(F.col("routes_served"), ", ", limit)
     kept = [c for c in stops.columns if c != "routes_served"]
     return (stops.filter(F.col("routes_served").isNotNull())
@@ -86,7 +95,7 @@ def stop_routes(stops: DataFrame, types: DataFrame, max_routes: int | None = Non
 
     ``stops`` is a prepared stop table; every extra coordinate column is carried.
     """
-    n = max_routes_count(stops) if max_routes is None else max_routes
+    n = max_routes_limit(stops) if max_routes is None else max_routes
     pieces = split_routes(stops, n)
     joined = pieces.join(types, "route_id", "left")
     coords = [c for c in stops.columns if c not in ("stop_name", "routes_served", "routes_cou")]
@@ -126,7 +135,7 @@ def stop_route_count_mismatch(stops: DataFrame) -> DataFrame:
 
 def routes_without_lines(stops: DataFrame, types: DataFrame, max_routes: int | None = None) -> DataFrame:
     """Route ids named at stops that have no route shape, with how many stop-route rows name them."""
-    n = max_routes_count(stops) if max_routes is None else max_routes
+    n = max_routes_limit(stops) if max_routes is None else max_routes
     pieces = split_routes(stops, n).filter(F.col("route_id") != "")
     counted = pieces.groupBy("route_id").agg(F.count("*").cast("bigint").alias("stop_rows"))
     return counted.join(types.select("route_id").distinct(), "route_id", "left_anti")
