@@ -330,6 +330,12 @@ def flow_coverage_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.coverage_by_distance(coverage, _tract_centroids_albers(t))
 
 
+def flow_coverage_by_service_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area commuters whose flow has a direct route of each service type, and their share of all."""
+    t = Tables(spark, data_dir)
+    return cov.coverage_by_service_type(_area_flows(t), _stop_tracts_700m_full(t))
+
+
 def unserved_top_flows(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The largest flows that no single route serves."""
     t = Tables(spark, data_dir)

@@ -9,7 +9,7 @@ the routes near their origins; no table of all tract pairs is ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.spatial_join import planar_within_join
@@ -130,3 +130,43 @@ def coverage_by_distance(coverage: DataFrame, centroids: DataFrame,
     share = F.when(F.col("commuters") != 0, F.col("covered_commuters") / F.col("commuters"))
     return agg.select(lower.cast("double").alias("band_from_km"), upper.cast("double").alias("band_to_km"),
                       "flows", "commuters", "covered_commuters", share.cast("double").alias("covered_share"))
+
+
+def coverage_by_service_type(flows: DataFrame, matches: DataFrame) -> DataFrame:
+    """Commuters of flows served by a direct route of each service type.
+
+    ``flows`` holds ``h_tract``, ``w_tract`` and ``commuters``; ``matches`` the
+    stop-route to tract matches with ``route_id``, ``service_type`` and
+    ``geoid``.  Flows within one tract and flows with an unknown count are left
+    out.  A flow counts once for every service type among its direct routes
+    (so types overlap); ``all_commuters`` is the total over all such flows and
+    ``covered_share`` the type's part of it.  A route with no known type
+    reports under a NULL service type.
+
+    Every flow is read once: its routes near the origin are narrowed to those
+    near the destination, the flow's set of types (a handful at most) is built
+    per flow, and one row per (flow, type) plus one total row per flow feed a
+    map-side combined sum.  The total reaches the per-type rows through a
+    window over the few result rows.
+    """
+    known = matches.filter(F.col("geoid").isNotNull() & F.col("route_id").isNotNull())
+    at_from = known.select(F.col("route_id").alias("_route"), F.col("service_type").alias("_type"),
+                           F.col("geoid").alias("_from")).distinct()
+    at_to = known.select(F.col("route_id").alias("_route_to"), F.col("geoid").alias("_to")).distinct()
+    candidates = flows.filter((F.col("h_tract") != F.col("w_tract")) & F.col("commuters").isNotNull())
+    near = (candidates.join(at_from, F.col("h_tract") == F.col("_from"), "left")
+            .join(at_to, (F.col("w_tract") == F.col("_to")) & (F.col("_route") == F.col("_route_to")), "left"))
+    hit_type = F.when(F.col("_route_to").isNotNull(), F.struct(F.col("_type").alias("t")))
+    per_flow = near.groupBy("h_tract", "w_tract", "commuters").agg(F.collect_set(hit_type).alias("_types"))
+    total_row = F.array(F.struct(F.lit(True).alias("all"), F.lit(None).cast("string").alias("t")))
+    type_rows = F.transform(F.col("_types"), lambda x: F.struct(F.lit(False).alias("all"), x["t"].alias("t")))
+    rows = per_flow.select("commuters", F.explode(F.concat(total_row, type_rows)).alias("_r"))
+    sums = rows.groupBy(F.col("_r.all").alias("_all"), F.col("_r.t").alias("service_type")).agg(
+        F.count("*").cast("bigint").alias("flows"), F.sum("commuters").cast("bigint").alias("covered_commuters"))
+    # The grouped table has one row per service type plus the total row.
+    everything = Window.partitionBy()
+    total = F.max(F.when(F.col("_all"), F.col("covered_commuters"))).over(everything)
+    out = sums.withColumn("all_commuters", total).filter(~F.col("_all"))
+    share = F.when(F.col("all_commuters") != 0, F.col("covered_commuters") / F.col("all_commuters"))
+    return out.select("service_type", "flows", "covered_commuters", F.col("all_commuters").cast("bigint"),
+                      share.cast("double").alias("covered_share"))

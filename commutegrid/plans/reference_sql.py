@@ -391,6 +391,21 @@ SELECT CAST([0.0, 2.0, 5.0, 10.0, 20.0][band + 1] AS DOUBLE) AS band_from_km,
          AS covered_share
 FROM banded GROUP BY band"""
 
+FLOW_COVERAGE_BY_SERVICE_TYPE_SQL = f"""WITH {COVERAGE_CTE},
+typed_incidence AS (
+  SELECT DISTINCT s.route_id, s.service_type, c.geoid FROM stop_routes_albers s JOIN albers_centroids c
+    ON (s.x - c.cx) * (s.x - c.cx) + (s.y - c.cy) * (s.y - c.cy) <= 490000.0),
+flows AS (SELECT * FROM area_tract_flows WHERE h_tract <> w_tract AND commuters IS NOT NULL),
+hits AS (
+  SELECT DISTINCT f.h_tract, f.w_tract, f.commuters, i1.service_type
+  FROM flows f JOIN typed_incidence i1 ON i1.geoid = f.h_tract
+  JOIN incidence i2 ON i2.geoid = f.w_tract AND i2.route_id = i1.route_id),
+total AS (SELECT sum(commuters) AS t FROM flows)
+SELECT h.service_type, CAST(count(*) AS BIGINT) AS flows, CAST(sum(h.commuters) AS BIGINT) AS covered_commuters,
+       CAST(max(total.t) AS BIGINT) AS all_commuters,
+       CASE WHEN max(total.t) <> 0 THEN sum(h.commuters) / max(total.t) END AS covered_share
+FROM hits h, total GROUP BY h.service_type"""
+
 TRACT_TRANSIT_SERVICE_SQL = f"""WITH {STOP_TRACTS_700M_CTE}
 SELECT s.geoid, CAST(count(DISTINCT m.route_id) AS BIGINT) AS route_count,
        CAST(count(DISTINCT m.stop_name) AS BIGINT) AS stop_count
@@ -452,6 +467,7 @@ def all_queries() -> dict[str, str]:
         "unserved_top_flows": UNSERVED_TOP_FLOWS_SQL,
         "coverage_share_by_home_tract": COVERAGE_SHARE_BY_HOME_TRACT_SQL,
         "flow_coverage_by_distance": FLOW_COVERAGE_BY_DISTANCE_SQL,
+        "flow_coverage_by_service_type": FLOW_COVERAGE_BY_SERVICE_TYPE_SQL,
         "tract_transit_service": TRACT_TRANSIT_SERVICE_SQL,
         "tract_extent": TRACT_EXTENT_SQL,
         "od_current_upsert": OD_CURRENT_UPSERT_SQL,
