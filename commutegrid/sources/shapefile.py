@@ -42,7 +42,8 @@ NULL_SHAPE, POINT, POLYLINE, POLYGON = 0, 1, 3, 5
 HEADER_BYTES = 100
 FILE_CODE = 9994
 VERSION = 1000
-DBF_HEADER_MAX = 32 + 32 * 255 + 1
+# Records decoded by one task: larger parts are split into ranges through their .shx index.
+RECORDS_PER_TASK = 20_000
 
 
 # ---------------------------------------------------------------- decoding
@@ -77,9 +78,15 @@ def attribute_schema(header: bytes) -> StructType:
 def _read_dbf(data: bytes, encoding: str) -> tuple[list[tuple[str, str, int, int]], list[list]]:
     count, header_len, record_len = struct.unpack("<IHH", data[4:12])
     fields = dbf_fields(data[:header_len])
-    rows = []
+    return fields, _dbf_records(data[header_len:], fields, record_len, count, encoding)
+
+
+def _dbf_records(data: bytes, fields: list[tuple[str, str, int, int]], record_len: int, count: int,
+                 encoding: str) -> list[list | None]:
+    """Values of ``count`` consecutive dBASE records starting at the beginning of ``data``; deleted ones are None."""
+    rows: list[list | None] = []
     for i in range(count):
-        start = header_len + i * record_len
+        start = i * record_len
         rec = data[start:start + record_len]
         if rec[:1] == b"*":
             rows.append(None)
@@ -95,7 +102,7 @@ def _read_dbf(data: bytes, encoding: str) -> tuple[list[tuple[str, str, int, int
             else:
                 values.append(text if text != "" else None)
         rows.append(values)
-    return fields, rows
+    return rows
 
 
 def _rings_to_polygons(rings: list[list[dict]]) -> list[list[list[dict]]]:
@@ -133,30 +140,54 @@ def decode_shape(content: bytes) -> dict | None:
     return {"kind": "Polygon" if len(polygons) == 1 else "MultiPolygon", "parts": polygons}
 
 
-def decode_part(shp: bytes, dbf: bytes, encoding: str) -> tuple[list[tuple[str, str, int, int]], list]:
-    """Records of one shapefile part as (attribute values..., geometry)."""
-    fields, attrs = _read_dbf(dbf, encoding)
-    (length_words,) = struct.unpack(">i", shp[24:28])
-    end = min(len(shp), 2 * length_words)
-    pos, records = HEADER_BYTES, []
-    while pos + 8 <= end:
-        _, words = struct.unpack(">2i", shp[pos:pos + 8])
-        records.append(decode_shape(shp[pos + 8:pos + 8 + 2 * words]))
-        pos += 8 + 2 * words
-    rows = [values + [geom] for values, geom in zip(attrs, records) if values is not None]
-    return fields, rows
+def arrow_uri(path: str) -> str:
+    """A URI that Arrow's file systems open: Spark lists local files as ``file:/x``."""
+    if path.startswith("file:"):
+        return "file:///" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        return "file://" + path
+    return path
+
+
+def read_bytes(path: str, offset: int, length: int) -> bytes:
+    """``length`` bytes of a file from ``offset`` (fewer at the end of the file)."""
+    import pyarrow.fs as pafs
+    fs, inner = pafs.FileSystem.from_uri(arrow_uri(path))
+    with fs.open_input_file(inner) as f:
+        return f.read_at(max(length, 0), offset)
 
 
-def _decode_parts(batches, names: list[str]):
+def decode_range(shp: str, shx: str, dbf: str, encoding: str, start: int, count: int) -> list[list]:
+    """Records ``start`` .. ``start + count - 1`` of one part, as (attribute values..., geometry).
+
+    The ``.shx`` index gives each record's offset and length, so only the
+    bytes of these records are read from ``.shp``; ``.dbf`` records have a
+    fixed length and are read as one slice.  Deleted records are skipped.
+    """
+    index = read_bytes(shx, HEADER_BYTES + 8 * start, 8 * count)
+    entries = [struct.unpack(">2i", index[i:i + 8]) for i in range(0, len(index) - 7, 8)]
+    if not entries:
+        return []
+    first = 2 * entries[0][0]
+    shp_bytes = read_bytes(shp, first, 2 * entries[-1][0] + 8 + 2 * entries[-1][1] - first)
+    geoms = [decode_shape(shp_bytes[2 * off - first + 8:2 * off - first + 8 + 2 * words]) for off, words in entries]
+    n_dbf, header_len, record_len = struct.unpack("<IHH", read_bytes(dbf, 4, 8))
+    fields = dbf_fields(read_bytes(dbf, 0, header_len))
+    n = max(0, min(len(entries), n_dbf - start))
+    attrs = _dbf_records(read_bytes(dbf, header_len + start * record_len, n * record_len), fields, record_len, n,
+                         encoding)
+    return [values + [geom] for values, geom in zip(attrs, geoms) if values is not None]
+
+
+def _decode_ranges(batches, names: list[str]):
     for pdf in batches:
         out = []
-        for _, r in pdf.iterrows():
-            files = dict(zip(r["exts"], r["contents"]))
-            if "shp" not in files or "dbf" not in files:
-                continue
-            encoding = files["cpg"].decode("ascii").strip() if "cpg" in files else "latin-1"
-            _, rows = decode_part(files["shp"], files["dbf"], encoding or "utf-8")
-            out.extend(r[:-1] + [None if r[-1] is None else json.dumps(r[-1])] for r in rows)
+        for r in pdf.itertuples(index=False):
+            encoding = "latin-1"
+            if r.cpg is not None:
+                encoding = read_bytes(r.cpg, 0, 64).decode("ascii").strip() or "utf-8"
+            rows = decode_range(r.shp, r.shx, r.dbf, encoding, int(r.start), int(r.count))
+            out.extend(v[:-1] + [None if v[-1] is None else json.dumps(v[-1])] for v in rows)
         yield pd.DataFrame(out, columns=names) if out else pd.DataFrame({n: [] for n in names})
 
 
@@ -183,24 +214,50 @@ def crs_from_wkt(wkt: str) -> str:
     raise ValueError("unsupported coordinate system in .prj")
 
 
-def read_shapefile(spark: SparkSession, path: str) -> DataFrame:
-    """Read the shapefile parts below ``path`` into a feature table tagged with its coordinate system."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-             .select(F.regexp_extract("path", r"^(.*)\.([^./]+)$", 1).alias("stem"),
-                     F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)).alias("ext"), "content")
-             .filter(F.col("ext").isin("shp", "dbf", "prj", "cpg")))
-    header = files.filter(F.col("ext") == "dbf").select(F.substring("content", 1, DBF_HEADER_MAX)).first()
-    if header is None:
+def read_shapefile(spark: SparkSession, path: str, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
+    """Read the shapefile parts below ``path`` into a feature table tagged with its coordinate system.
+
+    Files are listed without their contents.  Each part's record count comes
+    from the size of its ``.shx`` index, and the part is cut into ranges of at
+    most ``records_per_task`` records; every range is decoded by one task that
+    reads only its own slices of the files.  The driver reads the attribute
+    header of one ``.dbf`` and the ``.prj`` text.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+               .select("path", "length",
+                       F.regexp_extract("path", r"^(.*)\.([^./]+)$", 1).alias("stem"),
+                       F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)).alias("ext"))
+               .filter(F.col("ext").isin("shp", "shx", "dbf", "prj", "cpg")))
+    first_dbf = listing.filter(F.col("ext") == "dbf").select("path").first()
+    if first_dbf is None:
         raise FileNotFoundError(f"no shapefile parts below {path}")
-    prj = files.filter(F.col("ext") == "prj").select(F.substring("content", 1, 65536)).first()
-    crs = crs_from_wkt(bytes(prj[0]).decode("utf-8")) if prj else crs_mod.LONLAT
-    attrs = attribute_schema(bytes(header[0]))
+    header_len = struct.unpack("<H", read_bytes(first_dbf[0], 8, 2))[0]
+    attrs = attribute_schema(read_bytes(first_dbf[0], 0, header_len))
+    first_prj = listing.filter(F.col("ext") == "prj").select("path").first()
+    crs = crs_from_wkt(read_bytes(first_prj[0], 0, 65536).decode("utf-8")) if first_prj else crs_mod.LONLAT
+
+    def file_of(ext: str) -> F.Column:
+        return F.max(F.when(F.col("ext") == ext, F.col("path"))).alias(ext)
+
+    parts = (listing.groupBy("stem")
+             .agg(*[file_of(e) for e in ("shp", "shx", "dbf", "cpg")],
+                  F.max(F.when(F.col("ext") == "shx", F.col("length"))).alias("shx_length"))
+             .filter(F.col("shp").isNotNull() & F.col("shx").isNotNull() & F.col("dbf").isNotNull())
+             .withColumn("records", ((F.col("shx_length") - HEADER_BYTES) / 8).cast("long"))
+             .filter(F.col("records") > 0))
+    step = max(int(records_per_task), 1)
+    ranges = (parts.select("shp", "shx", "dbf", "cpg", "records",
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("records") - 1,
+                                                F.lit(step).cast("long"))).alias("start"))
+              .withColumn("count", F.least(F.lit(step).cast("long"), F.col("records") - F.col("start")))
+              .drop("records"))
+    # One task per range; the range table is small, so it is counted to set the partitions exactly.
+    ranges = ranges.repartition(max(ranges.count(), 1), "shp", "start")
     schema = StructType(list(attrs.fields) + [StructField("geometry_json", StringType())])
-    parts = files.groupBy("stem").agg(F.collect_list("ext").alias("exts"), F.collect_list("content").alias("contents"))
     names = schema.names
     # Geometry crosses the Python boundary as JSON text: nested arrays of uneven
     # length do not convert to pandas cells.
-    decoded = parts.mapInPandas(lambda it: _decode_parts(it, names), schema)
+    decoded = ranges.mapInPandas(lambda it: _decode_ranges(it, names), schema)
     table = decoded.select(*attrs.names, F.from_json("geometry_json", GEOMETRY).alias("geometry"))
     return with_crs(table, "geometry", crs)
 
@@ -306,11 +363,7 @@ def write_shapefile(df: DataFrame, path: str, crs: str, prj_text: str | None = N
     kinds = {r[0] for r in df.select(F.col("geometry.kind")).distinct().collect()} - {None}
     shape_type = POINT if kinds <= {"Point"} else POLYLINE if kinds <= {"LineString", "MultiLineString"} else POLYGON
     run = uuid.uuid4().hex[:12]
-    target = path.rstrip("/")
-    if target.startswith("file:"):
-        target = "file:///" + target[len("file:"):].lstrip("/")
-    elif "://" not in target:
-        target = "file://" + target
+    target = arrow_uri(path.rstrip("/"))
 
     def write_partition(batches):
         import pyarrow.fs as pafs
