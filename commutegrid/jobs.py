@@ -60,7 +60,9 @@ def _stops_lonlat_albers(t: Tables) -> DataFrame:
 
 def _stop_routes(t: Tables, stops: DataFrame | None = None) -> DataFrame:
     stops = net.prepare_stops(t.transit_stops) if stops is None else stops
-    return net.stop_routes(stops, net.service_types(t.route_lines))
+    # Preparing stops removes repeated rows only, so the raw table has the same
+    # greatest routes count and is read without the repeat-removal shuffle.
+    return net.stop_routes(stops, net.service_types(t.route_lines), net.max_routes_count(t.transit_stops))
 
 
 def _tract_centroids_albers(t: Tables) -> DataFrame:
