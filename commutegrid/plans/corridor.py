@@ -7,6 +7,8 @@ distance joins and never leave their partitions otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -87,6 +89,12 @@ def _clip_segment(a: Column, b: Column, box: Column) -> Column:
     return F.when(t0 <= t1, F.struct(p.alias("p"), q.alias("q")))
 
 
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to ``value`` computed once: a one-element ``transform`` binds it to a lambda variable,
+    so the body can read it many times without repeating its expression."""
+    return F.transform(F.array(value), body)[0]
+
+
 def crop_paths(geom: Column, box: Column) -> Column:
     """Clip every path of a line geometry to ``box``; runs of kept segments become paths.
 
@@ -99,18 +107,35 @@ def crop_paths(geom: Column, box: Column) -> Column:
     def clip_path(path: Column) -> Column:
         n = F.size(path)
         segs = F.zip_with(F.slice(path, 1, n - 1), F.slice(path, 2, n - 1), lambda a, b: _clip_segment(a, b, box))
-        kept = F.filter(segs, lambda s: s.isNotNull())
         empty = F.array().cast("array<array<struct<x:double,y:double>>>")
 
-        def add(acc: Column, s: Column) -> Column:
-            last = F.element_at(acc, -1)
-            joins = (F.size(acc) > 0) & (F.element_at(last, -1)["x"] == s["p"]["x"]) & \
-                    (F.element_at(last, -1)["y"] == s["p"]["y"])
-            extended = F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.concat(last, F.array(s["q"]))))
-            started = F.concat(acc, F.array(F.array(s["p"], s["q"])))
-            return F.when(joins, extended).otherwise(started)
+        def from_kept(kept: Column) -> Column:
+            m = F.size(kept)
+
+            def starts_run(i: Column) -> Column:
+                # Segment i (from 1) starts a run unless it begins where segment i - 1 ended.
+                prev_end = F.element_at(kept, i - 1)["q"]
+                begin = F.element_at(kept, i)["p"]
+                return F.when(i == 1, F.lit(True)).otherwise(
+                    (prev_end["x"] != begin["x"]) | (prev_end["y"] != begin["y"]))
+
+            positions = F.when(m > 0, F.sequence(F.lit(1), m)).otherwise(F.array().cast("array<int>"))
+
+            def from_starts(starts: Column) -> Column:
+                k = F.size(starts)
+
+                def run(j: Column) -> Column:
+                    first = F.element_at(starts, j)
+                    last = F.when(j < k, F.element_at(starts, j + 1) - 1).otherwise(m)
+                    return F.concat(F.array(F.element_at(kept, first)["p"]),
+                                    F.transform(F.slice(kept, first, last - first + 1), lambda g: g["q"]))
+
+                return F.when(k > 0, F.transform(F.sequence(F.lit(1), k), run)).otherwise(empty)
+
+            return _bind(F.filter(positions, starts_run), from_starts)
 
-        return F.aggregate(kept, empty, add)
+        # Each run is one slice of the kept segments, so the work is linear in the path length.
+        return _bind(F.filter(segs, lambda s: s.isNotNull()), from_kept)
 
     runs = F.flatten(F.transform(paths, clip_path))
     return F.when(F.size(runs) > 0, F.struct(F.lit("MultiLineString").alias("kind"),

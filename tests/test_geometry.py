@@ -105,3 +105,45 @@ def test_label_anchor_prefers_interior_vertex(spark):
     df = spark.createDataFrame([("r", line)], f"route_id string, geometry {GEOM}")
     row = label_anchor(df).first()
     assert (row.x, row.y) == (4.0, 0.0)
+
+
+def _clip_reference(path, box):
+    """Plain-Python Liang-Barsky clip of a path, with kept segments joined into runs where they touch."""
+    xmin, ymin, xmax, ymax = box
+    runs = []
+    for (ax, ay), (bx, by) in zip(path, path[1:]):
+        dx, dy = bx - ax, by - ay
+        t0, t1, inside = 0.0, 1.0, True
+        for pp, qq in ((-dx, ax - xmin), (dx, xmax - ax), (-dy, ay - ymin), (dy, ymax - ay)):
+            if pp == 0:
+                inside = inside and qq >= 0
+            elif pp < 0:
+                t0 = max(t0, qq / pp)
+            else:
+                t1 = min(t1, qq / pp)
+        if not inside or t0 > t1:
+            continue
+        p, q = (ax + dx * t0, ay + dy * t0), (ax + dx * t1, ay + dy * t1)
+        if runs and runs[-1][-1] == p:
+            runs[-1].append(q)
+        else:
+            runs.append([p, q])
+    return runs
+
+
+def test_crop_matches_a_direct_clip_on_a_long_wiggly_path(spark):
+    import random
+    rnd = random.Random(3)
+    path = [(rnd.uniform(-20, 30), rnd.uniform(-20, 30)) for _ in range(400)]
+    # Repeated vertices and a stretch along the box edge.
+    path[50:50] = [path[49], path[49], (0.0, 5.0), (0.0, 9.0)]
+    df = spark.createDataFrame([({"kind": "LineString", "parts": [[ring(*path)]]},)], f"geometry {GEOM}")
+    box = F.struct(F.lit(0.0).alias("xmin"), F.lit(0.0).alias("ymin"), F.lit(10.0).alias("xmax"),
+                   F.lit(10.0).alias("ymax"))
+    out = df.select(crop_paths(F.col("geometry"), box).alias("g")).first().g
+    got = [[(p.x, p.y) for p in part[0]] for part in out.parts]
+    expected = _clip_reference(path, (0.0, 0.0, 10.0, 10.0))
+    assert len(got) == len(expected) > 10
+    for g, e in zip(got, expected):
+        assert len(g) == len(e)
+        assert all(abs(a[0] - b[0]) < 1e-9 and abs(a[1] - b[1]) < 1e-9 for a, b in zip(g, e))
