@@ -263,6 +263,15 @@ def route_stop_spacing(spark: SparkSession, data_dir: str, radius_m: float = spc
     return spc.stop_spacing(shapes, spc.stop_positions(shapes, stops, radius_m))
 
 
+def stop_location_spacing(spark: SparkSession, data_dir: str, radius_m: float = spc.STOP_SNAP_RADIUS_M,
+                          merge_m: float = spc.STOP_MERGE_M) -> DataFrame:
+    """Gaps between consecutive stop locations along each route shape, stops within ``merge_m`` merged."""
+    t = Tables(spark, data_dir)
+    shapes = spc.route_shapes(net.prepare_lines(t.route_lines, target_crs=crs_mod.CA_ALBERS.name))
+    stops = _stop_routes(t, _stops_lonlat_albers(t))
+    return spc.location_spacing(shapes, spc.stop_positions(shapes, stops, radius_m), merge_m)
+
+
 def route_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's matched stop points as one multipoint."""
     return rt.route_stop_points(_stop_tracts_200m_full(Tables(spark, data_dir)))

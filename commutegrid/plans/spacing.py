@@ -72,3 +72,41 @@ def stop_spacing(shapes: DataFrame, positions: DataFrame) -> DataFrame:
                       F.coalesce("stop_count", F.lit(0)).cast("bigint").alias("stop_count"),
                       *[F.col(c).cast("double").alias(c) for c in ("median_spacing_m", "mean_spacing_m",
                                                                     "max_spacing_m")])
+
+
+# Consecutive stops closer than this along a shape form one stop location (e.g. both sides of a street).
+STOP_MERGE_M = 30.0
+
+LOCATION_SPACING_COLUMNS = ["route_id", "service_type", "route_name", "shape_id", "shape_length_m", "stop_count",
+                            "location_count", "median_spacing_m", "mean_spacing_m", "max_spacing_m"]
+
+
+def location_spacing(shapes: DataFrame, positions: DataFrame, merge_m: float = STOP_MERGE_M) -> DataFrame:
+    """Per shape: gaps between consecutive stop locations rather than stops.
+
+    Stops are ordered along the shape as in ``stop_spacing``; a stop at most
+    ``merge_m`` past the previous one joins its location (so a chain of close
+    stops is one location), and a location sits at the mean position of its
+    stops.  Shapes with fewer than two locations have NULL gaps.  Every step is
+    keyed by shape, so the windows and groupings share one shuffle.
+    """
+    order = Window.partitionBy(*SHAPE_KEY).orderBy("measure", "stop_name", "x", "y")
+    gap = F.col("measure") - F.lag("measure").over(order)
+    flagged = positions.withColumn("_new", F.when(gap.isNull() | (gap > merge_m), 1).otherwise(0))
+    located = flagged.withColumn("_loc", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    locations = located.groupBy(*SHAPE_KEY, "_loc").agg(F.avg("measure").alias("measure"),
+                                                         F.count("*").alias("_stops"))
+    by_loc = Window.partitionBy(*SHAPE_KEY).orderBy("_loc")
+    gaps = locations.withColumn("gap", F.col("measure") - F.lag("measure").over(by_loc))
+    per_shape = gaps.groupBy(*SHAPE_KEY).agg(
+        F.sum("_stops").cast("bigint").alias("stop_count"),
+        F.count("*").cast("bigint").alias("location_count"),
+        F.median("gap").alias("median_spacing_m"),
+        F.avg("gap").alias("mean_spacing_m"),
+        F.max("gap").alias("max_spacing_m"))
+    out = shapes.select(*SHAPE_KEY, "shape_length_m").join(per_shape, SHAPE_KEY, "left")
+    return out.select(*SHAPE_KEY, "shape_length_m",
+                      F.coalesce("stop_count", F.lit(0)).cast("bigint").alias("stop_count"),
+                      F.coalesce("location_count", F.lit(0)).cast("bigint").alias("location_count"),
+                      *[F.col(c).cast("double").alias(c) for c in ("median_spacing_m", "mean_spacing_m",
+                                                                    "max_spacing_m")])

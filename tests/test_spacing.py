@@ -151,3 +151,36 @@ def test_random_stops_equal_brute_force(spark):
     assert got[0]["stop_count"] == e[4] and e[4] > 5
     assert got[0]["median_spacing_m"] == pytest.approx(e[5], abs=1e-6)
     assert got[0]["max_spacing_m"] == pytest.approx(e[7], abs=1e-6)
+
+
+def _locations_brute_force(shapes, stops, radius, merge):
+    positions, _ = _brute_force(shapes, stops, radius)
+    out = {}
+    for route, stype, name, geom in shapes:
+        located = sorted(positions[name], key=lambda r: (r[3], r[0], r[1], r[2]))
+        groups = []
+        for i, row in enumerate(located):
+            if i == 0 or row[3] - located[i - 1][3] > merge:
+                groups.append([])
+            groups[-1].append(row[3])
+        centres = [sum(g) / len(g) for g in groups]
+        gaps = [b - a for a, b in zip(centres, centres[1:])]
+        out[name] = (len(located), len(groups), float(np.median(gaps)) if gaps else None,
+                     float(np.mean(gaps)) if gaps else None, max(gaps) if gaps else None)
+    return out
+
+
+@pytest.mark.parametrize("merge", [0.0, 30.0, 250.0])
+def test_location_spacing_equals_brute_force(frames, merge):
+    shapes, stops = frames
+    got = spacing.location_spacing(shapes, spacing.stop_positions(shapes, stops, RADIUS), merge).collect()
+    expected = _locations_brute_force(SHAPES, STOPS, RADIUS, merge)
+    assert len(got) == len(expected)
+    for r in got:
+        e = expected[r["route_name"]]
+        assert (r["stop_count"], r["location_count"]) == e[:2], r["route_name"]
+        for col, want in zip(("median_spacing_m", "mean_spacing_m", "max_spacing_m"), e[2:]):
+            if want is None:
+                assert r[col] is None, (r["route_name"], col)
+            else:
+                assert r[col] == pytest.approx(want, abs=1e-6), (r["route_name"], col)
