@@ -341,6 +341,12 @@ def flow_coverage_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.coverage_by_distance(coverage, _tract_centroids_albers(t))
 
 
+def tract_flow_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commuters of each home tract by home-to-work distance band (Albers plane), with their share of the tract."""
+    t = Tables(spark, data_dir)
+    return cov.distance_profile_by_home_tract(_area_flows(t), _tract_centroids_albers(t))
+
+
 def flow_coverage_by_service_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area commuters whose flow has a direct route of each service type, and their share of all."""
     t = Tables(spark, data_dir)

@@ -95,41 +95,82 @@ def tract_transit_service(tracts: DataFrame, matches: DataFrame) -> DataFrame:
 DISTANCE_BANDS_KM = (0.0, 2.0, 5.0, 10.0, 20.0)
 
 
+def _with_distance_band(flows: DataFrame, centroids: DataFrame, edges: list[float]) -> DataFrame:
+    """Add ``_band``, the index of the home-to-work distance band of each flow.
+
+    ``centroids`` holds ``geoid``, ``cx``, ``cy`` in one projected plane in
+    metres; the distance is that between the two tracts' centroids.  A flow
+    whose tract has no centroid gets a NULL band.  The centroid table has one
+    row per tract, so both lookups stay small whatever the number of flows.
+    """
+    if not edges or edges[0] != 0.0:
+        raise ValueError("distance bands must start at 0")
+    h = centroids.select(F.col("geoid").alias("h_tract"), F.col("cx").alias("_hx"), F.col("cy").alias("_hy"))
+    w = centroids.select(F.col("geoid").alias("w_tract"), F.col("cx").alias("_wx"), F.col("cy").alias("_wy"))
+    located = flows.join(h, "h_tract", "left").join(w, "w_tract", "left")
+    km = F.sqrt((F.col("_hx") - F.col("_wx")) ** 2 + (F.col("_hy") - F.col("_wy")) ** 2) / 1000.0
+    band = sum((km >= e).cast("int") for e in edges[1:]) if len(edges) > 1 else F.when(km.isNotNull(), F.lit(0))
+    return located.withColumn("_band", band).drop("_hx", "_hy", "_wx", "_wy")
+
+
+def _band_bounds(edges: list[float]) -> list:
+    """``band_from_km`` and ``band_to_km`` of the band in ``_band`` (NULL upper edge for the last band)."""
+    # get() is NULL for a NULL index; element_at() on a literal array is not.
+    lower = F.get(F.array(*[F.lit(e) for e in edges]), F.col("_band"))
+    upper = F.get(F.array(*[F.lit(e) for e in edges[1:]], F.lit(None).cast("double")), F.col("_band"))
+    return [lower.cast("double").alias("band_from_km"), upper.cast("double").alias("band_to_km")]
+
+
 def coverage_by_distance(coverage: DataFrame, centroids: DataFrame,
                          bands_km: tuple[float, ...] = DISTANCE_BANDS_KM) -> DataFrame:
     """Share of commuters with a direct route, by straight-line home-to-work distance band.
 
     ``coverage`` holds flows with ``h_tract``, ``w_tract``, ``commuters`` and
     ``transit_connections``; ``centroids`` holds ``geoid``, ``cx``, ``cy`` in
-    one projected plane in metres.  The distance is that between the two
-    tracts' centroids.  A flow whose tract has no centroid falls in a band with
-    NULL bounds.  Flows with an unknown count are left out.  Each band reports
-    its flows, commuters, the commuters of flows with at least one direct route
-    and their share (NULL when the band has no commuters).
-
-    The centroid table has one row per tract, so the two lookups stay small
-    whatever the number of flows; the banded sums are combined map-side, so a
-    band holding most flows is no hot spot.
+    one projected plane in metres.  A flow whose tract has no centroid falls in
+    a band with NULL bounds.  Flows with an unknown count are left out.  Each
+    band reports its flows, commuters, the commuters of flows with at least one
+    direct route and their share (NULL when the band has no commuters).
+
+    The banded sums are combined map-side, so a band holding most flows is no
+    hot spot.
     """
     edges = sorted(float(b) for b in bands_km)
-    if not edges or edges[0] != 0.0:
-        raise ValueError("distance bands must start at 0")
-    h = centroids.select(F.col("geoid").alias("h_tract"), F.col("cx").alias("_hx"), F.col("cy").alias("_hy"))
-    w = centroids.select(F.col("geoid").alias("w_tract"), F.col("cx").alias("_wx"), F.col("cy").alias("_wy"))
     known = coverage.filter(F.col("commuters").isNotNull())
-    located = known.join(h, "h_tract", "left").join(w, "w_tract", "left")
-    km = F.sqrt((F.col("_hx") - F.col("_wx")) ** 2 + (F.col("_hy") - F.col("_wy")) ** 2) / 1000.0
-    band = sum((km >= e).cast("int") for e in edges[1:]) if len(edges) > 1 else F.when(km.isNotNull(), F.lit(0))
     covered = F.when(F.col("transit_connections") > 0, F.col("commuters")).otherwise(F.lit(0))
-    agg = located.withColumn("_band", band).groupBy("_band").agg(
+    agg = _with_distance_band(known, centroids, edges).groupBy("_band").agg(
         F.count("*").cast("bigint").alias("flows"),
         F.sum("commuters").cast("bigint").alias("commuters"),
         F.sum(covered).cast("bigint").alias("covered_commuters"))
-    lower = F.element_at(F.array(*[F.lit(e) for e in edges]), F.col("_band") + 1)
-    upper = F.element_at(F.array(*[F.lit(e) for e in edges[1:]], F.lit(None).cast("double")), F.col("_band") + 1)
     share = F.when(F.col("commuters") != 0, F.col("covered_commuters") / F.col("commuters"))
-    return agg.select(lower.cast("double").alias("band_from_km"), upper.cast("double").alias("band_to_km"),
-                      "flows", "commuters", "covered_commuters", share.cast("double").alias("covered_share"))
+    return agg.select(*_band_bounds(edges), "flows", "commuters", "covered_commuters",
+                      share.cast("double").alias("covered_share"))
+
+
+def distance_profile_by_home_tract(flows: DataFrame, centroids: DataFrame,
+                                   bands_km: tuple[float, ...] = DISTANCE_BANDS_KM) -> DataFrame:
+    """Commuters of each home tract by straight-line home-to-work distance band.
+
+    ``flows`` holds ``h_tract``, ``w_tract`` and ``commuters``; flows within
+    one tract have distance 0.  Flows with an unknown count are left out.  Each
+    (home tract, band) row reports its flows, commuters and their share of the
+    home tract's commuters (NULL when the tract has none); only bands that hold
+    a flow appear.  It shows which neighbourhoods commute far, where a direct
+    route is least likely.
+
+    The (tract, band) sums are combined map-side before the shuffle, so a tract
+    holding a third of all flows sends one partial row per task; the share is a
+    window over the aggregated rows (at most one per band per tract).
+    """
+    edges = sorted(float(b) for b in bands_km)
+    known = flows.filter(F.col("commuters").isNotNull()).select("h_tract", "w_tract", "commuters")
+    agg = _with_distance_band(known, centroids, edges).groupBy("h_tract", "_band").agg(
+        F.count("*").cast("bigint").alias("flows"),
+        F.sum("commuters").cast("bigint").alias("commuters"))
+    total = F.sum("commuters").over(Window.partitionBy("h_tract"))
+    share = F.when(total != 0, F.col("commuters") / total)
+    return agg.select("h_tract", *_band_bounds(edges), "flows", "commuters",
+                      share.cast("double").alias("tract_share"))
 
 
 def coverage_by_service_type(flows: DataFrame, matches: DataFrame) -> DataFrame:

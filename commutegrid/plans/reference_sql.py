@@ -391,6 +391,28 @@ SELECT CAST([0.0, 2.0, 5.0, 10.0, 20.0][band + 1] AS DOUBLE) AS band_from_km,
          AS covered_share
 FROM banded GROUP BY band"""
 
+TRACT_FLOW_DISTANCE_PROFILE_SQL = f"""WITH {TRACT_FLOWS_CTE}, {ALBERS_CENTROIDS_CTE},
+located AS (
+  SELECT a.h_tract, a.commuters,
+         sqrt((h.cx - w.cx) * (h.cx - w.cx) + (h.cy - w.cy) * (h.cy - w.cy)) / 1000.0 AS km
+  FROM area_tract_flows a
+  LEFT JOIN albers_centroids h ON h.geoid = a.h_tract
+  LEFT JOIN albers_centroids w ON w.geoid = a.w_tract
+  WHERE a.commuters IS NOT NULL),
+banded AS (
+  SELECT h_tract, commuters,
+         CASE WHEN km IS NULL THEN NULL WHEN km >= 20 THEN 4 WHEN km >= 10 THEN 3 WHEN km >= 5 THEN 2
+              WHEN km >= 2 THEN 1 ELSE 0 END AS band
+  FROM located),
+grouped AS (
+  SELECT h_tract, band, CAST(count(*) AS BIGINT) AS flows, CAST(sum(commuters) AS BIGINT) AS commuters
+  FROM banded GROUP BY h_tract, band),
+tract_total AS (SELECT h_tract, sum(commuters) AS t FROM banded GROUP BY h_tract)
+SELECT g.h_tract, CAST([0.0, 2.0, 5.0, 10.0, 20.0][g.band + 1] AS DOUBLE) AS band_from_km,
+       CAST([2.0, 5.0, 10.0, 20.0, NULL][g.band + 1] AS DOUBLE) AS band_to_km, g.flows, g.commuters,
+       CASE WHEN t.t <> 0 THEN g.commuters / t.t END AS tract_share
+FROM grouped g JOIN tract_total t ON g.h_tract IS NOT DISTINCT FROM t.h_tract"""
+
 FLOW_COVERAGE_BY_SERVICE_TYPE_SQL = f"""WITH {COVERAGE_CTE},
 typed_incidence AS (
   SELECT DISTINCT s.route_id, s.service_type, c.geoid FROM stop_routes_albers s JOIN albers_centroids c
@@ -467,6 +489,7 @@ def all_queries() -> dict[str, str]:
         "unserved_top_flows": UNSERVED_TOP_FLOWS_SQL,
         "coverage_share_by_home_tract": COVERAGE_SHARE_BY_HOME_TRACT_SQL,
         "flow_coverage_by_distance": FLOW_COVERAGE_BY_DISTANCE_SQL,
+        "tract_flow_distance_profile": TRACT_FLOW_DISTANCE_PROFILE_SQL,
         "flow_coverage_by_service_type": FLOW_COVERAGE_BY_SERVICE_TYPE_SQL,
         "tract_transit_service": TRACT_TRANSIT_SERVICE_SQL,
         "tract_extent": TRACT_EXTENT_SQL,
