@@ -49,7 +49,7 @@ def fitted(rows: list[tuple[np.ndarray, int]], passes: int = 5) -> np.ndarray:
     return weights(np.arange(len(z)))
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 16_000, key: str = "doc_id", text: str = "text",
+def train(docs: DataFrame, labels: DataFrame, most: int = 8_000, key: str = "doc_id", text: str = "text",
           label: str = "toxic") -> tuple[np.ndarray, np.ndarray]:
     """Non-zero weights as (features, values), learned from a sample of about ``most`` labelled documents.
 
@@ -64,8 +64,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 16_000, key: str = "do
     # About ``most`` rows of two numbers.
     chosen = docs.select(key, text).join(F.broadcast(known.where(drawn)), key)
     grams = measured(chosen, text, "grams array<int>", lambda value: (np.unique(features(value)),))
-    rows = grams.withColumn("_order", F.xxhash64(F.lit("order"), key)).toPandas().sort_values(["_order", key])
-    weights = fitted(list(zip(rows["grams"], rows["_label"], strict=True)))
+    rows = grams.select(F.xxhash64(F.lit("order"), key).alias("order"), "grams", "_label").toArrow().combine_chunks()
+    grams, known = rows["grams"].combine_chunks(), rows["_label"].to_numpy()
+    ends, values = grams.offsets.to_numpy(), grams.values.to_numpy()
+    order = np.lexsort((known, rows["order"].to_numpy()))
+    weights = fitted([(values[ends[at]:ends[at + 1]], known[at]) for at in order])
     used = np.flatnonzero(weights)
     return used, weights[used]
 
