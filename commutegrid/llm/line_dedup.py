@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .rows import joinable
+
 
 def _blank(line: Column) -> Column:
     return ~line.rlike("[^\\x20\\x09-\\x0D]")
@@ -34,7 +36,7 @@ def without_boilerplate(docs: DataFrame, ratio: float = 0.1, least: int = 5, sit
     """
     added = {"n_lines", "n_dropped"} - {site, text}
     docs = docs.select(*(name for name in docs.columns if name not in added))
-    common = boilerplate(docs, ratio, least, site, text)
+    common = joinable(boilerplate(docs, ratio, least, site, text))
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda line: _blank(line) | ~F.array_contains("_common", F.xxhash64(line)))
     return (docs.join(common, F.col(site).eqNullSafe(F.col("_site")), "left").drop("_site")

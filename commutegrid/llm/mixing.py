@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .rows import word_count
+from .rows import joinable, word_count
 
 
 def ranked_weights(sources: DataFrame, source: str = "source", cycle: int = 3) -> DataFrame:
@@ -48,7 +48,7 @@ def with_copies(docs: DataFrame, weigh=ranked_weights, most: float = 3.0, seed:
     added = {"size", "source_size", "target", "copies"} - {key, text, source}
     docs = docs.select(*(name for name in docs.columns if name not in added)).withColumn("size", word_count(text))
     sources = docs.groupBy(source).agg(F.sum("size").alias("source_size"))
-    shares = targets(weigh(sources, source), most, source).withColumnRenamed(source, "_source")
+    shares = joinable(targets(weigh(sources, source), most, source).withColumnRenamed(source, "_source"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     whole = F.floor(rate)
     return (docs.join(shares, F.col(source).eqNullSafe(F.col("_source")))

@@ -49,6 +49,15 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def joinable(frame: DataFrame, rows: int = 10_000) -> DataFrame:
+    """A saved table to join with texts: sent to all tasks if it has few rows, so that the texts needn't move.
+
+    With more rows the join shuffles both sides, and adaptive execution splits large keys.
+    """
+    frame = saved(frame)
+    return F.broadcast(frame) if frame.count() <= rows else frame
+
+
 def word_count(text) -> F.Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
