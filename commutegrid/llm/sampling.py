@@ -62,7 +62,8 @@ def likeness(one: Column, other: Column, size: int = SAMPLES) -> Column:
 def in_ranges(docs: DataFrame, key: str, ranges: int) -> DataFrame:
     """Adds ``_range``, the place of the key among cut points: all keys of a range lie below those of the next one.
 
-    Rows without a key are in the first range.  The cut points are searched in two steps.
+    Rows without a key are in the first range.  The cut points are searched in two steps.  The range is never null, so
+    that joins by it add no filter and all of them read one shuffled copy of the texts.
     """
     whole = docs.schema[key].dataType
     cuts = sorted(set(docs.approxQuantile(key, [at / ranges for at in range(1, ranges)], 0.2 / ranges)))
@@ -76,7 +77,7 @@ def in_ranges(docs: DataFrame, key: str, ranges: int) -> DataFrame:
     ends, coarse = (F.array(*(F.lit(cut).cast(whole) for cut in part)) for part in (cuts, cuts[width - 1::width]))
     passed = below(coarse) * width
     fine = passed + below(F.slice(ends, passed + 1, F.lit(width)))
-    return docs.withColumn("_range", F.when(F.col(key).isNull(), 0).otherwise(fine))
+    return docs.withColumn("_range", F.coalesce(fine, F.lit(0)))
 
 
 def with_guests(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -85,7 +86,7 @@ def with_guests(docs: DataFrame, key: str, text: str) -> DataFrame:
     firsts = docs.groupBy("_range").agg(F.min(F.struct(F.col(key).isNotNull().alias("named"), key)).alias("first"))
     around = Window.orderBy(F.desc("_range"))
     everything = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.coalesce(F.lead("_range").over(around), F.max("_range").over(everything))
+    before = F.coalesce(F.lead("_range").over(around), F.max("_range").over(everything), F.lit(0))
     firsts = firsts.select(F.col("_range").alias("_of"), F.col(f"first.{key}").alias("_first"), before.alias("_before"))
     same = (F.col("_range") == F.col("_of")) & F.col(key).eqNullSafe(F.col("_first"))
     guests = (docs.join(F.broadcast(firsts), same).groupBy(F.col("_before").alias("_range"), key)
