@@ -144,7 +144,9 @@ def near_links(prints: DataFrame, distance: int, subtree: int = SUBTREE) -> Data
         cuts = F.create_map(*(x for mask in masks for x in (_signed(mask), F.array(*map(_signed, _cut(mask, distance + 1))))))
         rows = (rest.select("print", F.explode(cuts[F.col("mask")]).alias("mask"))
                 .withColumn("value", F.col("mask").bitwiseAND(F.col("print"))))
-        masks = [cut for mask in masks for cut in _cut(mask, distance + 1)]
+        if len(masks) > 1:  # several ways of cutting can end at one mask
+            rows = rows.distinct()
+        masks = list(dict.fromkeys(cut for mask in masks for cut in _cut(mask, distance + 1)))
         full = rows.groupBy("mask", "value").count().where(F.col("count") > subtree).select("mask", "value")
         # Below about 20 open bits no subtree can hold more distinct fingerprints than a task can walk.
         last = 64 - min(mask.bit_count() for mask in masks) <= 20
