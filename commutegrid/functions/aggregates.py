@@ -32,9 +32,3 @@ def null_count(col: Column | str) -> Column:
 def strict_total(sum_col: str, nulls_col: str) -> Column:
     """Re-aggregate (partial sum, NULL count) pairs into a strict sum."""
     return F.when(F.sum(nulls_col) == 0, F.sum(sum_col))
-
-
-def sorted_join(col: Column | str, sep: str = ", ") -> Column:
-    """Join a group's distinct values, sorted in binary text order, into one string."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.array_join(F.array_sort(F.collect_set(c)), sep)

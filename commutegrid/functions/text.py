@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +22,16 @@ def title_case(col: Column) -> Column:
     their letter.  The result is cast back to the default collation.
     """
     return F.initcap(F.collate(col, "UNICODE")).cast("string")
+
+
+def clean_names(names: list[str]) -> list[str]:
+    """Unique snake_case column names: lower case, each run of other signs one underscore, repeats numbered from _2."""
+    found: list[str] = []
+    for name in names:
+        plain = re.sub(r"[\W_]+", "_", name.lower()) or "_"
+        unique, number = plain, 1
+        while unique in found:
+            number += 1
+            unique = f"{plain}_{number}"
+        found.append(unique)
+    return found

@@ -27,7 +27,7 @@ from .streaming import work_totals as wt
 from .plans import routes as rt
 from .plans import spacing as spc
 from .sources import shapefile as shp
-from .sources.tables import Tables
+from .sources.tables import Tables, read_published
 
 DEFAULT_COUNTY = "93001"
 DEFAULT_TOP_N = 100
@@ -65,8 +65,9 @@ def _stop_routes(t: Tables, stops: DataFrame | None = None) -> DataFrame:
     return net.stop_routes(stops, net.service_types(t.route_lines), net.max_routes_count(t.transit_stops))
 
 
-def _tract_centroids_albers(t: Tables) -> DataFrame:
-    shapes = t.tract_shapes.select(
+def _tract_centroids_albers(t: Tables, only: tuple[str, ...] = ()) -> DataFrame:
+    shapes = t.tract_shapes.filter(F.col("geoid").isin(*only)) if only else t.tract_shapes
+    shapes = shapes.select(
         "geoid", "name", reproject(F.col("geometry"), crs_mod.LONLAT, crs_mod.CA_ALBERS.name).alias("geometry"))
     return with_centroid(shapes, "geometry", "cx", "cy").drop("geometry")
 
@@ -75,29 +76,37 @@ def _stop_tracts_200m_full(t: Tables) -> DataFrame:
     return rt.stop_tract_matches(_stop_routes(t), _tract_centroids(t), rt.ROUTE_STATS_RADIUS_M)
 
 
-def _stop_tracts_700m_full(t: Tables) -> DataFrame:
+def _stop_tracts_700m_full(t: Tables, only: tuple[str, ...] = ()) -> DataFrame:
     sr = _stop_routes(t, _stops_lonlat_albers(t))
-    return cov.stop_tracts_planar(sr, _tract_centroids_albers(t), cov.COVERAGE_RADIUS_M)
+    return cov.stop_tracts_planar(sr, _tract_centroids_albers(t, only), cov.COVERAGE_RADIUS_M)
 
 
-def _incidence(t: Tables) -> DataFrame:
-    return cov.route_tract_incidence(_stop_tracts_700m_full(t))
+def _incidence(t: Tables, only: tuple[str, ...] = ()) -> DataFrame:
+    """Routes near each tract; ``only`` names the tracts asked for, all if empty."""
+    return cov.route_tract_incidence(_stop_tracts_700m_full(t, only))
 
 
 def _route_stats(t: Tables) -> DataFrame:
     return rt.route_stats(_stop_tracts_200m_full(t), net.prepare_lines(t.route_lines))
 
 
+def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder below the shared one and return the table read back."""
+    path = new_output_dir(spark, name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- commuter flows
 
 def block_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current commuter count per (home block, work block)."""
-    return _block_flows(Tables(spark, data_dir))
+    return _stored(spark, _block_flows(Tables(spark, data_dir)), "block_flows")
 
 
 def od_count_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct commuting rows whose total count cannot be read, for repair."""
-    return fl.od_count_quarantine(Tables(spark, data_dir).lodes_od)
+    return _stored(spark, fl.od_count_quarantine(Tables(spark, data_dir).lodes_od), "od_count_quarantine")
 
 
 def tract_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +139,7 @@ def census_tracts_wide(spark: SparkSession, data_dir: str, county: str = DEFAULT
 def tract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area tract with population, resident commuters and jobs."""
     t = Tables(spark, data_dir)
-    return fl.tract_profile(t.tract_shapes, t.census_values, _area_flows(t))
+    return _stored(spark, fl.tract_profile(t.tract_shapes, t.census_values, _area_flows(t)), "tract_profile")
 
 
 def tract_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +174,7 @@ def home_blocks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route shapes cleaned, labelled and reprojected to longitude/latitude."""
-    return net.prepare_lines(Tables(spark, data_dir).route_lines)
+    return _stored(spark, net.prepare_lines(Tables(spark, data_dir).route_lines), "prepared_lines")
 
 
 def service_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +184,7 @@ def service_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops cleaned, reprojected to longitude/latitude and deduplicated."""
-    return net.prepare_stops(Tables(spark, data_dir).transit_stops)
+    return _stored(spark, net.prepare_stops(Tables(spark, data_dir).transit_stops), "prepared_stops")
 
 
 def stop_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +246,7 @@ def stop_tracts_200m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents and jobs reached, stop count, length and stops per mile per route."""
-    return _route_stats(Tables(spark, data_dir))
+    return _stored(spark, _route_stats(Tables(spark, data_dir)), "route_stats")
 
 
 def route_coverage_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +299,18 @@ def route_log_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.log_density(rt.route_efficiency(stats))
 
 
+def tract_log_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density of log10 residents and jobs across tracts; unreadable counts are left out."""
+    t = Tables(spark, data_dir)
+    shared_dir(spark)
+    known = _block_flows(t).filter(F.col("commuters").isNotNull())
+    totals = fl.tract_totals(fl.area_tract_flows(known, t.block_xwalk, t.tract_shapes))
+    # Both passes of the density read the saved totals, one row for each tract.
+    values = totals.unpivot("tract", ["residents", "jobs"], "variable", "value").checkpoint()
+    density = rt.log_density(values, single_value=False)
+    return density.select(F.col("variable").alias("measure"), (F.col("point") + 1).alias("point"), "log10_value", "density")
+
+
 # ---------------------------------------------------------------- commute coverage
 
 def stop_tracts_700m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +322,7 @@ def pair_connection_count(spark: SparkSession, data_dir: str, from_tract: str =
                           to_tract: str = DEFAULT_TRACT_B) -> DataFrame:
     """Number of routes stopping near both tracts."""
     pairs = cov.pair_table(spark, from_tract, to_tract)
-    out = cov.pair_connections(pairs, _incidence(Tables(spark, data_dir)), "from_tract", "to_tract", False)
+    out = cov.pair_connections(pairs, _incidence(Tables(spark, data_dir), (from_tract, to_tract)), "from_tract", "to_tract", False)
     return out.select("from_tract", "to_tract", "transit_connections")
 
 
@@ -309,7 +330,7 @@ def pair_connection_routes(spark: SparkSession, data_dir: str, from_tract: str =
                            to_tract: str = DEFAULT_TRACT_B) -> DataFrame:
     """The routes stopping near both tracts, in one string."""
     pairs = cov.pair_table(spark, from_tract, to_tract)
-    out = cov.pair_connections(pairs, _incidence(Tables(spark, data_dir)), "from_tract", "to_tract", True)
+    out = cov.pair_connections(pairs, _incidence(Tables(spark, data_dir), (from_tract, to_tract)), "from_tract", "to_tract", True)
     return out.select("from_tract", "to_tract", "routes_served_by")
 
 
@@ -341,6 +362,14 @@ def flow_coverage_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.coverage_by_distance(coverage, _tract_centroids_albers(t))
 
 
+def tract_distance_coverage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commuters without a direct route per home tract and distance band, ranked within each band."""
+    t = Tables(spark, data_dir)
+    flows = _area_flows(t).filter(F.col("h_tract") != F.col("w_tract"))
+    coverage = cov.flow_coverage(flows, _incidence(t), with_routes=False)
+    return cov.coverage_gap(coverage, _tract_centroids_albers(t))
+
+
 def tract_flow_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commuters of each home tract by home-to-work distance band (Albers plane), with their share of the tract."""
     t = Tables(spark, data_dir)
@@ -488,16 +517,29 @@ def od_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         state = ups.merge_delivery(spark, state, od.filter(F.col("createdate") == date), f"{run_dir}/state_{i}")
     if state is None:
         return ups.current_table(spark.createDataFrame([], od.schema))
-    return ups.current_table(spark.read.parquet(state))
+    ups.current_table(spark.read.parquet(state)).write.parquet(f"{run_dir}/current")
+    return spark.read.parquet(f"{run_dir}/current")
 
 
 def od_stream_work_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jobs per work block from the commuting file read as a stream, run, stopped and restarted."""
-    run_dir = new_output_dir(spark, "od_stream_work_totals")
-    for _ in range(2):
-        wt.run_work_totals_stream(spark, data_dir, f"{run_dir}/out", f"{run_dir}/checkpoint",
-                                  file_glob="lodes_od*.parquet")
-    return wt.read_totals(spark, f"{run_dir}/out")
+    """Jobs per work block from the commuting table read as a stream, run, stopped and restarted."""
+    out_dir = new_output_dir(spark, "od_stream_work_totals")
+    # A stream takes no path of a single file, but a pattern that matches a file or a folder alike.
+    source = f"{data_dir.rstrip('/')}/lodes_od.parque[t]"
+    wt.run_work_totals_stream(spark, source, out_dir)
+    return wt.run_work_totals_stream(spark, source, out_dir)
+
+
+def load_published_files(spark: SparkSession, od_files: str, crosswalk_files: str) -> DataFrame:
+    """Load published commuting and crosswalk files into tables and return the commuting table.
+
+    Both paths name comma-separated files, gzipped or not.  Codes and counts stay text; the crosswalk's coordinates
+    become numbers.
+    """
+    crosswalk = read_published(spark, crosswalk_files)
+    places = {name: F.col(name).cast("double") for name in ("blklatdd", "blklondd")}
+    _stored(spark, crosswalk.withColumns(places), "block_xwalk")
+    return _stored(spark, read_published(spark, od_files), "lodes_od")
 
 
 # ---------------------------------------------------------------- layer export
@@ -540,13 +582,13 @@ def write_feature_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     each route's matched stops as a multipoint) with the coordinate system in
     the column metadata.  Returns (layer, path, rows) read back from the files.
     """
-    t = Tables(spark, data_dir)
-    area = _area_flows(t)
-    summary = with_crs(fl.tract_profile(t.tract_shapes, t.census_values, area, keep_geometry=True),
-                       "geometry", crs_mod.LONLAT)
-    centroids = lay.points_layer(fl.tract_centroids(t.tract_shapes, t.census_values, area),
-                                 "centroid_lon", "centroid_lat", crs_mod.LONLAT)
-    matches_full = rt.stop_tract_matches(_stop_routes(t), fl.tract_centroids(t.tract_shapes, t.census_values, area))
+    t, base = Tables(spark, data_dir), new_output_dir(spark, "feature_layers")
+    profile = fl.tract_profile(t.tract_shapes, t.census_values, _area_flows(t), keep_geometry=True)
+    # The other layers start from the saved summary, so the commuting file is read once.
+    paths = lay.write_feature_tables({"tract_summary": with_crs(profile, "geometry", crs_mod.LONLAT)}, base)
+    located = fl.profile_centroids(spark.read.parquet(paths["tract_summary"]))
+    centroids = lay.points_layer(located, "centroid_lon", "centroid_lat", crs_mod.LONLAT)
+    matches_full = rt.stop_tract_matches(_stop_routes(t), located)
     matches = lay.points_layer(matches_full.select(*rt.STOP_TRACT_COLUMNS, "lon", "lat"), "lon", "lat",
                                crs_mod.LONLAT)
     stats = rt.route_stats(matches_full, net.prepare_lines(t.route_lines))
@@ -556,9 +598,8 @@ def write_feature_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("geometry"))
     stats_layer = with_crs(stats.join(stop_points, ["route_id", "service_type"], "left"), "geometry",
                            crs_mod.LONLAT)
-    base = new_output_dir(spark, "feature_layers")
-    paths = lay.write_feature_tables({"tract_summary": summary, "tract_centroids": centroids,
-                                      "stop_tract_matches": matches, "route_stats": stats_layer}, base)
+    paths |= lay.write_feature_tables({"tract_centroids": centroids, "stop_tract_matches": matches,
+                                       "route_stats": stats_layer}, base)
     counts = [spark.read.parquet(p).groupBy().count().select(F.lit(name).alias("layer"), F.lit(p).alias("path"),
                                                                F.col("count").alias("rows"))
               for name, p in paths.items()]

@@ -167,9 +167,9 @@ def corridor_by_line(prepared_lines: DataFrame, named_lonlat: DataFrame,
 
     ``named_lonlat`` carries ``geoid``, ``centroid_lon``, ``centroid_lat``.
     """
-    lines = prepared_lines.select("route_id", "service_type", "route_name", "geometry")
     pts = F.broadcast(named_lonlat.select("geoid", "centroid_lon", "centroid_lat"))
-    pairs = line_point_within_join(lines, pts, "geometry", ("centroid_lon", "centroid_lat"), distance_m,
+    # All columns take part, so that prepared rows that differ in any of them stay apart.
+    pairs = line_point_within_join(prepared_lines, pts, "geometry", ("centroid_lon", "centroid_lat"), distance_m,
                                    geodesic=True)
     counted = pairs.withColumn("_n", F.count("*").over(Window.partitionBy("route_id")))
     return counted.filter(F.col("_n") >= 2).select("route_id", "service_type", "route_name", "geoid")
@@ -181,12 +181,6 @@ def albers_tracts(tracts: DataFrame) -> DataFrame:
     return with_crs(out, "geometry", crs_mod.CA_ALBERS.name)
 
 
-def albers_centroids(tracts: DataFrame) -> DataFrame:
-    """geoid, name and the Albers-plane centroid ``cx``/``cy`` of every tract."""
-    shapes = albers_tracts(tracts.select("geoid", "name", "geometry"))
-    return with_centroid(shapes, "geometry", "cx", "cy").drop("geometry")
-
-
 def lonlat_centroids(tracts: DataFrame) -> DataFrame:
     """geoid and the centroid of every tract, computed in the plane of its degrees."""
     return with_centroid(tracts.select("geoid", "geometry"), "geometry", "centroid_lon", "centroid_lat").drop(
@@ -209,20 +203,24 @@ def _unit_hash(*cols: Column, seed: int) -> Column:
 
 
 def jitter_points(points: DataFrame, factor: float = 0.002, seed: int = 42) -> DataFrame:
-    """Offset every point by up to ``factor`` times the layer's diagonal along each axis.
+    """Offset every point by up to ``factor`` times the layer's diagonal.
 
-    The offset of a row comes from a hash of its stop name, route and position,
-    so a run is repeatable and coincident stops of different routes separate.
-    The layer's box is a single scalar aggregate.
+    The direction and length of a row's offset come from a hash of all its
+    columns and its number among equal rows, so a run is repeatable and
+    coincident rows separate.  The layer's box is a single scalar aggregate.
     """
     box = points.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
     if box is None or box[0] is None:
         return points.withColumns({"jx": F.col("x"), "jy": F.col("y")})
     amount = factor * math.hypot(box[2] - box[0], box[3] - box[1])
-    key = [F.col("stop_name"), F.col("route_id"), F.col("x"), F.col("y")]
-    u = _unit_hash(*key, seed=seed)
-    v = _unit_hash(*key, seed=seed + 1)
-    return points.withColumns({"jx": F.col("x") + (u * 2 - 1) * amount, "jy": F.col("y") + (v * 2 - 1) * amount})
+    equal = Window.partitionBy(*points.columns).orderBy(F.lit(0))
+    key = [F.col(name) for name in points.columns] + [F.col("_copy")]
+    # The root spreads the points evenly over the disc.
+    length = F.sqrt(_unit_hash(*key, seed=seed)) * amount
+    angle = _unit_hash(*key, seed=seed + 1) * 2 * math.pi
+    return (points.withColumn("_copy", F.row_number().over(equal))
+            .withColumns({"jx": F.col("x") + length * F.cos(angle), "jy": F.col("y") + length * F.sin(angle)})
+            .drop("_copy"))
 
 
 def label_anchor(lines: DataFrame, geometry: str = "geometry") -> DataFrame:

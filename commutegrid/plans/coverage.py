@@ -2,9 +2,9 @@
 
 A route connects two tracts when it has a stop within the radius of each
 tract's centroid.  The per-pair question is answered for a whole table of pairs
-at once: the pairs are joined to the (route, tract) incidence on the origin and
-then again on (destination, route).  Work grows with the requested pairs times
-the routes near their origins; no table of all tract pairs is ever built.
+at once: each pair looks up the routes of its two tracts and keeps those that
+both have.  Work grows with the requested pairs; no table of all tract pairs is
+ever built.
 """
 
 from __future__ import annotations
@@ -36,28 +36,23 @@ def route_tract_incidence(matches: DataFrame) -> DataFrame:
 
 def pair_connections(pairs: DataFrame, incidence: DataFrame, from_col: str, to_col: str,
                      with_routes: bool = True) -> DataFrame:
-    """Add ``transit_connections`` (and ``routes_served_by``) to every distinct row of ``pairs``.
+    """Add ``transit_connections`` (and ``routes_served_by``) to every row of ``pairs``.
 
-    A tract paired with itself, or an unknown tract, has no connection: 0 and
-    the empty string.  Route lists are sorted in binary text order.
-
-    Each pair row meets the routes near its origin, then keeps those that also
-    stop near its destination, and the survivors are counted per pair row.
-    The pairs are read once: no separate table of distinct keys is joined back,
-    which would compute the (usually expensive) pair table twice.  When the
-    incidence table is broadcast, the pairs keep their partitioning and the
-    final grouping, which contains the pair key, needs no extra shuffle.
+    A tract paired with itself, or an unknown tract, has no connection: 0 and the empty string.  Route lists are sorted
+    in binary text order.  Each tract has one array of its routes, so a pair stays one row: two lookups and the routes
+    that both arrays hold.
     """
-    at_from = incidence.select(F.col("route_id").alias("_route"), F.col("geoid").alias("_from"))
-    at_to = incidence.select(F.col("route_id").alias("_route_to"), F.col("geoid").alias("_to"))
-    near_origin = pairs.join(at_from, (pairs[from_col] == at_from["_from"]) & (pairs[from_col] != pairs[to_col]),
-                             "left")
-    hits = near_origin.join(at_to, (F.col(to_col) == at_to["_to"]) & (F.col("_route") == at_to["_route_to"]),
-                            "left")
-    aggs = [F.count("_route_to").cast("bigint").alias("transit_connections")]
+    routes = incidence.groupBy("geoid").agg(F.collect_set("route_id").alias("_routes"))
+    at_from = routes.select(F.col("geoid").alias("_from"), F.col("_routes").alias("_from_routes"))
+    at_to = routes.select(F.col("geoid").alias("_to"), F.col("_routes").alias("_to_routes"))
+    apart = pairs[from_col] != pairs[to_col]
+    shared = F.coalesce(F.array_intersect("_from_routes", "_to_routes"), F.array().cast("array<string>"))
+    hits = (pairs.join(at_from, (pairs[from_col] == at_from["_from"]) & apart, "left")
+            .join(at_to, F.col(to_col) == at_to["_to"], "left").withColumn("_shared", shared))
+    found = [F.size("_shared").cast("bigint").alias("transit_connections")]
     if with_routes:
-        aggs.append(F.array_join(F.array_sort(F.collect_list("_route_to")), ", ").alias("routes_served_by"))
-    return hits.groupBy(*pairs.columns).agg(*aggs)
+        found.append(F.array_join(F.array_sort("_shared"), ", ").alias("routes_served_by"))
+    return hits.select(*pairs.columns, *found)
 
 
 def pair_table(spark: SparkSession, from_tract: str, to_tract: str) -> DataFrame:
@@ -91,6 +86,29 @@ def tract_transit_service(tracts: DataFrame, matches: DataFrame) -> DataFrame:
                     F.coalesce("_stops", F.lit(0)).cast("bigint").alias("stop_count")))
 
 
+def coverage_gap(coverage: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per home tract and distance band: commuters, those without a direct route, and the tract's rank in the band.
+
+    The rank counts the tracts of the band with more unserved commuters, so ties share it.  Tracts are counted per
+    distinct number first; the running counts then cover one row for each number.
+    """
+    banded = _with_distance_band(coverage.filter(F.col("commuters").isNotNull()), centroids, list(DISTANCE_BANDS_KM))
+    gaps = banded.groupBy("h_tract", "_band").agg(
+        F.sum("commuters").cast("bigint").alias("commuters"),
+        F.sum(F.when(F.col("transit_connections") == 0, F.col("commuters")).otherwise(0)).cast("bigint")
+        .alias("unserved_commuters"))
+    above = Window.partitionBy("_band").orderBy(F.desc("unserved_commuters")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (gaps.groupBy("_band", "unserved_commuters").agg(F.count("*").alias("_tracts"))
+             .withColumn("gap_rank", F.coalesce(F.sum("_tracts").over(above), F.lit(0)) + 1)
+             .select(F.col("_band").alias("_of"), F.col("unserved_commuters").alias("_unserved"), "gap_rank"))
+    ranked = gaps.join(ranks, F.col("_band").eqNullSafe(F.col("_of")) & (F.col("unserved_commuters") == F.col("_unserved")))
+    edges = [f"{edge:g}" for edge in DISTANCE_BANDS_KM]
+    names = [f"{low}-{high}" for low, high in zip(edges, edges[1:])] + [f"{edges[-1]}+"]
+    band = F.get(F.array(*map(F.lit, names)), F.col("_band")).alias("distance_band")
+    return ranked.select("h_tract", band, "commuters", "unserved_commuters",
+                         F.col("gap_rank").cast("bigint"))
+
+
 # Lower edges of the home-to-work distance bands, in kilometres; the last band has no upper edge.
 DISTANCE_BANDS_KM = (0.0, 2.0, 5.0, 10.0, 20.0)
 

@@ -1,10 +1,9 @@
 """Commuter flows: from raw block-to-block counts to tract flows and tract totals.
 
-The commuting file is the largest input.  Its plans pre-aggregate before every
-shuffle: exact repeats collapse map-side in the distinct, revisions collapse in
-a (pair, date) aggregate, and block flows are summed to (home tract, work
-block) before the work-side crosswalk join, so the central business district's
-many rows reach that join as one row per home tract.
+The commuting file is the largest input.  Its rows are shuffled once, by block
+pair, where repeats and revisions collapse; block flows are then summed to
+(home tract, work block) before the work-side crosswalk join, so the central
+business district's many rows reach that join as one row per home tract.
 """
 
 from __future__ import annotations
@@ -157,7 +156,11 @@ def tract_centroids(tracts: DataFrame, census: DataFrame, area_flows: DataFrame)
     The centroid is computed in the plane of the stored longitude/latitude
     degrees: ``centroid_lon``, ``centroid_lat``.
     """
-    profile = tract_profile(tracts, census, area_flows, keep_geometry=True)
+    return profile_centroids(tract_profile(tracts, census, area_flows, keep_geometry=True))
+
+
+def profile_centroids(profile: DataFrame) -> DataFrame:
+    """A tract profile with geometry, each polygon replaced by its centroid."""
     return with_centroid(profile, "geometry", "centroid_lon", "centroid_lat").select(
         *PROFILE_COLUMNS, "centroid_lon", "centroid_lat")
 
@@ -165,13 +168,12 @@ def tract_centroids(tracts: DataFrame, census: DataFrame, area_flows: DataFrame)
 def top_flows(area_flows: DataFrame, n: int = 100) -> DataFrame:
     """The largest flows between different tracts, ties at the boundary included.
 
-    ``rank <= n`` over a global order lets Spark plan a per-partition top-n
-    (``WindowGroupLimit``) before the single-partition rank, so at most n rows
-    plus ties per input partition leave the map side.
+    A sorted limit finds the n-th largest count, and every flow of at least that many commuters stays, so no task ever
+    ranks all flows, whatever n is.
     """
     cand = area_flows.filter((F.col("h_tract") != F.col("w_tract")) & F.col("commuters").isNotNull())
-    ranked = cand.withColumn("_rank", F.rank().over(Window.orderBy(F.col("commuters").desc())))
-    return ranked.filter(F.col("_rank") <= n).select("h_tract", "w_tract", "commuters")
+    least = cand.select("commuters").orderBy(F.col("commuters").desc()).limit(n).agg(F.min("commuters")).scalar()
+    return cand.filter(F.col("commuters") >= least).select("h_tract", "w_tract", "commuters")
 
 
 def unmapped_blocks(flows: DataFrame, xwalk: DataFrame) -> DataFrame:
@@ -193,43 +195,40 @@ def unmapped_blocks(flows: DataFrame, xwalk: DataFrame) -> DataFrame:
         "block", F.col("home_commuters").cast("bigint"), F.col("work_commuters").cast("bigint"))
 
 
-def flow_size_quantiles_approx(flows: DataFrame, xwalk: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles of block-flow sizes per work tract.
+def flow_size_quantiles_approx(flows: DataFrame, xwalk: DataFrame) -> DataFrame:
+    """Quartiles of block-flow sizes per work tract.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per tract, so the
-    hot work tract is summarised map-side; relative rank error is 1/accuracy.
+    Equal sizes of a work block are counted before the crosswalk join, so a block that receives a large share of all
+    rows meets it as a few rows.  A tract's quartiles then come from the running counts of its distinct sizes.
     """
-    known = flows.filter(F.col("commuters").isNotNull())
+    sizes = (flows.filter(F.col("commuters").isNotNull()).groupBy("w_geocode", "commuters")
+             .agg(F.count("*").alias("_pairs")))
     cw = _crosswalk(xwalk)
-    joined = known.join(cw, known["w_geocode"] == cw["_block"], "inner")
-    q = F.percentile_approx("commuters", [0.25, 0.5, 0.75], accuracy)
-    agg = joined.groupBy(F.col("_tract").alias("w_tract")).agg(F.count("*").alias("n"), q.alias("_q"))
-    return agg.select("w_tract", F.col("n").cast("bigint"),
-                      F.col("_q")[0].cast("bigint").alias("q25"),
-                      F.col("_q")[1].cast("bigint").alias("q50"),
-                      F.col("_q")[2].cast("bigint").alias("q75"))
+    counts = (sizes.join(cw, sizes["w_geocode"] == cw["_block"]).groupBy(F.col("_tract").alias("w_tract"), "commuters")
+              .agg(F.sum("_pairs").alias("_pairs")))
+    by_size = Window.partitionBy("w_tract").orderBy("commuters")
+    ranked = counts.withColumns({"_upto": F.sum("_pairs").over(by_size),
+                                 "_n": F.sum("_pairs").over(Window.partitionBy("w_tract"))})
+    quartiles = [F.min(F.when(F.col("_upto") >= share * F.col("_n"), F.col("commuters"))).cast("bigint").alias(name)
+                 for share, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
+    return ranked.groupBy("w_tract").agg(F.max("_n").cast("bigint").alias("n"), *quartiles)
 
 
-def home_blocks_approx(od: DataFrame, xwalk: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def home_blocks_approx(od: DataFrame, xwalk: DataFrame, lg_k: int = 13) -> DataFrame:
     """Approximate number of distinct home blocks per work tract.
 
-    A HyperLogLog++ sketch per tract gives the estimate in one shuffle; tracts
-    whose estimate is below ``exact_below`` are recounted exactly, which costs
-    little because those tracts are small by definition.
+    Each work block's rows shrink to one sketch before the crosswalk join, and a tract merges the sketches of its
+    blocks.  A sketch lists its first few hundred values, so small counts are exact; larger ones are within about 1%.
     """
+    blocks = od.groupBy("w_geocode").agg(F.hll_sketch_agg("h_geocode", F.lit(lg_k)).alias("_homes"))
     cw = _crosswalk(xwalk)
-    pairs = od.select("h_geocode", "w_geocode").join(cw, F.col("w_geocode") == cw["_block"], "inner") \
-        .select(F.col("_tract").alias("w_tract"), "h_geocode")
-    approx = pairs.groupBy("w_tract").agg(F.approx_count_distinct("h_geocode", rsd).alias("_est"))
-    small = approx.filter(F.col("_est") < exact_below).select("w_tract")
-    exact = (pairs.join(small, "w_tract", "left_semi").distinct()
-             .groupBy("w_tract").agg(F.count("*").alias("_exact")))
-    return (approx.join(exact, "w_tract", "left")
-            .select("w_tract", F.coalesce("_exact", "_est").cast("bigint").alias("home_blocks")))
+    return (blocks.join(cw, blocks["w_geocode"] == cw["_block"]).groupBy(F.col("_tract").alias("w_tract"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("_homes")).cast("bigint").alias("home_blocks")))
 
 
 __all__ = [
     "block_flows", "od_count_quarantine", "tract_flows", "area_tract_flows", "tract_residents",
-    "tract_jobs", "tract_totals", "census_wide", "census_tracts_wide", "tract_profile", "tract_centroids", "top_flows", "unmapped_blocks",
+    "tract_jobs", "tract_totals", "census_wide", "census_tracts_wide", "tract_profile", "tract_centroids",
+    "profile_centroids", "top_flows", "unmapped_blocks",
     "flow_size_quantiles_approx", "home_blocks_approx", "strip_space",
 ]

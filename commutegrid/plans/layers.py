@@ -27,7 +27,7 @@ def geojson_geometry(geom: Column) -> Column:
     rings = _rings
     coords = (F.when(geom["kind"] == "Point", F.to_json(_xy(parts[0][0][0])))
               .when(geom["kind"] == "LineString", F.to_json(F.transform(parts[0][0], _xy)))
-              .when(geom["kind"] == "MultiLineString", F.to_json(F.transform(parts, lambda p: F.transform(p[0], _xy))))
+              .when(geom["kind"] == "MultiLineString", F.to_json(rings(F.flatten(parts))))
               .when(geom["kind"] == "Polygon", F.to_json(rings(parts[0])))
               .otherwise(F.to_json(F.transform(parts, rings))))
     return F.concat(F.lit('{"type":"'), geom["kind"], F.lit('","coordinates":'), coords, F.lit("}"))
@@ -52,13 +52,6 @@ def read_geojson_layers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "feature").select("layer", "feature")
 
 
-def to_lonlat(df: DataFrame, geometry: str = "geometry", source: str | None = None) -> DataFrame:
-    """Reproject a geometry column to longitude/latitude using its stored coordinate system."""
-    src = source or crs_of(df, geometry) or crs_mod.LONLAT
-    out = df.withColumn(geometry, reproject(F.col(geometry), src, crs_mod.LONLAT))
-    return with_crs(out, geometry, crs_mod.LONLAT)
-
-
 def points_layer(df: DataFrame, x: str, y: str, crs: str) -> DataFrame:
     """Replace two coordinate columns by a Point geometry column tagged with ``crs``."""
     out = df.withColumn("geometry", point(F.col(x), F.col(y))).drop(x, y)

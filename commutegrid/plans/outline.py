@@ -10,6 +10,7 @@ executors.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -88,6 +89,19 @@ def _inside(pt: tuple[float, float], ring: list[tuple[float, float]]) -> bool:
     return bool(np.count_nonzero(crosses & (x < xint)) % 2)
 
 
+def _leftmost(path: list[tuple[float, float]], ends: list[tuple[float, float]]) -> tuple[float, float]:
+    """The end that turns furthest left, which stays with the piece on the left where pieces touch at a corner."""
+    if len(ends) == 1 or len(path) < 2:
+        return min(ends)
+    (ax, ay), (bx, by) = path[-2:]
+    heading = math.atan2(by - ay, bx - ax)
+
+    def turn(end: tuple[float, float]) -> float:
+        return (math.atan2(end[1] - by, end[0] - bx) - heading + math.pi) % (2 * math.pi)
+
+    return max(sorted(ends), key=turn)
+
+
 def chain_rings(edges: pd.DataFrame) -> pd.DataFrame:
     """Chain one county's outline edges into closed rings and assemble a (Multi)Polygon."""
     county = edges["county"].iloc[0]
@@ -97,16 +111,18 @@ def chain_rings(edges: pd.DataFrame) -> pd.DataFrame:
     rings = []
     for start in sorted(out_edges):
         while out_edges.get(start):
-            ring = [start]
-            cur = start
-            while True:
-                nxt = out_edges[cur].pop()
-                ring.append(nxt)
-                cur = nxt
-                if cur == start or not out_edges.get(cur):
-                    break
-            if len(ring) >= 4 and ring[0] == ring[-1]:
-                rings.append(ring)
+            path = [start]
+            while out_edges.get(path[-1]):
+                following = _leftmost(path, out_edges[path[-1]])
+                out_edges[path[-1]].remove(following)
+                if following in path:
+                    # The path meets itself: what lies between is a ring of its own.
+                    at = path.index(following)
+                    rings.append([*path[at:], following])
+                    path = path[:at + 1]
+                else:
+                    path.append(following)
+    rings = [ring for ring in rings if len(ring) >= 4]
     shells = [r for r in rings if _signed_area(r) > 0]
     holes = [r for r in rings if _signed_area(r) < 0]
     polygons = [[s] for s in sorted(shells, key=lambda r: -_signed_area(r))]

@@ -97,12 +97,13 @@ def route_stop_points(matches: DataFrame) -> DataFrame:
     return matches.groupBy("route_id", "service_type").agg(pts.alias("points"))
 
 
-def log_density(long_values: DataFrame, points: int = 512) -> DataFrame:
+def log_density(long_values: DataFrame, points: int = 512, single_value: bool = True) -> DataFrame:
     """Gaussian kernel density of log10 values per variable, on an even grid.
 
     Non-positive and NULL values are dropped and variables with fewer than two
     values skipped.  Bandwidth is ``0.9 * min(sd, IQR / 1.34) * n^(-1/5)`` (sd
     when the IQR is 0); the grid runs from ``min - 3 bw`` to ``max + 3 bw``.
+    A variable whose values are all equal has a bandwidth from their size, or no rows without ``single_value``.
     Each value contributes to every grid point through a generated row and the
     sums are combined map-side, so the work is spread over the values.
     """
@@ -112,6 +113,8 @@ def log_density(long_values: DataFrame, points: int = 512) -> DataFrame:
         F.count("*").alias("n"), F.stddev_samp("v").alias("sd"),
         F.percentile("v", F.lit(0.25)).alias("q1"), F.percentile("v", F.lit(0.75)).alias("q3"),
         F.min("v").alias("vmin"), F.max("v").alias("vmax")).filter(F.col("n") >= 2)
+    if not single_value:
+        stats = stats.filter(F.col("vmin") < F.col("vmax"))
     iqr = F.col("q3") - F.col("q1")
     lo = F.when(iqr > 0, F.least(F.col("sd"), iqr / 1.34)).otherwise(F.col("sd"))
     lo = F.when(lo > 0, lo).otherwise(F.when(F.abs(F.col("vmin")) > 0, F.abs(F.col("vmin"))).otherwise(F.lit(1.0)))

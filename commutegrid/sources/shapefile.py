@@ -1,21 +1,19 @@
-"""Shapefiles as a distributed source and sink.
+"""Shapefiles as a distributed source.
 
 Format: ESRI, *Shapefile Technical Description* (1998) for ``.shp``/``.shx``,
 and dBASE III for the ``.dbf`` attribute table; ``.prj`` holds the coordinate
 system as WKT and ``.cpg`` the text encoding.
 
-A layer is a folder of shapefile parts (one ``.shp`` with its ``.dbf``,
-``.prj`` and ``.cpg`` per part).  Reading scans the files with Spark's
-``binaryFile`` source, brings the files of each part together and decodes each
-part's records in one task with pandas, so parts are decoded in parallel and
-nothing passes through the driver except the attribute header and the
-coordinate system text of one part.  Writing encodes each Spark partition as
-one part, written by its task through Arrow's file systems; a retried task
-rewrites the same file names.
+A layer is a folder of shapefile parts (one ``.shp`` with its ``.shx``,
+``.dbf``, ``.prj`` and ``.cpg`` per part).  Files are listed by Spark and each
+part is decoded in ranges of records, one task per range; the driver reads only
+the attribute header and the coordinate system text of one part.  A part
+without its index or attributes, or with fewer attributes than shapes, is an
+error.
 
 Type conventions: text fields (``C``) are strings with trailing blanks removed,
 and blank fields are NULL; numeric fields without decimals are ``int`` up to
-11 characters wide and ``bigint`` beyond; other numeric fields are ``double``.
+9 characters wide and ``bigint`` beyond; other numeric fields are ``double``.
 """
 
 from __future__ import annotations
@@ -24,7 +22,6 @@ import json
 import re
 import struct
 import sys
-import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -34,14 +31,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from ..functions import crs as crs_mod
 from ..functions.geometry import GEOMETRY, with_crs
+from ..functions.text import clean_names
 
-# Decoding and encoding run in Python workers; ship this module with the task.
+# Decoding runs in Python workers; ship this module with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NULL_SHAPE, POINT, POLYLINE, POLYGON = 0, 1, 3, 5
 HEADER_BYTES = 100
-FILE_CODE = 9994
-VERSION = 1000
 # Records decoded by one task: larger parts are split into ranges through their .shx index.
 RECORDS_PER_TASK = 20_000
 
@@ -65,20 +61,16 @@ def field_type(kind: str, length: int, decimals: int):
     if kind == "C":
         return StringType()
     if kind in ("N", "F") and decimals == 0:
-        return IntegerType() if length <= 11 else LongType()
+        return IntegerType() if length <= 9 else LongType()
     if kind in ("N", "F"):
         return DoubleType()
     return StringType()
 
 
 def attribute_schema(header: bytes) -> StructType:
-    return StructType([StructField(n.lower(), field_type(k, ln, d)) for n, k, ln, d in dbf_fields(header)])
-
-
-def _read_dbf(data: bytes, encoding: str) -> tuple[list[tuple[str, str, int, int]], list[list]]:
-    count, header_len, record_len = struct.unpack("<IHH", data[4:12])
-    fields = dbf_fields(data[:header_len])
-    return fields, _dbf_records(data[header_len:], fields, record_len, count, encoding)
+    fields = dbf_fields(header)
+    names = clean_names([field[0] for field in fields])
+    return StructType([StructField(n, field_type(k, ln, d)) for n, (_, k, ln, d) in zip(names, fields)])
 
 
 def _dbf_records(data: bytes, fields: list[tuple[str, str, int, int]], record_len: int, count: int,
@@ -105,17 +97,32 @@ def _dbf_records(data: bytes, fields: list[tuple[str, str, int, int]], record_le
     return rows
 
 
+def _encloses(ring: list[dict], point: dict) -> bool:
+    """Whether a point lies inside a closed ring, by the edges that a ray to its right crosses."""
+    inside = False
+    for a, b in zip(ring, ring[1:]):
+        if (a["y"] > point["y"]) != (b["y"] > point["y"]):
+            inside ^= point["x"] < a["x"] + (point["y"] - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"])
+    return inside
+
+
 def _rings_to_polygons(rings: list[list[dict]]) -> list[list[list[dict]]]:
-    """Group shapefile rings (outer clockwise, holes counter-clockwise) into polygons,
-    oriented as exterior counter-clockwise and holes clockwise."""
+    """Group shapefile rings (outer clockwise, holes counter-clockwise) into polygons.
+
+    Rings come in any order: a hole belongs to the smallest outer ring around it.  A hole without one is an exterior.
+    Exteriors become counter-clockwise and holes clockwise.
+    """
     def area2(r):
         return sum(a["x"] * b["y"] - b["x"] * a["y"] for a, b in zip(r, r[1:]))
-    polygons: list[list[list[dict]]] = []
+    polygons = [[ring[::-1]] for ring in rings if area2(ring) <= 0]
+    shells = list(polygons)
     for ring in rings:
-        if area2(ring) <= 0 or not polygons:
-            polygons.append([ring[::-1] if area2(ring) < 0 else ring])
-        else:
-            polygons[-1].append(ring[::-1])
+        if area2(ring) > 0:
+            around = [polygon for polygon in shells if any(_encloses(polygon[0], point) for point in ring[:2])]
+            if around:
+                min(around, key=lambda polygon: area2(polygon[0])).append(ring[::-1])
+            else:
+                polygons.append([ring])
     return polygons
 
 
@@ -142,6 +149,9 @@ def decode_shape(content: bytes) -> dict | None:
 
 def arrow_uri(path: str) -> str:
     """A URI that Arrow's file systems open: Spark lists local files as ``file:/x``."""
+    for scheme, known in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "file:///dbfs/")):
+        if path.startswith(scheme):
+            return known + path[len(scheme):].lstrip("/")
     if path.startswith("file:"):
         return "file:///" + path[len("file:"):].lstrip("/")
     if "://" not in path:
@@ -173,7 +183,9 @@ def decode_range(shp: str, shx: str, dbf: str, encoding: str, start: int, count:
     geoms = [decode_shape(shp_bytes[2 * off - first + 8:2 * off - first + 8 + 2 * words]) for off, words in entries]
     n_dbf, header_len, record_len = struct.unpack("<IHH", read_bytes(dbf, 4, 8))
     fields = dbf_fields(read_bytes(dbf, 0, header_len))
-    n = max(0, min(len(entries), n_dbf - start))
+    if n_dbf < start + len(entries):
+        raise ValueError(f"{dbf} has {n_dbf} records, fewer than its shapes")
+    n = len(entries)
     attrs = _dbf_records(read_bytes(dbf, header_len + start * record_len, n * record_len), fields, record_len, n,
                          encoding)
     return [values + [geom] for values, geom in zip(attrs, geoms) if values is not None]
@@ -239,12 +251,14 @@ def read_shapefile(spark: SparkSession, path: str, records_per_task: int = RECOR
     def file_of(ext: str) -> F.Column:
         return F.max(F.when(F.col("ext") == ext, F.col("path"))).alias(ext)
 
-    parts = (listing.groupBy("stem")
+    parts = (listing.filter(F.col("ext").isin("shp", "shx", "dbf", "cpg")).groupBy("stem")
              .agg(*[file_of(e) for e in ("shp", "shx", "dbf", "cpg")],
                   F.max(F.when(F.col("ext") == "shx", F.col("length"))).alias("shx_length"))
-             .filter(F.col("shp").isNotNull() & F.col("shx").isNotNull() & F.col("dbf").isNotNull())
              .withColumn("records", ((F.col("shx_length") - HEADER_BYTES) / 8).cast("long"))
-             .filter(F.col("records") > 0))
+             .filter(F.coalesce(F.col("records") > 0, F.lit(True))))
+    torn = parts.filter(F.col("shp").isNull() | F.col("shx").isNull() | F.col("dbf").isNull()).select("stem").first()
+    if torn is not None:
+        raise FileNotFoundError(f"{torn[0]} lacks its .shp, .shx or .dbf file")
     step = max(int(records_per_task), 1)
     ranges = (parts.select("shp", "shx", "dbf", "cpg", "records",
                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("records") - 1,
@@ -252,7 +266,7 @@ def read_shapefile(spark: SparkSession, path: str, records_per_task: int = RECOR
               .withColumn("count", F.least(F.lit(step).cast("long"), F.col("records") - F.col("start")))
               .drop("records"))
     # One task per range; the range table is small, so it is counted to set the partitions exactly.
-    ranges = ranges.repartition(max(ranges.count(), 1), "shp", "start")
+    ranges = ranges.repartition(max(ranges.count(), 1))
     schema = StructType(list(attrs.fields) + [StructField("geometry_json", StringType())])
     names = schema.names
     # Geometry crosses the Python boundary as JSON text: nested arrays of uneven
@@ -260,129 +274,3 @@ def read_shapefile(spark: SparkSession, path: str, records_per_task: int = RECOR
     decoded = ranges.mapInPandas(lambda it: _decode_ranges(it, names), schema)
     table = decoded.select(*attrs.names, F.from_json("geometry_json", GEOMETRY).alias("geometry"))
     return with_crs(table, "geometry", crs)
-
-
-# ---------------------------------------------------------------- encoding
-
-
-def _shape_bytes(geom: dict | None, number: int) -> tuple[bytes, tuple[float, float, float, float] | None]:
-    if geom is None:
-        content = struct.pack("<i", NULL_SHAPE)
-        return struct.pack(">2i", number, len(content) // 2) + content, None
-    kind = geom["kind"]
-    if kind == "Point":
-        v = geom["parts"][0][0][0]
-        content = struct.pack("<i2d", POINT, v["x"], v["y"])
-        box = (v["x"], v["y"], v["x"], v["y"])
-    else:
-        if kind in ("LineString", "MultiLineString"):
-            shape_type, paths = POLYLINE, [path for part in geom["parts"] for path in part]
-        else:
-            shape_type = POLYGON
-            # Shapefile rings: outer clockwise, holes counter-clockwise.
-            paths = []
-            for part in geom["parts"]:
-                for i, ring in enumerate(part):
-                    a2 = sum(a["x"] * b["y"] - b["x"] * a["y"] for a, b in zip(ring, ring[1:]))
-                    paths.append(list(ring)[::-1] if (a2 > 0) == (i == 0) else list(ring))
-        pts = [v for p in paths for v in p]
-        xs, ys = [v["x"] for v in pts], [v["y"] for v in pts]
-        box = (min(xs), min(ys), max(xs), max(ys))
-        starts, n = [], 0
-        for p in paths:
-            starts.append(n)
-            n += len(p)
-        content = (struct.pack("<i4d2i", shape_type, *box, len(paths), len(pts))
-                   + struct.pack(f"<{len(starts)}i", *starts)
-                   + struct.pack(f"<{2 * len(pts)}d", *[c for v in pts for c in (v["x"], v["y"])]))
-    return struct.pack(">2i", number, len(content) // 2) + content, box
-
-
-def _file_header(shape_type: int, length_bytes: int, box) -> bytes:
-    box = box or (0.0, 0.0, 0.0, 0.0)
-    return (struct.pack(">7i", FILE_CODE, 0, 0, 0, 0, 0, length_bytes // 2)
-            + struct.pack("<2i4d4d", VERSION, shape_type, *box, 0.0, 0.0, 0.0, 0.0))
-
-
-def encode_part(rows: pd.DataFrame, fields: list[tuple[str, str]], shape_type: int) -> tuple[bytes, bytes, bytes]:
-    """(.shp, .shx, .dbf) bytes for a batch of features; ``fields`` are (name, spark type name)."""
-    records, index, boxes = [], [], []
-    offset = HEADER_BYTES
-    for i, text in enumerate(rows["geometry_json"], start=1):
-        rec, box = _shape_bytes(None if text is None else json.loads(text), i)
-        index.append(struct.pack(">2i", offset // 2, (len(rec) - 8) // 2))
-        records.append(rec)
-        offset += len(rec)
-        if box:
-            boxes.append(box)
-    box = (min(b[0] for b in boxes), min(b[1] for b in boxes), max(b[2] for b in boxes),
-           max(b[3] for b in boxes)) if boxes else None
-    shp = _file_header(shape_type, offset, box) + b"".join(records)
-    shx = _file_header(shape_type, HEADER_BYTES + 8 * len(index), box) + b"".join(index)
-
-    columns = []
-    for name, kind in fields:
-        values = rows[name].tolist()
-        if kind == "string":
-            texts = [b"" if v is None else str(v).encode("utf-8") for v in values]
-            width = min(max([len(t) for t in texts] + [1]), 254)
-            columns.append((name, b"C", width, 0, [t[:width].ljust(width) for t in texts]))
-        elif kind in ("int", "bigint"):
-            width = 11 if kind == "int" else 20
-            texts = [b"" if v is None or v != v else str(int(v)).encode("ascii") for v in values]
-            columns.append((name, b"N", width, 0, [t.rjust(width) for t in texts]))
-        else:
-            texts = [b"" if v is None or v != v else repr(float(v)).encode("ascii") for v in values]
-            columns.append((name, b"N", 24, 15, [t.rjust(24) for t in texts]))
-    record_len = 1 + sum(c[2] for c in columns)
-    header_len = 32 + 32 * len(columns) + 1
-    head = struct.pack("<B3BIHH20x", 3, 125, 1, 1, len(rows), header_len, record_len)
-    descs = b"".join(struct.pack("<11sc4xBB14x", n.upper().encode("ascii")[:10], t, w, d) for n, t, w, d, _ in columns)
-    body = b"".join(b" " + b"".join(c[4][i] for c in columns) for i in range(len(rows)))
-    dbf = head + descs + b"\r" + body + b"\x1a"
-    return shp, shx, dbf
-
-
-PRJ_TEXT = {
-    crs_mod.LONLAT: 'GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",SPHEROID["WGS_1984",6378137.0,298.257223563]],'
-                    'PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]]',
-}
-
-
-def write_shapefile(df: DataFrame, path: str, crs: str, prj_text: str | None = None) -> None:
-    """Write a feature table as shapefile parts below ``path``, one part per partition.
-
-    All rows must share one shape family (points, lines or polygons).  ``crs``
-    names the coordinate system; ``prj_text`` gives its WKT when it is not
-    longitude/latitude.
-    """
-    prj = prj_text or PRJ_TEXT.get(crs)
-    if prj is None:
-        raise ValueError(f"give the WKT of {crs!r}")
-    fields = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name != "geometry"]
-    kinds = {r[0] for r in df.select(F.col("geometry.kind")).distinct().collect()} - {None}
-    shape_type = POINT if kinds <= {"Point"} else POLYLINE if kinds <= {"LineString", "MultiLineString"} else POLYGON
-    run = uuid.uuid4().hex[:12]
-    target = arrow_uri(path.rstrip("/"))
-
-    def write_partition(batches):
-        import pyarrow.fs as pafs
-        from pyspark import TaskContext
-        frames = [b for b in batches]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        if rows.empty:
-            return
-        shp, shx, dbf = encode_part(rows, fields, shape_type)
-        fs, base = pafs.FileSystem.from_uri(target)
-        fs.create_dir(base, recursive=True)
-        stem = f"{base}/part-{TaskContext.get().partitionId():05d}-{run}"
-        for ext, data in (("shp", shp), ("shx", shx), ("dbf", dbf), ("prj", prj.encode("utf-8")),
-                          ("cpg", b"UTF-8")):
-            with fs.open_output_stream(f"{stem}.{ext}") as out:
-                out.write(data)
-        yield pd.DataFrame({"part": [stem], "features": [len(rows)]})
-
-    flat = df.select(*[f for f, _ in fields], F.to_json("geometry").alias("geometry_json"))
-    flat.mapInPandas(write_partition, "part string, features long").collect()

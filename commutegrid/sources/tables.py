@@ -7,6 +7,9 @@ the columns the analysis needs, so the scan reads no other column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.text import clean_names
 
 # Columns of the block-to-block commuting file; every one is text, counts included.
 LODES_OD_COLUMNS = ["w_geocode", "h_geocode", "s000", "sa01", "sa02", "sa03", "se01", "se02", "se03",
@@ -47,3 +50,22 @@ def read_csv_strings(spark: SparkSession, path: str, **options) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, ddl: str, **options) -> DataFrame:
     """Read delimited text with a header and an explicit schema (DDL string)."""
     return spark.read.schema(ddl).options(header=True, **options).csv(path)
+
+
+# Quoted fields may hold commas, doubled quotes and line breaks.
+CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """Read published comma-separated files, gzipped or not, with every column as text.
+
+    Nothing is inferred, so identifiers keep leading zeros and white space stays.  Empty fields and ``NA`` are null.
+    The header's names become unique snake_case ones.  A gzipped file can't be split: each is read by one task, so a
+    large publication is best delivered as several files.
+    """
+    first = spark.read.options(**CSV_OPTIONS | {"header": False}).csv(path).first()
+    names = clean_names([name or "" for name in first or []])
+    if not names:
+        raise ValueError(f"no header line in {path}")
+    rows = spark.read.schema(", ".join(f"`{name}` string" for name in names)).options(**CSV_OPTIONS).csv(path)
+    return rows.select(*(F.when(~F.col(name).isin("", "NA"), F.col(name)).alias(name) for name in names))

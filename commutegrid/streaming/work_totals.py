@@ -1,83 +1,41 @@
 """Jobs per work block, maintained from the commuting file read as a stream.
 
-Each micro-batch is merged into the block-pair state of
-``commutegrid.plans.upsert`` and the totals are rewritten from that state.
-The merge is idempotent, so when a run stops after writing a batch but
-before recording it, the replayed batch gives the same state: progress is
-kept by the stream checkpoint, results by versioned folders under the output
-folder, and nothing is counted twice or lost across restarts.
+Each micro-batch writes its own rows under its batch id and nothing else, so the work of a run follows the new rows.  A
+batch that is replayed after a stop replaces its own folder.  The totals are computed once at the end of a run from the
+rows of all batches, by the block-flow rule, which doesn't depend on how rows were batched or repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.aggregates import strict_sum
 from ..plans.upsert import current_table, merge_rows
 from ..sources.tables import LODES_OD_DDL
 
 
-def work_totals(state: DataFrame) -> DataFrame:
-    """Commuters per work block over current pair counts, NULL if any pair's count is NULL."""
-    return (current_table(state).groupBy("w_geocode")
+def work_totals(rows: DataFrame) -> DataFrame:
+    """Commuters per work block over the current pair counts of raw rows, NULL if any pair's count is NULL."""
+    return (current_table(merge_rows(None, rows)).groupBy("w_geocode")
             .agg(strict_sum("commuters").cast("bigint").alias("commuters")))
 
 
-def _state_dir(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir}/state/batch={batch_id}"
+def run_work_totals_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Take in all new files of ``source``, stop, write the totals and return them.
 
-
-def _totals_dir(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir}/totals/batch={batch_id}"
-
-
-def _pointer_dir(out_dir: str) -> str:
-    return f"{out_dir}/latest"
-
-
-def run_work_totals_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                           file_glob: str = "*", files_per_batch: int = 1) -> int | None:
-    """Process every file of ``source_dir`` matching ``file_glob`` and stop; returns the last batch id written.
-
-    The schema is fixed, so no file is sampled for inference.  A second call
-    with the same ``checkpoint`` and ``out_dir`` continues where the first
-    stopped and picks up only files it has not seen.
+    ``source`` is a folder of Parquet files or a pattern.  The schema is fixed, so no file is sampled.  A second call
+    with the same ``out_dir`` goes on where the first stopped and reads only files that it has not seen.
     """
-    stream = (spark.readStream.schema(LODES_OD_DDL)
-              .option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+    stream = spark.readStream.schema(LODES_OD_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    # Totals can be read before the first rows arrive.
+    spark.createDataFrame([], LODES_OD_DDL).write.mode("overwrite").parquet(f"{out_dir}/rows/batch=none")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = session.read.parquet(_state_dir(out_dir, batch_id - 1)) if batch_id > 0 else None
-        merge_rows(previous, batch).write.mode("overwrite").parquet(_state_dir(out_dir, batch_id))
-        state = session.read.parquet(_state_dir(out_dir, batch_id))
-        work_totals(state).write.mode("overwrite").parquet(_totals_dir(out_dir, batch_id))
-        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(_pointer_dir(out_dir))
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
 
-    query = (stream.writeStream.foreachBatch(merge_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    query = (stream.writeStream.foreachBatch(keep).option("checkpointLocation", f"{out_dir}/checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_batch(spark, out_dir)
-
-
-def latest_batch(spark: SparkSession, out_dir: str) -> int | None:
-    """Id of the last batch whose totals were written, if any."""
-    try:
-        row = spark.read.parquet(_pointer_dir(out_dir)).agg(F.max("batch_id")).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
-
-
-def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The totals table of the last written batch."""
-    batch_id = latest_batch(spark, out_dir)
-    if batch_id is None:
-        return spark.createDataFrame([], "w_geocode string, commuters bigint")
-    return spark.read.parquet(_totals_dir(out_dir, batch_id))
+    rows = spark.read.schema(LODES_OD_DDL).parquet(f"{out_dir}/rows/batch=*")
+    work_totals(rows).write.mode("overwrite").parquet(f"{out_dir}/totals")
+    return spark.read.parquet(f"{out_dir}/totals")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from commutegrid.plans.flows import block_flows
 from commutegrid.plans.upsert import current_table, merge_rows
 from commutegrid.sources.tables import LODES_OD_COLUMNS
-from commutegrid.streaming.work_totals import read_totals, run_work_totals_stream, work_totals
+from commutegrid.streaming.work_totals import run_work_totals_stream, work_totals
 
 from .helpers import as_multiset
 
@@ -68,7 +68,7 @@ def test_stream_restart_gives_batch_totals(spark, od, tmp_path):
     parts = [rows[0:3], rows[3:6], rows[6:8], rows[8:10], rows[10:]]
     for i, part in enumerate(parts[:3]):
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(str(src / f"part{i}"))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    out = str(tmp_path / "out")
     flat = tmp_path / "flat"
     flat.mkdir()
 
@@ -80,13 +80,12 @@ def test_stream_restart_gives_batch_totals(spark, od, tmp_path):
                     target.write_bytes(f.read_bytes())
 
     publish()
-    run_work_totals_stream(spark, str(flat), out, ckpt, file_glob="*.parquet")
+    run_work_totals_stream(spark, str(flat), out, files_per_batch=1)
     for i, part in enumerate(parts[3:], start=3):
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(str(src / f"part{i}"))
     publish()
-    run_work_totals_stream(spark, str(flat), out, ckpt, file_glob="*.parquet")
-    run_work_totals_stream(spark, str(flat), out, ckpt, file_glob="*.parquet")
-    got = read_totals(spark, out).collect()
+    run_work_totals_stream(spark, str(flat), out)
+    got = run_work_totals_stream(spark, str(flat), out).collect()
     expected = work_totals(merge_rows(None, od)).collect()
     assert as_multiset(got) == as_multiset(expected)
     by_block = {r.w_geocode: r.commuters for r in got}
