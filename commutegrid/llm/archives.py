@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # Numbers of the seekable format: the frame that decoders skip, and the end of the seek table.
 SKIPPED, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
-FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 256 << 20
+FRAME_BYTES, BUNDLE_BYTES, FRAMES_PER_TASK = 1 << 20, 256 << 20, 64
 EPOCH = "1970-01-01T00:00:00Z"
 INDEX = "page_id long, record_id string, bundle string, frame int, offset long, length long"
 
@@ -199,6 +199,8 @@ def read(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), types, strict=True)], shown)
 
     shown = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    spread = index.select("bundle").distinct().mapInArrow(listed, "bundle string, start long, size long")
-    return spread.repartition("bundle", "start").mapInArrow(
+    # A row names much work, so the number of tasks follows the counts, not the bytes of these small tables.
+    bundles, held = index.select("bundle").distinct(), index.select("bundle", "frame").distinct().count()
+    spread = bundles.repartition(held // 10_000 + 1).mapInArrow(listed, "bundle string, start long, size long")
+    return spread.repartition(held // FRAMES_PER_TASK + 1, "bundle", "start").mapInArrow(
         opened, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
