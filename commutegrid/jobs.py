@@ -25,6 +25,7 @@ from .plans import upsert as ups
 from .session import new_output_dir, shared_dir
 from .streaming import work_totals as wt
 from .plans import routes as rt
+from .plans import service as srv
 from .plans import spacing as spc
 from .sources import shapefile as shp
 from .sources.tables import Tables, read_published
@@ -395,6 +396,43 @@ def tract_transit_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.tract_transit_service(t.tract_shapes, _stop_tracts_700m_full(t))
 
 
+def _flows_between_tracts(t: Tables) -> DataFrame:
+    return _area_flows(t).filter(F.col("h_tract") != F.col("w_tract"))
+
+
+def key_network_lines(spark: SparkSession, data_dir: str, service_types: tuple[str, ...] = ("Key Corridor",),
+                      modes: tuple[str, ...] = ("Light Rail",)) -> DataFrame:
+    """Lines of the main network: chosen service types or modes."""
+    return srv.key_network_lines(net.prepare_lines(Tables(spark, data_dir).route_lines), service_types, modes)
+
+
+def route_cut_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commuters that each route carries directly, and those who would lose their only direct route with it."""
+    t = Tables(spark, data_dir)
+    return srv.route_cut_impact(_flows_between_tracts(t), _incidence(t), _stop_routes(t))
+
+
+def tract_job_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracts and jobs within reach of each tract by one route."""
+    t = Tables(spark, data_dir)
+    known = _block_flows(t).filter(F.col("commuters").isNotNull())
+    jobs = fl.tract_jobs(fl.area_tract_flows(known, t.block_xwalk, t.tract_shapes))
+    return srv.tract_job_access(t.tract_shapes, jobs, _incidence(t))
+
+
+def coverage_by_worker_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of commuters with a direct route by age, earnings and industry group."""
+    t = Tables(spark, data_dir)
+    return srv.coverage_by_worker_group(t.lodes_od, t.block_xwalk, t.tract_shapes, _incidence(t))
+
+
+def top_flow_walks(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Walks to the nearest stop of each direct route at both ends of the largest flows."""
+    t = Tables(spark, data_dir)
+    centroids = cor.lonlat_centroids(t.tract_shapes)
+    return srv.top_flow_walks(fl.top_flows(_area_flows(t), n), _stop_routes(t), centroids)
+
+
 # ---------------------------------------------------------------- corridors and map layers
 
 def _named_albers(t: Tables, tract_a: str, tract_b: str, label_a: str, label_b: str) -> DataFrame:

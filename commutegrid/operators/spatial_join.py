@@ -107,14 +107,15 @@ def with_earth_xyz(df: DataFrame, lon: str, lat: str, prefix: str) -> DataFrame:
 
 
 def geodesic_within_join(left: DataFrame, right: DataFrame, left_lonlat: tuple[str, str],
-                         right_lonlat: tuple[str, str], distance_m: float, how: str = "left") -> DataFrame:
+                         right_lonlat: tuple[str, str], distance_m: float, how: str = "left",
+                         distance_col: str | None = None) -> DataFrame:
     """Within-distance join of longitude/latitude points on the WGS84 ellipsoid."""
     lp, rp = f"{_HELPER}le", f"{_HELPER}re"
     lhs = with_earth_xyz(left, *left_lonlat, prefix=lp)
     rhs = with_earth_xyz(right, *right_lonlat, prefix=rp)
     lcols = [f"{lp}{a}" for a in "xyz"]
     rcols = [f"{rp}{a}" for a in "xyz"]
-    out = within_distance_join(lhs, rhs, lcols, rcols, distance_m, how=how)
+    out = within_distance_join(lhs, rhs, lcols, rcols, distance_m, how=how, distance_col=distance_col)
     return out.drop(*lcols, *rcols)
 
 

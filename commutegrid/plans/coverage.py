@@ -34,25 +34,29 @@ def route_tract_incidence(matches: DataFrame) -> DataFrame:
     return matches.filter(F.col("geoid").isNotNull()).select("route_id", "geoid").distinct()
 
 
-def pair_connections(pairs: DataFrame, incidence: DataFrame, from_col: str, to_col: str,
-                     with_routes: bool = True) -> DataFrame:
-    """Add ``transit_connections`` (and ``routes_served_by``) to every row of ``pairs``.
+def with_shared_routes(pairs: DataFrame, incidence: DataFrame, from_col: str = "h_tract",
+                       to_col: str = "w_tract") -> DataFrame:
+    """Add ``routes``, the distinct routes that stop near both tracts, to every row of ``pairs``.
 
-    A tract paired with itself, or an unknown tract, has no connection: 0 and the empty string.  Route lists are sorted
-    in binary text order.  Each tract has one array of its routes, so a pair stays one row: two lookups and the routes
-    that both arrays hold.
+    A tract paired with itself, or an unknown tract, has none.  Each tract has one array of its routes, so a pair stays
+    one row: two lookups and the routes that both arrays hold.
     """
     routes = incidence.groupBy("geoid").agg(F.collect_set("route_id").alias("_routes"))
     at_from = routes.select(F.col("geoid").alias("_from"), F.col("_routes").alias("_from_routes"))
     at_to = routes.select(F.col("geoid").alias("_to"), F.col("_routes").alias("_to_routes"))
     apart = pairs[from_col] != pairs[to_col]
     shared = F.coalesce(F.array_intersect("_from_routes", "_to_routes"), F.array().cast("array<string>"))
-    hits = (pairs.join(at_from, (pairs[from_col] == at_from["_from"]) & apart, "left")
-            .join(at_to, F.col(to_col) == at_to["_to"], "left").withColumn("_shared", shared))
-    found = [F.size("_shared").cast("bigint").alias("transit_connections")]
+    return (pairs.join(at_from, (pairs[from_col] == at_from["_from"]) & apart, "left")
+            .join(at_to, F.col(to_col) == at_to["_to"], "left").select(*pairs.columns, shared.alias("routes")))
+
+
+def pair_connections(pairs: DataFrame, incidence: DataFrame, from_col: str, to_col: str,
+                     with_routes: bool = True) -> DataFrame:
+    """Add ``transit_connections`` (and ``routes_served_by``, in binary text order) to every row of ``pairs``."""
+    found = [F.size("routes").cast("bigint").alias("transit_connections")]
     if with_routes:
-        found.append(F.array_join(F.array_sort("_shared"), ", ").alias("routes_served_by"))
-    return hits.select(*pairs.columns, *found)
+        found.append(F.array_join(F.array_sort("routes"), ", ").alias("routes_served_by"))
+    return with_shared_routes(pairs, incidence, from_col, to_col).select(*pairs.columns, *found)
 
 
 def pair_table(spark: SparkSession, from_tract: str, to_tract: str) -> DataFrame:
