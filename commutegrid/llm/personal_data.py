@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import measured
+from .rows import measured, overlaps
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -64,6 +64,7 @@ def patterns(text: str) -> list[tuple[int, int, int]]:
 OTHER, LABELS = len(KINDS), len(KINDS) + 1
 LONGEST = 5  # words of a span
 AROUND = 3  # words kept on either side of a place worth a look
+BLOCK = 5000  # words of a place divided at once
 SEED = re.compile(r"[0-9@]|[\[(]at[\])]")
 TRIM = "\"'<>[]{},;:!?.*%&$#|/"
 CUES = (r"mail|contact|write", r"\bip\b|host|server|address", r"card|visa|credit|pay", r"phone|tel|call|mobile|fax|ring")
@@ -91,14 +92,15 @@ def words(text: str, start: int, end: int) -> list[tuple[int, int]]:
 def places(text: str):
     """Yields the start and end of the parts of a text worth a look: words with digits or @ and those around them."""
     start = end = -1
+    plain = text.replace("\n", " ")
     for match in SEED.finditer(text):
         if match.start() < end:
             continue
-        left, right = match.start(), match.end()
-        for step in range(AROUND + 1):
-            left = max(text.rfind(" ", 0, left), text.rfind("\n", 0, left), 0) if step or left else left
-            after = [x for x in (text.find(" ", right + 1), text.find("\n", right + 1)) if x >= 0]
-            right = min(after, default=len(text))
+        left, right = match.span()
+        for _ in range(AROUND + 1):
+            left = max(plain.rfind(" ", 0, left), 0)
+            right = plain.find(" ", right + 1) if right < len(text) else -1
+            right = right if right >= 0 else len(text)
         if start >= 0 and left <= end:
             end = right
             continue
@@ -260,15 +262,33 @@ def train(docs: DataFrame, most: int = 600, passes: int = 6, key: str = "doc_id"
     return weights, moves
 
 
+def divided(text: str, cut: list[tuple[int, int]], model: tuple[np.ndarray, np.ndarray]):
+    """Yields the spans that the field finds among the words, as (kind, first word, last word).
+
+    Long places are divided in blocks.  A block leaves the spans that begin in its last few words to the next one, so
+    none is cut, and memory stays bounded.
+    """
+    weights, moves = model
+    at = 0
+    while at < len(cut):
+        part = cut[at:at + BLOCK]
+        edge = len(part) if at + len(part) == len(cut) else len(part) - LONGEST
+        after = edge
+        for kind, first, last in best(scores(potentials(text, part), weights), moves):
+            if first < edge:
+                yield kind, at + first, at + last
+                after = max(after, last + 1)
+        at += after
+
+
 def missed(text: str, spans: list[tuple[int, int, int]], model: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int, int]]:
     """Spans that the field finds away from those of the patterns."""
-    weights, moves = model
-    more = []
+    more, taken = [], overlaps(span[1:] for span in spans)
     for start, end in places(text):
         cut = words(text, start, end)
-        for kind, first, last in best(scores(potentials(text, cut), weights), moves):
+        for kind, first, last in divided(text, cut, model):
             left, right = cut[first][0], cut[last][1]
-            if not any(a < right and left < b for _, a, b in spans):
+            if not taken(left, right):
                 more.append((kind, left, right))
     return more
 

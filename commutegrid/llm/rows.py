@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,18 @@ def joinable(frame: DataFrame, rows: int = 10_000) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= rows else frame
 
 
+def overlaps(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a start and end overlap any of the spans."""
+    ordered = sorted(spans)
+    starts, ends = [start for start, _ in ordered], list(accumulate((end for _, end in ordered), max))
+
+    def test(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and ends[before - 1] > start
+
+    return test
+
+
 def word_count(text) -> F.Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

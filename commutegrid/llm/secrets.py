@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import measured, saved
+from .rows import measured, overlaps, saved
 
 KINDS = ("assign", "access", "hex", "credential")
 WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -32,10 +32,10 @@ def found(text: str) -> list[tuple[int, int, int, str]]:
         spans += [(m.start(), 0, m.end(), m[1]) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     spans += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    plain = list(spans)
+    taken = overlaps((start, end) for start, _, end, _ in spans)
     for m in CREDENTIAL.finditer(text):
         mixed = re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])
-        if mixed and not any(start < m.end() and m.start() < end for start, _, end, _ in plain):
+        if mixed and not taken(m.start(), m.end()):
             spans.append((m.start(), 3, m.end(), m[0]))
     return sorted(spans)
 

@@ -76,3 +76,14 @@ def test_the_field_finds_what_patterns_miss(spark):
     assert found[5].spans == "phone:11:28" and found[5].n_phone == 1
     empty = docs.limit(0)
     assert personal.personal_data(empty, personal.train(empty)).collect() == []
+
+
+def test_long_places_are_divided_in_blocks(monkeypatch):
+    """A made-up model that takes every number of seven digits as a phone number."""
+    weights, moves = np.zeros((personal.OTHER, personal.FEATURES)), np.zeros((personal.LABELS,) * 2)
+    at = 1 + personal.LONGEST + len(personal.SHAPES) + len(personal.CUES) + personal.COUNTS.index(7)
+    weights[:, 0], weights[3, at], weights[3, 2:1 + personal.LONGEST] = -1, 2, -9
+    text = " ".join(f"{n} {1234567 + n}" for n in range(300))
+    whole = personal.missed(text, [], (weights, moves))
+    monkeypatch.setattr(personal, "BLOCK", 16)
+    assert personal.missed(text, [], (weights, moves)) == whole and len(whole) == 300
