@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .functions import crs as crs_mod
 from .functions.geometry import reproject, with_centroid, with_crs
+from .plans import access as acc
 from .plans import corridor as cor
 from .plans import coverage as cov
 from .plans import flows as fl
@@ -27,6 +28,7 @@ from .streaming import work_totals as wt
 from .plans import routes as rt
 from .plans import service as srv
 from .plans import spacing as spc
+from .plans import transfers as trf
 from .sources import shapefile as shp
 from .sources.tables import Tables, read_published
 
@@ -433,6 +435,23 @@ def top_flow_walks(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -
     return srv.top_flow_walks(fl.top_flows(_area_flows(t), n), _stop_routes(t), centroids)
 
 
+def flow_transfers(spark: SparkSession, data_dir: str, transfer_m: float = trf.TRANSFER_M) -> DataFrame:
+    """The fewest changes of route that each flow between different tracts needs."""
+    t = Tables(spark, data_dir)
+    shared_dir(spark)
+    stop_routes = _stop_routes(t, _stops_lonlat_albers(t)).checkpoint()
+    incidence = cov.route_tract_incidence(cov.stop_tracts_planar(stop_routes, _tract_centroids_albers(t)))
+    meetings = trf.route_meetings(stop_routes, transfer_m).checkpoint()
+    return trf.flow_transfers(_flows_between_tracts(t), trf.routes_by_changes(incidence, meetings))
+
+
+def tract_stop_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each tract's residents and jobs from the nearest stop, measured from their blocks."""
+    t = Tables(spark, data_dir)
+    shared_dir(spark)
+    return acc.tract_stop_access(t.tract_shapes, t.block_xwalk, _block_flows(t), net.prepare_stops(t.transit_stops))
+
+
 # ---------------------------------------------------------------- corridors and map layers
 
 def _named_albers(t: Tables, tract_a: str, tract_b: str, label_a: str, label_b: str) -> DataFrame:
