@@ -51,7 +51,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without the lines that over a tenth of their source's documents contain."""
+    """The documents without the lines that over a twentieth of their source's documents contain."""
     return line_dedup.without_boilerplate(table(spark, data_dir, "documents").select("doc_id", "source", "text"))
 
 

@@ -15,19 +15,23 @@ def _blank(line: Column) -> Column:
 def boilerplate(docs: DataFrame, ratio: float, least: int, site: str = "source", text: str = "text") -> DataFrame:
     """For each site: ``lines``, the hashes of the lines that over ``ratio`` of its pages contain, ``least`` at least.
 
-    A page counts a line once.  A site has at most (lines of a page on average) / ``ratio`` such lines, so the list
-    stays short however large the site is.
+    A page counts a line once.  Equal pages of several lines count as one page, so that copies of a page don't make its
+    own text boilerplate.  A site has at most (lines of a page on average) / ``ratio`` such lines, so the list stays
+    short however large the site is.
     """
-    pages = docs.groupBy(site).agg(F.count("*").alias("pages"))
-    lines = (docs.select(site, F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
-             .where(~_blank(F.col("line"))).groupBy(site, F.xxhash64("line").alias("line")).agg(F.count("*").alias("on")))
+    several = F.instr(F.trim(F.col(text), F.lit("\n")), "\n") > 0
+    docs = docs.select(site, text, F.when(several, F.xxhash64(text)).alias("_page"))
+    count = F.count_distinct("_page") + F.count_if(F.col("_page").isNull())
+    pages = docs.groupBy(site).agg(count.alias("pages"))
+    lines = (docs.select(site, "_page", F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
+             .where(~_blank(F.col("line"))).groupBy(site, F.xxhash64("line").alias("line")).agg(count.alias("on")))
     pages = pages.withColumnRenamed(site, "_site")
     common = (lines.where(F.col("on") >= least).join(pages, F.col(site).eqNullSafe(F.col("_site")))
               .where(F.col("on") > ratio * F.col("pages")))
     return common.groupBy("_site").agg(F.collect_list("line").alias("_common"))
 
 
-def without_boilerplate(docs: DataFrame, ratio: float = 0.1, least: int = 5, site: str = "source",
+def without_boilerplate(docs: DataFrame, ratio: float = 0.05, least: int = 5, site: str = "source",
                         text: str = "text") -> DataFrame:
     """The documents without their site's boilerplate lines, with ``n_lines`` and ``n_dropped``.
 

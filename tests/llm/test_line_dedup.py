@@ -17,3 +17,11 @@ def test_rare_lines_and_empty_tables(spark):
     assert {r.text for r in without_boilerplate(docs).collect()} == {"same"}
     assert {r.text for r in without_boilerplate(docs, least=2).collect()} == {""}
     assert without_boilerplate(docs.limit(0)).collect() == []
+
+
+def test_a_line_on_a_few_hundredths_of_a_large_site_goes(spark):
+    """A licence on 7% of the pages goes; a short line that 3% have by chance stays, and so do copies of a page."""
+    rows = [(i, f"own {i}" + "\nAll rights reserved." * (i % 100 < 7) + "\nYes." * (i % 100 > 96), "a") for i in range(1000)]
+    rows += [(1000 + i, "a page\nwith copies", "a") for i in range(200)]
+    found = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found[3] == "own 3" and found[99] == "own 99\nYes." and found[1000] == "a page\nwith copies"
