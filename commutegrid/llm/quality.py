@@ -12,6 +12,9 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 # A document fails with fewer words, or with a larger share of its words in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 20, 30
+# It also speaks against its host with more symbols for 100 words, a larger share of its lines equal to earlier ones, or
+# words that are shorter or longer on average.
+MOST_SYMBOLS, MOST_DUP_LINES, SHORTEST, LONGEST = 10, 30, 2, 10
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -45,8 +48,15 @@ def measures(text: str) -> tuple[int, int, int, int, int]:
             repeated_words(words))
 
 
+def full_lines(text: str) -> int:
+    """The lines that aren't blank."""
+    return sum(1 for line in text.encode().split(b"\n") if line.strip())
+
+
 def host_verdicts(failures: DataFrame, host: str, most: float) -> DataFrame:
-    """For each host: ``rate``, its shrunk share of failed pages, and ``good``, whether that is at most ``most``.
+    """For each host: ``rate``, its shrunk share of failed pages, and ``good``, whether that is usual.
+
+    It is usual if the odds of failure are at most ``most`` times those of the prior's mean.
 
     The shares of all hosts, weighted by pages, give a beta distribution by its mean and variance.  It is the prior of
     each host's share, so a host with few pages stays close to the mean and one with many pages keeps its own share.
@@ -61,20 +71,24 @@ def host_verdicts(failures: DataFrame, host: str, most: float) -> DataFrame:
     spread = (total.squares / total.pages - mean * mean - within * total.hosts / total.pages) if total.pages else 0.0
     strength = max(1.0, within / spread - 1) if spread > 1e-9 else 1e6
     rate = (F.col("bad") + strength * mean) / (F.col("pages") + strength)
-    return hosts.select(host, rate.alias("rate")).withColumn("good", F.col("rate") <= most)
+    return hosts.select(host, rate.alias("rate")).withColumn("good", F.col("rate") * (1 - mean) <= most * mean * (1 - F.col("rate")))
 
 
-def judged(docs: DataFrame, most: float = 0.5, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
+def judged(docs: DataFrame, most: float = 3.0, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """One row for each document with its measures, ``base_failed``, ``host_rate`` and ``kept``.
 
-    A document is kept if it passes the rules itself and its host does.  A null text has no words and fails; rows
-    without a host form a host.
+    A document is kept if it passes the rules itself and its host does.  Symbols, repeated lines and the length of words
+    count for the host alone.  A null text has no words and fails; rows without a host form a host.
     """
     counts = measured(docs.select(key, host, text), text,
-                      "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long", measures)
+                      "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long",
+                      lambda value: (*measures(value), full_lines(value)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    counts = saved(counts.withColumn("failed", failed))
-    hosts = host_verdicts(counts, host, most).withColumnRenamed(host, "_host")
+    poor = ((100 * F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words"))
+            | (100 * F.col("n_dup_lines") > MOST_DUP_LINES * F.col("n_lines"))
+            | ~F.col("word_chars").between(SHORTEST * F.col("n_words"), LONGEST * F.col("n_words")))
+    counts = saved(counts.withColumns({"failed": failed, "poor": failed | poor}))
+    hosts = host_verdicts(counts.select(host, F.col("poor").alias("failed")), host, most).withColumnRenamed(host, "_host")
     return (counts.join(hosts, F.col(host).eqNullSafe(F.col("_host")))
             .withColumn("kept", ~F.col("failed") & F.col("good"))
             .select(key, host, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

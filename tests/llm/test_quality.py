@@ -27,5 +27,17 @@ def test_a_bad_host_fails_and_a_small_one_is_shrunk(spark):
     assert 1 / 3 < found[2001].host_rate < 0.5
 
 
+def test_a_host_of_junk_fails_by_any_measure(spark):
+    """Pages made up for the test: each kind of junk passes the rules for single documents."""
+    words = [f"word{i}" for i in range(30)]
+    junk = {"symbols": " # ".join(words), "lines": "\n".join([*words, *words[::2]]), "long": " ".join(12 * word for word in words),
+            "short": " ".join(chr(97 + i % 26) + "b" * (i > 25) for i in range(30))}
+    rows = [(i, " ".join(words), f"fine{i % 9}") for i in range(900)]
+    rows += [(1000 + i, text, host) for host, text in junk.items() for i in range(50)]
+    found = quality.judged(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.source for r in found if r.kept} == {f"fine{i}" for i in range(9)}
+
+
 def test_empty_table(spark):
     assert quality.judged(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
