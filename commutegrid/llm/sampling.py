@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from .rows import SPACES
 
-SAMPLES = 16
+# Samples of a fingerprint, and of each of its parts.  A part is sampled at once, from hashes of its own.
+SAMPLES, PART = 128, 16
 HALF = float(1 << 32)
 
 
@@ -34,7 +35,7 @@ def _values(word: Column, sample: int, weights: list[Column]) -> list[Column]:
     return [start - step * (F.floor(weight / step + shift) - shift + 1) for weight in weights]
 
 
-def sampled(words: DataFrame, by: list[str], weights: list[str], samples: int = SAMPLES) -> DataFrame:
+def sampled(words: DataFrame, by: list[str], weights: list[str], samples: int = PART) -> DataFrame:
     """For each group: an array of ``samples`` numbers in place of each weight column.
 
     ``words`` has a row for each word's hash (``word``) in a group, with logarithms of its weights; null leaves a word
@@ -47,18 +48,24 @@ def sampled(words: DataFrame, by: list[str], weights: list[str], samples: int =
     return words.groupBy(*by).agg(*least).select(*by, *arrays)
 
 
-def fingerprint(samples: Column, size: int = SAMPLES) -> Column:
+def fingerprint(samples: Column, size: int = PART) -> Column:
     """Eight hexadecimal digits for each sample."""
     parts = (F.substring(F.lpad(F.hex(F.xxhash64(samples[at])), 16, "0"), 1, 8) for at in range(size))
     return F.lower(F.concat(*parts))
 
 
-def likeness(one: Column, other: Column, size: int = SAMPLES) -> Column:
-    """The share of samples that two fingerprints have in common: 0 to 1."""
+def likeness(one: Column, other: Column, size: int = PART) -> Column:
+    """The share of samples that two parts of fingerprints have in common: 0 to 1."""
     same = (F.substring(one, 8 * at + 1, 8) == F.substring(other, 8 * at + 1, 8) for at in range(size))
     return reduce(lambda a, b: a + b, (x.cast("int") for x in same)) / size
 
 
+def whole_likeness(one: Column, other: Column) -> Column:
+    """The share of samples that two fingerprints, as arrays of their parts, have in common."""
+    parts = SAMPLES // PART
+    return reduce(lambda a, b: a + b, (likeness(one[at], other[at]) for at in range(parts))) / parts
+
+
 def in_ranges(docs: DataFrame, key: str, ranges: int) -> DataFrame:
     """Adds ``_range``, the place of the key among cut points: all keys of a range lie below those of the next one.
 
@@ -127,13 +134,20 @@ def compared(docs: DataFrame, ranges: int | None = None, key: str = "doc_id", te
              .select("_range", "_row", "part.own", "part.edited", F.explode(F.split("part.words", f"[{SPACES}]+")).alias("word"))
              .where("word <> ''").groupBy("_range", "_row", F.xxhash64("word").alias("word"))
              .agg(*(F.ln(F.nullif(F.sum(side), F.lit(0))).alias(side) for side in ("own", "edited"))))
-    found = facts.join(sampled(words, ["_range", "_row"], ["own", "edited"]), ["_range", "_row"], "left")
-    none = F.array(*[F.lit(None).cast("double")] * SAMPLES)
+    parts = SAMPLES // PART
+    words = (words.select("*", F.explode(F.array(*map(F.lit, range(parts)))).alias("_part"))
+             .withColumn("word", F.xxhash64("word", "_part")))
+    prints = (sampled(words, ["_range", "_row", "_part"], ["own", "edited"])
+              .select("_range", "_row", F.struct("_part", *(fingerprint(F.col(side)).alias(side) for side in ("own", "edited"))).alias("part"))
+              .groupBy("_range", "_row").agg(F.sort_array(F.collect_list("part")).alias("parts")))
+    none = F.array_repeat(fingerprint(F.array(*[F.lit(None).cast("double")] * PART)), parts)
+    found = facts.join(prints, ["_range", "_row"], "left")
     found = found.select("_range", "_row", "_guest", key, "n_chars", "edited_sha256",
-                         fingerprint(F.coalesce("own", none)).alias("fingerprint"),
-                         fingerprint(F.coalesce("edited", none)).alias("edited_fingerprint"))
+                         F.coalesce("parts.own", none).alias("fingerprint"),
+                         F.coalesce("parts.edited", none).alias("edited_fingerprint"))
     following = F.lead("fingerprint").over(Window.partitionBy("_range").orderBy("_row"))
     return (found.withColumn("_next", following).where(~F.col("_guest"))
-            .withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
-            .withColumn("near_next", likeness(F.col("fingerprint"), F.col("_next")))
-            .select(key, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"))
+            .withColumn("near_edited", whole_likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
+            .withColumn("near_next", whole_likeness(F.col("fingerprint"), F.col("_next")))
+            .select(key, "n_chars", "edited_sha256", F.array_join("fingerprint", "").alias("fingerprint"),
+                    F.array_join("edited_fingerprint", "").alias("edited_fingerprint"), "near_edited", "near_next"))

@@ -24,7 +24,7 @@ def test_likeness_is_near_generalised_jaccard(spark):
             a, b = Counter(texts[i].split()), Counter(other.split())
             exact.append(((a & b).total() / (a | b).total(), found))
     wanted, found = np.array(exact).T
-    assert abs((wanted - found).mean()) < 0.02 and np.abs(wanted - found).max() < 0.55
+    assert abs((wanted - found).mean()) < 0.01 and np.abs(wanted - found).max() < 0.2
 
 
 def test_equal_texts_and_odd_rows(spark):
