@@ -91,18 +91,22 @@ def words(text: str, start: int, end: int) -> list[tuple[int, int]]:
 
 def places(text: str):
     """Yields the start and end of the parts of a text worth a look: words with digits or @ and those around them."""
-    start = end = -1
+    start = end = word = -1
     plain = text.replace("\n", " ")
     for match in SEED.finditer(text):
-        if match.start() < end:
+        # A word is looked at once, however many digits it has.
+        if match.start() < word:
             continue
         left, right = match.span()
+        word = plain.find(" ", right)
+        word = word if word >= 0 else len(text)
         for _ in range(AROUND + 1):
-            left = max(plain.rfind(" ", 0, left), 0)
+            # Inside the current place only the end can move.
+            left = max(plain.rfind(" ", 0, left), 0) if match.start() >= end else left
             right = plain.find(" ", right + 1) if right < len(text) else -1
             right = right if right >= 0 else len(text)
         if start >= 0 and left <= end:
-            end = right
+            end = max(end, right)
             continue
         if start >= 0:
             yield start, end

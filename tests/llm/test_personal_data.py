@@ -31,6 +31,12 @@ def test_patterns_stay_linear():
     assert personal.patterns("1" * 200_000 + "a" * 200_000) == []
 
 
+def test_a_place_reaches_past_its_last_seed():
+    for text in ("room 412 write bob [at] example.com now", "room 4 12 write bob [at] example [dot] com"):
+        assert [text[start:end] for start, end in personal.places(text)] == [text]
+    assert list(personal.places("1" * 200_000 + " a b c d e")) == [(0, 200_006)]
+
+
 def test_the_best_division_and_its_slopes():
     """Dynamic programming against all divisions of five words."""
     random = np.random.default_rng(1)
@@ -69,10 +75,12 @@ def test_the_field_finds_what_patterns_miss(spark):
     rows = [(i, f"some words +1 ({100 + i}) 555-{1000 + 7 * i} and more text") for i in range(150)]
     rows += [(1000 + i, f"write name{i}@mail{i % 9}.example.com for version {i}.0 of it") for i in range(150)]
     rows += [(2000, None), (2000, ""), (None, "plain"), (3000, "old words (412) 555-1234 and more"), (3001, "in chapter 12 of version 3.1 we see")]
+    rows += [(3002, "room 412 write bob [at] example.com now")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in personal.personal_data(docs, personal.train(docs)).collect()}
     assert found[3000].spans == "phone:10:24" and found[3000].n_phone == 0
     assert found[3001].spans == found[2000].spans == found[None].spans == ""
+    assert found[3002].spans == "email:15:35" and found[3002].n_email == 0
     assert found[5].spans == "phone:11:28" and found[5].n_phone == 1
     empty = docs.limit(0)
     assert personal.personal_data(empty, personal.train(empty)).collect() == []
