@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,14 @@ def components(links: DataFrame, first: str, second: str) -> DataFrame:
             break
         before = after
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def joined(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Adds links to a forest whose entries point to the smallest index of their group."""
+    while len(left):
+        a, b = parent[left], parent[right]
+        apart = a != b
+        left, right = left[apart], right[apart]
+        np.minimum.at(parent, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (parent != (above := parent[parent])).any():
+            parent[:] = above

@@ -1,7 +1,7 @@
 """Ready-made corpus jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
-``pages`` (page_id, url, html) as Parquet.  Every job covers its whole table and whole texts.
+``data_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding, label) as Parquet.  Every job covers its whole table and whole texts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_output_dir
-from . import archives, line_dedup, mixing, packing, quality, sampling, simhash, toxicity
+from . import archives, line_dedup, mixing, packing, quality, sampling, simhash, toxicity, vector_dedup, whitening
 from . import personal_data as personal
 from . import secrets as credentials
 from .rows import saved, table
@@ -87,3 +87,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), width=3, distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of each embedding."""
+    found = whitening.whitened(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label with a cosine of at least 0.98: links and group of each, and whether it stays."""
+    found = vector_dedup.near_duplicates(table(spark, data_dir, "embeddings"), least=0.98)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), F.expr("vec_id <=> component").alias("kept"))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import components, joined
 from .rows import measured, saved
 
 SEED = 42
@@ -81,17 +81,6 @@ def near_pairs(prints: np.ndarray, lows: np.ndarray, highs: np.ndarray, distance
             walk.append((bit - 1, *(x[alive] for x in children)))
 
 
-def _joined(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Adds links to a forest whose entries point to the smallest index of their group."""
-    while len(left):
-        a, b = parent[left], parent[right]
-        apart = a != b
-        left, right = left[apart], right[apart]
-        np.minimum.at(parent, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
-        while (parent != (above := parent[parent])).any():
-            parent[:] = above
-
-
 def _links(distance: int):
     """Reads rows sorted by subtree and fingerprint; links each fingerprint to the first one of its group."""
     def walked(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
@@ -100,7 +89,7 @@ def _links(distance: int):
         several = ends - starts > 1
         parent = np.arange(len(prints))
         for left, right in near_pairs(prints, starts[several], ends[several], distance):
-            _joined(parent, left, right)
+            joined(parent, left, right)
         linked = np.flatnonzero(parent != np.arange(len(prints)))
         return pa.RecordBatch.from_arrays([pa.array(prints[x].view(np.int64)) for x in (linked, parent[linked])],
                                           ["print", "near"])
