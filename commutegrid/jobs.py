@@ -22,6 +22,7 @@ from .plans import flows as fl
 from .plans import layers as lay
 from .plans import network as net
 from .plans import outline as out_mod
+from .plans import repair as rep
 from .plans import upsert as ups
 from .session import new_output_dir, shared_dir
 from .streaming import work_totals as wt
@@ -30,7 +31,7 @@ from .plans import service as srv
 from .plans import spacing as spc
 from .plans import transfers as trf
 from .sources import shapefile as shp
-from .sources.tables import Tables, read_published
+from .sources.tables import LODES_OD_COLUMNS, Tables, read_published, read_published_counts
 
 DEFAULT_COUNTY = "93001"
 DEFAULT_TOP_N = 100
@@ -112,6 +113,20 @@ def od_count_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, fl.od_count_quarantine(Tables(spark, data_dir).lodes_od), "od_count_quarantine")
 
 
+def od_count_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commuting rows with an unreadable or wrong total, and the total that their counts by group agree on.
+
+    Block flows over the repaired totals, and the rows left without a repair, are stored as tables of their own.
+    """
+    folder = new_output_dir(spark, "od_count_repair")
+    checked = rep.checked_counts(Tables(spark, data_dir).lodes_od).checkpoint()
+    fl.block_flows(rep.repaired_rows(checked).select(*LODES_OD_COLUMNS)).write.parquet(f"{folder}/block_flows")
+    columns = ["h_geocode", "w_geocode", "createdate", "s000", *rep.SPLITS, "repaired"]
+    wrong = checked.filter("wrong").select(*columns)
+    wrong.filter("repaired IS NULL").drop("repaired").write.parquet(f"{folder}/unrepaired")
+    return wrong
+
+
 def tract_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-tract by work-tract commuter flows (unknown blocks give NULL tracts)."""
     t = Tables(spark, data_dir)
@@ -155,6 +170,15 @@ def top_flows(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> Dat
     return fl.top_flows(_area_flows(Tables(spark, data_dir)), n)
 
 
+def block_flows_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All block flows from largest to smallest, with position and running total; tract flows are stored likewise."""
+    t, folder = Tables(spark, data_dir), new_output_dir(spark, "flows_by_size")
+    flows = _block_flows(t).checkpoint()
+    fl.stored_by_size(fl.tract_flows(flows, t.block_xwalk), f"{folder}/tract_flows")
+    fl.stored_by_size(flows, f"{folder}/block_flows")
+    return spark.read.parquet(f"{folder}/block_flows")
+
+
 def unmapped_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commuting blocks missing from the crosswalk and the commuters they carry."""
     t = Tables(spark, data_dir)
@@ -500,6 +524,15 @@ def corridor_stops(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TR
     return cor.corridor_stops(matches, cor.corridor_routes(matches), net.service_types(t.route_lines))
 
 
+def corridor_stops_geodesic(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
+                            tract_b: str = DEFAULT_TRACT_B, label_a: str = DEFAULT_LABEL_A,
+                            label_b: str = DEFAULT_LABEL_B) -> DataFrame:
+    """Stops of the routes that link two chosen tracts, with their distance on the ellipsoid: right in any region."""
+    t = Tables(spark, data_dir)
+    named = cor.named_tracts(t.tract_shapes.select("geoid", "geometry"), tract_a, tract_b, label_a, label_b)
+    return cor.corridor_stops_geodesic(_stop_routes(t), with_centroid(named, "geometry", "centroid_lon", "centroid_lat"))
+
+
 def corridor_extent(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,
                     tract_b: str = DEFAULT_TRACT_B) -> DataFrame:
     """Box round the two chosen tracts in the Albers plane, widened by 700 m."""
@@ -564,17 +597,18 @@ def od_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each file date is one delivery, merged in date order; the first delivery
     is then merged a second time, which leaves the table unchanged.  Every
-    merged state is written below the shared folder, so the plan stays short.
+    merge writes the buckets that it touches below the shared folder, so the
+    plan stays short.
     """
     od = Tables(spark, data_dir).lodes_od
     dates = [r[0] for r in od.select("createdate").distinct().orderBy("createdate").collect()]
     run_dir = new_output_dir(spark, "od_current_upsert")
-    state = None
+    state, buckets = None, int(spark.conf.get("spark.sql.shuffle.partitions"))
     for i, date in enumerate(dates + dates[:1]):
-        state = ups.merge_delivery(spark, state, od.filter(F.col("createdate") == date), f"{run_dir}/state_{i}")
+        state = ups.merge_delivery(spark, state, od.filter(F.col("createdate") == date), f"{run_dir}/state_{i}", buckets)
     if state is None:
         return ups.current_table(spark.createDataFrame([], od.schema))
-    ups.current_table(spark.read.parquet(state)).write.parquet(f"{run_dir}/current")
+    ups.current_table(ups.state_rows(spark, state)).write.parquet(f"{run_dir}/current")
     return spark.read.parquet(f"{run_dir}/current")
 
 
@@ -599,6 +633,20 @@ def load_published_files(spark: SparkSession, od_files: str, crosswalk_files: st
     return _stored(spark, read_published(spark, od_files), "lodes_od")
 
 
+def load_typed_commuting(spark: SparkSession, od_files: str) -> DataFrame:
+    """Load the published commuting files with whole-number counts; lines that don't fit are stored apart for repair.
+
+    Both kinds of lines are written in one pass.  The lines for repair keep their text and file name.
+    """
+    folder = new_output_dir(spark, "typed_commuting")
+    rows = read_published_counts(spark, od_files, ("h_geocode", "w_geocode", "createdate"))
+    good = [name for name in rows.columns if not name.startswith("_")]
+    lines = {name: F.when(F.col("_bad"), F.col(f"_{name}")).alias(name) for name in ("record", "file")}
+    rows = rows.select(*good, *lines.values(), F.when(F.col("_bad"), "for_repair").otherwise("loaded").alias("lines"))
+    rows.write.partitionBy("lines").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).filter(F.col("lines") == "loaded").select(*LODES_OD_COLUMNS)
+
+
 # ---------------------------------------------------------------- layer export
 
 def export_map_layers(spark: SparkSession, data_dir: str, tract_a: str = DEFAULT_TRACT_A,

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.crs import WGS84
-from ..operators.spatial_join import geodesic_within_join
+from ..operators.nearest import nearest_join
+from ..operators.spatial_join import with_earth_xyz
 
 NEAR_M = 700.0
-# No two points of the Earth are further apart in a straight line.
-FARTHEST_M = 1.3e7
 
 
 def surface_distance(chord: Column, lon: str, lat: str, other_lon: str, other_lat: str) -> Column:
@@ -31,21 +30,14 @@ def surface_distance(chord: Column, lon: str, lat: str, other_lon: str, other_la
 def nearest_stops(points: DataFrame, stops: DataFrame, key: str) -> DataFrame:
     """Per point: ``distance`` in metres to the nearest stop, however far; no rows without stops.
 
-    Points and stops have ``lon`` and ``lat``.  The search starts within 700 m and doubles its radius for the points
-    that have found none, so a point meets only stops up to about twice as far as its nearest one.
+    Points and stops have ``lon`` and ``lat``.  The straight line through the Earth finds the nearest stop.
     """
-    stops = stops.select(F.col("lon").alias("stop_lon"), F.col("lat").alias("stop_lat")).distinct().checkpoint()
-    rest, radius, found = points.select(key, "lon", "lat").checkpoint(), NEAR_M, None
-    anywhere = not stops.isEmpty()
-    while True:
-        near = geodesic_within_join(rest, stops, ("lon", "lat"), ("stop_lon", "stop_lat"), radius, how="inner", distance_col="chord")
-        closest = F.min(F.struct("chord", "lon", "lat", "stop_lon", "stop_lat")).alias("closest")
-        near = near.groupBy(key).agg(closest).select(key, "closest.*").checkpoint()
-        found = near if found is None else found.unionByName(near)
-        rest = rest.join(near, key, "left_anti").checkpoint()
-        if not anywhere or radius > FARTHEST_M or rest.isEmpty():
-            return found.select(key, surface_distance(F.col("chord"), "lon", "lat", "stop_lon", "stop_lat").alias("distance"))
-        radius *= 2
+    stops = stops.select(F.col("lon").alias("stop_lon"), F.col("lat").alias("stop_lat")).distinct()
+    # The search reads the stops several times, once for each size of cell.
+    placed = with_earth_xyz(stops, "stop_lon", "stop_lat", "stop_").checkpoint()
+    found = nearest_join(with_earth_xyz(points.select(key, "lon", "lat"), "lon", "lat", "point_"), placed,
+                         ["point_x", "point_y", "point_z"], ["stop_x", "stop_y", "stop_z"], key)
+    return found.select(key, surface_distance(F.col("distance"), "lon", "lat", "stop_lon", "stop_lat").alias("distance"))
 
 
 def block_totals(block_flows: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions import crs as crs_mod
 from ..functions.geometry import extent, reproject, with_centroid, with_crs
 from ..functions.text import concat_strict, title_case
-from ..operators.spatial_join import buffer_points, line_point_within_join, planar_within_join
+from ..operators.spatial_join import buffer_points, geodesic_within_join, line_point_within_join, planar_within_join
+from .access import surface_distance
 
 CORRIDOR_RADIUS_M = 700.0
 LINE_CORRIDOR_RADIUS_M = 500.0
@@ -57,6 +58,19 @@ def corridor_stops(matches: DataFrame, routes: DataFrame, types: DataFrame) -> D
     return joined.select("stop_name", "route_id", "service_type", "name", label.alias("label"), "lon", "lat")
 
 
+def corridor_stops_geodesic(stop_routes: DataFrame, named: DataFrame, distance_m: float = CORRIDOR_RADIUS_M) -> DataFrame:
+    """Stop-routes within ``distance_m`` on the ellipsoid of a named centroid, for routes that reach both names.
+
+    ``named`` has at most two rows with ``name``, ``centroid_lon`` and ``centroid_lat``.  A stop near both has two rows.
+    """
+    centres = F.broadcast(named.select("name", "centroid_lon", "centroid_lat"))
+    near = geodesic_within_join(stop_routes.filter(F.col("route_id").isNotNull()), centres, ("lon", "lat"),
+                                ("centroid_lon", "centroid_lat"), distance_m, how="inner", distance_col="chord")
+    distance = surface_distance(F.col("chord"), "lon", "lat", "centroid_lon", "centroid_lat").alias("distance_m")
+    return near.join(corridor_routes(near), "route_id", "left_semi").select(
+        "name", "stop_name", "route_id", "service_type", "full_route_name_id", "lon", "lat", distance)
+
+
 def box_of(geoms: DataFrame, geometry: str, pad: float = 0.0) -> DataFrame:
     """One-row bounding box of a geometry column, widened by ``pad`` on every side."""
     per_row = geoms.select(extent(F.col(geometry)).alias("_b"))
@@ -86,7 +100,8 @@ def _clip_segment(a: Column, b: Column, box: Column) -> Column:
     t1 = F.least(one, *leaves)
     p = F.struct((a["x"] + dx * t0).alias("x"), (a["y"] + dy * t0).alias("y"))
     q = F.struct((a["x"] + dx * t1).alias("x"), (a["y"] + dy * t1).alias("y"))
-    return F.when(t0 <= t1, F.struct(p.alias("p"), q.alias("q")))
+    # A segment that only touches the box leaves a piece of no length, which is none.
+    return F.when(t0 < t1, F.struct(p.alias("p"), q.alias("q")))
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:

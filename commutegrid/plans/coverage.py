@@ -9,7 +9,7 @@ ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.spatial_join import planar_within_join
@@ -45,7 +45,8 @@ def with_shared_routes(pairs: DataFrame, incidence: DataFrame, from_col: str = "
     at_from = routes.select(F.col("geoid").alias("_from"), F.col("_routes").alias("_from_routes"))
     at_to = routes.select(F.col("geoid").alias("_to"), F.col("_routes").alias("_to_routes"))
     apart = pairs[from_col] != pairs[to_col]
-    shared = F.coalesce(F.array_intersect("_from_routes", "_to_routes"), F.array().cast("array<string>"))
+    none = F.array().cast(routes.schema["_routes"].dataType)
+    shared = F.coalesce(F.array_intersect("_from_routes", "_to_routes"), none)
     return (pairs.join(at_from, (pairs[from_col] == at_from["_from"]) & apart, "left")
             .join(at_to, F.col(to_col) == at_to["_to"], "left").select(*pairs.columns, shared.alias("routes")))
 
@@ -206,24 +207,20 @@ def coverage_by_service_type(flows: DataFrame, matches: DataFrame) -> DataFrame:
     ``covered_share`` the type's part of it.  A route with no known type
     reports under a NULL service type.
 
-    Every flow is read once: its routes near the origin are narrowed to those
-    near the destination, the flow's set of types (a handful at most) is built
-    per flow, and one row per (flow, type) plus one total row per flow feed a
-    map-side combined sum.  The total reaches the per-type rows through a
-    window over the few result rows.
+    A flow stays one narrow row: each tract has one array of its routes with their types, and the flow keeps the types
+    of those that both arrays hold.  One row per (flow, type) plus one total row per flow feed a map-side combined sum,
+    and the total reaches the per-type rows through a window over the few result rows.
     """
     known = matches.filter(F.col("geoid").isNotNull() & F.col("route_id").isNotNull())
-    at_from = known.select(F.col("route_id").alias("_route"), F.col("service_type").alias("_type"),
-                           F.col("geoid").alias("_from")).distinct()
-    at_to = known.select(F.col("route_id").alias("_route_to"), F.col("geoid").alias("_to")).distinct()
-    candidates = flows.filter((F.col("h_tract") != F.col("w_tract")) & F.col("commuters").isNotNull())
-    near = (candidates.join(at_from, F.col("h_tract") == F.col("_from"), "left")
-            .join(at_to, (F.col("w_tract") == F.col("_to")) & (F.col("_route") == F.col("_route_to")), "left"))
-    hit_type = F.when(F.col("_route_to").isNotNull(), F.struct(F.col("_type").alias("t")))
-    per_flow = near.groupBy("h_tract", "w_tract", "commuters").agg(F.collect_set(hit_type).alias("_types"))
-    total_row = F.array(F.struct(F.lit(True).alias("all"), F.lit(None).cast("string").alias("t")))
-    type_rows = F.transform(F.col("_types"), lambda x: F.struct(F.lit(False).alias("all"), x["t"].alias("t")))
-    rows = per_flow.select("commuters", F.explode(F.concat(total_row, type_rows)).alias("_r"))
+    typed = known.select("geoid", F.struct("route_id", "service_type").alias("route_id"))
+    served = with_shared_routes(flows.filter((F.col("h_tract") != F.col("w_tract")) & F.col("commuters").isNotNull()), typed)
+
+    def row(everything: bool, service_type: Column) -> Column:
+        return F.struct(F.lit(everything).alias("all"), service_type.alias("t"))
+
+    types = F.array_distinct(F.transform("routes", lambda route: row(False, route["service_type"])))
+    total_row = F.array(row(True, F.lit(None).cast("string")))
+    rows = served.select("commuters", F.explode(F.concat(total_row, types)).alias("_r"))
     sums = rows.groupBy(F.col("_r.all").alias("_all"), F.col("_r.t").alias("service_type")).agg(
         F.count("*").cast("bigint").alias("flows"), F.sum("commuters").cast("bigint").alias("covered_commuters"))
     # The grouped table has one row per service type plus the total row.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.aggregates import null_count, strict_sum, strict_total
 from ..functions.geometry import with_centroid
 from ..functions.parsing import parse_count, strip_space
+from ..operators.ordered import with_positions
 
 
 def block_flows(od: DataFrame) -> DataFrame:
@@ -232,3 +233,14 @@ __all__ = [
     "profile_centroids", "top_flows", "unmapped_blocks",
     "flow_size_quantiles_approx", "home_blocks_approx", "strip_space",
 ]
+
+
+def stored_by_size(flows: DataFrame, path: str, ranges: int | None = None) -> None:
+    """Write flows from largest to smallest, with their position and the running total of commuters.
+
+    The first two columns name the ends; they settle the order of equal counts in binary text order.  Unknown counts and
+    ends come last.  Files hold the rows in order, one after another by name.
+    """
+    ends = flows.columns[:2]
+    order = [F.col("commuters").desc_nulls_last(), *(F.col(end).asc_nulls_last() for end in ends)]
+    with_positions(flows, order, "commuters", running="running_commuters", ranges=ranges).write.parquet(path)

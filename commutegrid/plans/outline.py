@@ -111,17 +111,20 @@ def chain_rings(edges: pd.DataFrame) -> pd.DataFrame:
     rings = []
     for start in sorted(out_edges):
         while out_edges.get(start):
-            path = [start]
+            path, places = [start], {start: 0}
             while out_edges.get(path[-1]):
                 following = _leftmost(path, out_edges[path[-1]])
                 out_edges[path[-1]].remove(following)
-                if following in path:
+                at = places.get(following)
+                if at is None:
+                    places[following] = len(path)
+                    path.append(following)
+                else:
                     # The path meets itself: what lies between is a ring of its own.
-                    at = path.index(following)
                     rings.append([*path[at:], following])
-                    path = path[:at + 1]
-                else:
-                    path.append(following)
+                    for point in path[at + 1:]:
+                        del places[point]
+                    del path[at + 1:]
     rings = [ring for ring in rings if len(ring) >= 4]
     shells = [r for r in rings if _signed_area(r) > 0]
     holes = [r for r in rings if _signed_area(r) < 0]

@@ -452,11 +452,38 @@ SELECT w_geocode, CASE WHEN count(*) = count(commuters) THEN CAST(sum(commuters)
 FROM block_flows GROUP BY w_geocode"""
 
 
+def _count_sql(col: str) -> str:
+    value = f"CASE WHEN regexp_full_match({_trim(col)}, '{_NUMBER}') THEN TRY_CAST({_trim(col)} AS DOUBLE) END"
+    return f"CASE WHEN ({value}) = floor({value}) THEN CAST({value} AS BIGINT) END"
+
+
+OD_COUNT_REPAIR_SQL = f"""WITH {BLOCK_FLOWS_CTE},
+summed AS (
+  SELECT o.h_geocode, o.w_geocode, o.createdate, o.s000, {_count_sql('s000')} AS total,
+         {' + '.join(_count_sql(c) for c in ('sa01', 'sa02', 'sa03'))} AS age_total,
+         {' + '.join(_count_sql(c) for c in ('se01', 'se02', 'se03'))} AS earnings_total,
+         {' + '.join(_count_sql(c) for c in ('si01', 'si02', 'si03'))} AS industry_total
+  FROM od_rows o JOIN od_latest l
+    ON o.h_geocode = l.h_geocode AND o.w_geocode = l.w_geocode AND o.createdate = l.md)
+SELECT h_geocode, w_geocode, createdate, s000, age_total, earnings_total, industry_total,
+       CASE WHEN age_total = earnings_total AND age_total = industry_total AND age_total >= 0 THEN age_total END AS repaired
+FROM summed
+WHERE total IS NULL OR total <> age_total OR total <> earnings_total OR total <> industry_total"""
+
+BLOCK_FLOWS_BY_SIZE_SQL = f"""WITH {BLOCK_FLOWS_CTE}
+SELECT row_number() OVER by_size AS position, h_geocode, w_geocode, commuters,
+       CAST(coalesce(sum(commuters) OVER by_size, 0) AS BIGINT) AS running_commuters
+FROM block_flows
+WINDOW by_size AS (ORDER BY commuters DESC NULLS LAST, h_geocode, w_geocode ROWS UNBOUNDED PRECEDING)"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL of every query that has one, by query name."""
     return {
         "block_flows": BLOCK_FLOWS_SQL,
         "od_count_quarantine": OD_COUNT_QUARANTINE_SQL,
+        "od_count_repair": OD_COUNT_REPAIR_SQL,
+        "block_flows_by_size": BLOCK_FLOWS_BY_SIZE_SQL,
         "tract_flows": TRACT_FLOWS_SQL,
         "area_tract_flows": AREA_TRACT_FLOWS_SQL,
         "tract_residents": TRACT_RESIDENTS_SQL,

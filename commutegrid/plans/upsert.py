@@ -12,6 +12,11 @@ exactly, whatever the order or grouping of deliveries:
 
 Every step is keyed by block pair, so state and delivery meet in one shuffle
 and a pair's rows never spread over tasks.
+
+The stored state is cut into buckets by a hash of the pair.  A delivery reads and
+writes only the buckets that its pairs fall into, into a folder of its own, and
+ends with a list of where each bucket's rows are now.  A merge that breaks off
+leaves no list, so the state before it stays valid.
 """
 
 from __future__ import annotations
@@ -21,9 +26,11 @@ from pyspark.sql import functions as F
 
 from ..functions.aggregates import null_count
 from ..functions.parsing import parse_count
-from ..sources.tables import LODES_OD_COLUMNS
+from ..sources.tables import LODES_OD_COLUMNS, LODES_OD_DDL
 
 PAIR = ["h_geocode", "w_geocode"]
+# Buckets of the stored state; one bucket's rows should fit the work of a task.
+BUCKETS = 64
 
 
 def merge_rows(state: DataFrame | None, delivery: DataFrame) -> DataFrame:
@@ -31,9 +38,14 @@ def merge_rows(state: DataFrame | None, delivery: DataFrame) -> DataFrame:
     rows = delivery.select(*LODES_OD_COLUMNS)
     if state is not None:
         rows = state.select(*LODES_OD_COLUMNS).unionByName(rows)
-    by_pair = rows.repartition(*PAIR).dropDuplicates()
-    latest = F.max("createdate").over(Window.partitionBy(*PAIR))
-    return by_pair.withColumn("_latest", latest).filter(F.col("createdate") == F.col("_latest")).drop("_latest")
+    return _latest(rows, PAIR)
+
+
+def _latest(rows: DataFrame, place: list[str]) -> DataFrame:
+    """Distinct rows of each pair's latest date; ``place`` decides which task gets a pair."""
+    latest = F.max("createdate").over(Window.partitionBy(*dict.fromkeys([*place, *PAIR])))
+    return (rows.repartition(*place).dropDuplicates().withColumn("_latest", latest)
+            .filter(F.col("createdate") == F.col("_latest")).drop("_latest"))
 
 
 def current_table(state: DataFrame) -> DataFrame:
@@ -45,13 +57,37 @@ def current_table(state: DataFrame) -> DataFrame:
                       F.when(F.col("_nulls") == 0, F.col("_sum")).cast("bigint").alias("commuters"))
 
 
-def merge_delivery(spark: SparkSession, state_path: str | None, delivery: DataFrame, out_path: str) -> str:
-    """Merge one delivery into the state stored at ``state_path`` and write the new state to ``out_path``.
+def _buckets(spark: SparkSession, state_path: str | None) -> tuple[dict[int, str], int | None]:
+    """Where the rows of each bucket are stored, and the number of buckets, None while there are no rows."""
+    rows = spark.read.parquet(f"{state_path}/buckets").collect() if state_path else []
+    return {row.bucket: row.path for row in rows}, rows[0].buckets if rows else None
+
 
-    Writing the state cuts the lineage, so a long series of deliveries never
-    builds an ever-growing plan, and a lost executor recomputes at most one
-    merge.  Returns ``out_path``.
+def state_rows(spark: SparkSession, state_path: str) -> DataFrame:
+    """All rows of a stored state."""
+    paths = _buckets(spark, state_path)[0].values()
+    return spark.read.schema(LODES_OD_DDL).parquet(*paths) if paths else spark.createDataFrame([], LODES_OD_DDL)
+
+
+def merge_delivery(spark: SparkSession, state_path: str | None, delivery: DataFrame, out_path: str,
+                   buckets: int = BUCKETS) -> str:
+    """Merge one delivery into the state stored at ``state_path``; the new state is listed at ``out_path``.
+
+    Buckets without delivered rows keep their files, which the new state goes on using, so the folders of earlier
+    merges must stay.  A state keeps the number of ``buckets`` that it began with.  Returns ``out_path``.
     """
-    state = spark.read.parquet(state_path) if state_path else None
-    merge_rows(state, delivery).write.mode("overwrite").parquet(out_path)
+    stored, begun = _buckets(spark, state_path)
+    buckets = begun or buckets
+    bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int").alias("bucket")
+    rows = delivery.select(*LODES_OD_COLUMNS)
+    # At most one number for each bucket.
+    touched = [row.bucket for row in rows.select(bucket).distinct().collect()]
+    before = [stored[number] for number in touched if number in stored]
+    if before:
+        rows = rows.unionByName(spark.read.schema(LODES_OD_DDL).parquet(*before))
+    if touched:
+        _latest(rows.select("*", bucket), ["bucket"]).write.partitionBy("bucket").parquet(f"{out_path}/rows")
+    stored |= {number: f"{out_path}/rows/bucket={number}" for number in touched}
+    listed = spark.createDataFrame([(*item, buckets) for item in sorted(stored.items())], "bucket int, path string, buckets int")
+    listed.coalesce(1).write.parquet(f"{out_path}/buckets")
     return out_path

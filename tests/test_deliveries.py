@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commutegrid.plans.flows import block_flows
-from commutegrid.plans.upsert import current_table, merge_rows
+from commutegrid.plans.upsert import current_table, merge_delivery, merge_rows, state_rows
 from commutegrid.sources.tables import LODES_OD_COLUMNS
 from commutegrid.streaming.work_totals import run_work_totals_stream, work_totals
 
@@ -95,3 +95,19 @@ def test_stream_restart_gives_batch_totals(spark, od, tmp_path):
 def test_block_flow_rules(spark, od):
     got = {(r.h_geocode, r.w_geocode): r.commuters for r in block_flows(od).collect()}
     assert got == {("h1", "w1"): 7, ("h2", "w1"): None, ("h3", "w2"): 10, ("h4", "w2"): -1, ("h5", "w3"): 7}
+
+
+def test_a_delivery_rewrites_only_its_buckets(spark, od, tmp_path):
+    """Deliveries in several orders, each merged twice, end in the batch answer; other buckets keep their files."""
+    expected = as_multiset(current_table(merge_rows(None, od)).collect())
+    parts = [od.filter(F.col("h_geocode").isin(*homes)) for homes in (("h1", "h5"), ("h2",), ("h3", "h4"))]
+    parts = [part.filter(F.col("createdate") < "20200101") for part in parts] + [part.filter(F.col("createdate") >= "20200101") for part in parts]
+    for trial, order in enumerate(((0, 1, 2, 3, 4, 5), (5, 3, 1, 0, 4, 2, 2, 5))):
+        state = None
+        for at, part in enumerate(order):
+            before = set(state_rows(spark, state).inputFiles()) if state else set()
+            state = merge_delivery(spark, state, parts[part], str(tmp_path / f"{trial}-{at}"), buckets=16)
+            after, homes = state_rows(spark, state), parts[part].select("h_geocode", "w_geocode").distinct().count()
+            assert len(before - set(after.inputFiles())) <= homes
+        assert as_multiset(current_table(after).collect()) == expected
+    assert state_rows(spark, merge_delivery(spark, None, od.limit(0), str(tmp_path / "none"))).collect() == []

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from commutegrid.functions.geometry import extent, polygon_area, with_centroid
 from commutegrid.operators.spatial_join import buffer_points
 from commutegrid.plans.corridor import crop_paths, label_anchor
-from commutegrid.plans.outline import county_outline
+from commutegrid.plans.outline import chain_rings, county_outline
 
 GEOM = "struct<kind:string,parts:array<array<array<struct<x:double,y:double>>>>>"
 
@@ -147,3 +150,22 @@ def test_crop_matches_a_direct_clip_on_a_long_wiggly_path(spark):
     for g, e in zip(got, expected):
         assert len(g) == len(e)
         assert all(abs(a[0] - b[0]) < 1e-9 and abs(a[1] - b[1]) < 1e-9 for a, b in zip(g, e))
+
+
+def test_outline_time_grows_with_its_points():
+    """A comb of 100,000 teeth, whose outline is one ring of 300,000 points or so."""
+    n = 100_000
+    ring = [(float(x), 0.0) for x in range(n + 1)] + [(x + dx, y) for x in range(n - 1, -1, -1) for dx, y in ((1.0, 1.0), (0.5, 0.5))] + [(0.0, 1.0)]
+    edges = pd.DataFrame([(*a, *b) for a, b in zip(ring, [*ring[1:], ring[0]], strict=True)], columns=["ax", "ay", "bx", "by"]).assign(county="c")
+    began = time.process_time()
+    (outline,) = chain_rings(edges.sample(frac=1, random_state=1))["geometry"]
+    assert len(outline["parts"]) == 1 and len(outline["parts"][0][0]) == len(ring) + 1
+    assert time.process_time() - began < 30
+
+
+def test_lines_that_only_touch_the_box_are_left_out(spark):
+    lines = [("corner", [ring((-1, 1), (1, -1))]), ("along", [ring((0, 0), (2, 0))]), ("end", [ring((-1, 1), (0, 1))]), ("in", [ring((-1, 1), (0, 1), (1, 1))])]
+    df = spark.createDataFrame([(name, {"kind": "LineString", "parts": [paths]}) for name, paths in lines], f"id string, geometry {GEOM}")
+    box = F.struct(*(F.lit(float(v)).alias(k) for k, v in {"xmin": 0, "ymin": 0, "xmax": 2, "ymax": 2}.items()))
+    found = df.select("id", crop_paths(F.col("geometry"), box).alias("g")).filter("g IS NOT NULL").collect()
+    assert {r.id: [[(v.x, v.y) for v in part[0]] for part in r.g.parts] for r in found} == {"along": [[(0, 0), (2, 0)]], "in": [[(0, 1), (1, 1)]]}
