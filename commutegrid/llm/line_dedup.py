@@ -31,7 +31,7 @@ def boilerplate(docs: DataFrame, ratio: float, least: int, site: str = "source",
     return common.groupBy("_site").agg(F.collect_list("line").alias("_common"))
 
 
-def without_boilerplate(docs: DataFrame, ratio: float = 0.05, least: int = 5, site: str = "source",
+def without_boilerplate(docs: DataFrame, ratio: float = 0.05, least: int = 2, site: str = "source",
                         text: str = "text") -> DataFrame:
     """The documents without their site's boilerplate lines, with ``n_lines`` and ``n_dropped``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 # How the vocabulary's byte-pair merges split a text into words, and its one special token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+# White space so long that the pattern's search for its end would run out of stack.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
 SEPARATOR = 0
 
 
@@ -22,11 +25,25 @@ def encoder(ranks: str):
     """A function from text to token ids, for a file of byte-pair ranks."""
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    coding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
+    special = {SPECIAL: len(merges)}
+    coding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=special)
+    spaces = None
 
-    def encode(text: str) -> list[int]:
+    def short(text: str) -> list[int]:
         return coding.encode(text, allowed_special="all") if SPECIAL in text else coding.encode_ordinary(text)
 
+    def encode(text: str) -> list[int]:
+        nonlocal spaces
+        ids, start = [], 0
+        for long in LONG_SPACE.finditer(text):
+            # Of white space before a word, the last character belongs to what follows.
+            final = long.end() == len(text) or text.startswith(SPECIAL, long.end())
+            end = long.end() - (not final)
+            spaces = spaces or tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=merges, special_tokens=special)
+            ids += short(text[start:long.start()]) + spaces.encode_ordinary(text[long.start():end])
+            start = end
+        return ids + short(text[start:]) if start else short(text)
+
     return encode
 
 
@@ -74,7 +91,7 @@ def packed(docs: DataFrame, ranks: str, capacity: int = 2048, open_bins: int = 4
 
     A document is its tokens and a closing separator; a null text is an empty one.  Only a document longer than
     ``capacity`` is cut, so that all its pieces but the first are full.  ``ids`` holds a piece's tokens as little-endian
-    32-bit numbers.  Every task packs the documents it reads, so nothing is shuffled, and keeps at most ``open_bins``
+    32-bit numbers.  Texts may be of any length, and so may white space in them.  Every task packs the documents it reads, so nothing is shuffled, and keeps at most ``open_bins``
     unfinished sequences; ``sequence_id`` is unique over all tasks.
     """
     kind = docs.schema[key].dataType

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import measured, overlaps
+from .rows import drawn, measured, overlaps
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -241,9 +241,8 @@ def train(docs: DataFrame, most: int = 600, passes: int = 6, key: str = "doc_id"
     Places are drawn by a hash of their text from about 10,000 documents, so the result doesn't depend on the order of
     rows.  Without any place the weights find nothing.
     """
-    looked = docs.where(F.col(text).rlike("[0-9@]"))
-    share = min(1.0, 10_000 / max(1, docs.count()))
-    looked = looked.where(F.pmod(F.xxhash64(F.lit("place"), key), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The hash comes first, so that only drawn texts are searched.
+    looked = docs.where(drawn(10_000 / max(1, docs.count()), F.lit("place"), key)).where(F.col(text).rlike("[0-9@]"))
 
     def cut(value: str):
         return ([value[start:end] for start, end in places(value) if end - start <= 400],)

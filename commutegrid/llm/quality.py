@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ LEAST_WORDS, MOST_REPEATED = 20, 30
 # It also speaks against its host with more symbols for 100 words, a larger share of its lines equal to earlier ones, or
 # words that are shorter or longer on average.
 MOST_SYMBOLS, MOST_DUP_LINES, SHORTEST, LONGEST = 10, 30, 2, 10
+# Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]+")
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -53,6 +57,11 @@ def full_lines(text: str) -> int:
     return sum(1 for line in text.encode().split(b"\n") if line.strip())
 
 
+def spaceless(text: str) -> bool:
+    """Whether over half of the text is in scripts without spaces between words."""
+    return not text.isascii() and 2 * sum(len(run) for run in SPACELESS.findall(text)) > len(text)
+
+
 def host_verdicts(failures: DataFrame, host: str, most: float) -> DataFrame:
     """For each host: ``rate``, its shrunk share of failed pages, and ``good``, whether that is usual.
 
@@ -78,15 +87,15 @@ def judged(docs: DataFrame, most: float = 3.0, key: str = "doc_id", text: str =
     """One row for each document with its measures, ``base_failed``, ``host_rate`` and ``kept``.
 
     A document is kept if it passes the rules itself and its host does.  Symbols, repeated lines and the length of words
-    count for the host alone.  A null text has no words and fails; rows without a host form a host.
+    count for the host alone, the length not in scripts without spaces.  A null text has no words and fails; rows without a host form a host.
     """
     counts = measured(docs.select(key, host, text), text,
-                      "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long",
-                      lambda value: (*measures(value), full_lines(value)))
+                      "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, spaceless boolean",
+                      lambda value: (*measures(value), full_lines(value), spaceless(value)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     poor = ((100 * F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words"))
             | (100 * F.col("n_dup_lines") > MOST_DUP_LINES * F.col("n_lines"))
-            | ~F.col("word_chars").between(SHORTEST * F.col("n_words"), LONGEST * F.col("n_words")))
+            | ~(F.col("spaceless") | F.col("word_chars").between(SHORTEST * F.col("n_words"), LONGEST * F.col("n_words"))))
     counts = saved(counts.withColumns({"failed": failed, "poor": failed | poor}))
     hosts = host_verdicts(counts.select(host, F.col("poor").alias("failed")), host, most).withColumnRenamed(host, "_host")
     return (counts.join(hosts, F.col(host).eqNullSafe(F.col("_host")))

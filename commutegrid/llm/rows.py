@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,13 +51,26 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def joinable(frame: DataFrame, rows: int = 10_000) -> DataFrame:
-    """A saved table to join with texts: sent to all tasks if it has few rows, so that the texts needn't move.
+def joinable(frame: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A saved table to join with texts: sent to all tasks if it has few values, so that the texts needn't move.
 
-    With more rows the join shuffles both sides, and adaptive execution splits large keys.
+    Entries of arrays count as values.  With more than ``most`` the join shuffles both sides, and adaptive execution
+    splits large keys.
     """
     frame = saved(frame)
-    return F.broadcast(frame) if frame.count() <= rows else frame
+    arrays = [field.name for field in frame.schema if isinstance(field.dataType, T.ArrayType)]
+    values = sum((F.greatest(F.size(name), F.lit(0)) for name in arrays), F.lit(len(frame.columns)).cast("long"))
+    return F.broadcast(frame) if (frame.agg(F.sum(values)).first()[0] or 0) <= most else frame
+
+
+def share_edge(share: float) -> int:
+    """The 64-bit number below which a share of all hashes lies."""
+    return int(share * 2**64) - 2**63
+
+
+def drawn(share: float, *by: Column | str) -> Column:
+    """Whether a row belongs to a share of all rows, drawn by a hash; even the smallest shares keep their size."""
+    return F.lit(True) if share >= 1 else F.xxhash64(*by) < F.lit(share_edge(share))
 
 
 def overlaps(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:

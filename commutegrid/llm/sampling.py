@@ -49,15 +49,19 @@ def sampled(words: DataFrame, by: list[str], weights: list[str], samples: int =
 
 
 def fingerprint(samples: Column, size: int = PART) -> Column:
-    """Eight hexadecimal digits for each sample."""
-    parts = (F.substring(F.lpad(F.hex(F.xxhash64(samples[at])), 16, "0"), 1, 8) for at in range(size))
-    return F.lower(F.concat(*parts))
+    """A 32-bit number for each sample."""
+    return F.array(*(F.shiftright(F.xxhash64(samples[at]), 32).cast("int") for at in range(size)))
+
+
+def digits(parts: Column) -> Column:
+    """Eight hexadecimal digits for each number in the parts of a fingerprint."""
+    low = F.lit((1 << 32) - 1)
+    return F.lower(F.array_join(F.transform(F.flatten(parts), lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(low)), 8, "0")), ""))
 
 
 def likeness(one: Column, other: Column, size: int = PART) -> Column:
     """The share of samples that two parts of fingerprints have in common: 0 to 1."""
-    same = (F.substring(one, 8 * at + 1, 8) == F.substring(other, 8 * at + 1, 8) for at in range(size))
-    return reduce(lambda a, b: a + b, (x.cast("int") for x in same)) / size
+    return reduce(lambda a, b: a + b, ((one[at] == other[at]).cast("int") for at in range(size))) / size
 
 
 def whole_likeness(one: Column, other: Column) -> Column:
@@ -109,7 +113,8 @@ def compared(docs: DataFrame, ranges: int | None = None, key: str = "doc_id", te
     within a range's task.  The key is a number.  A null text is an empty one.  Rows without a key come first, rows
     with one key follow each other by their texts.  All texts without words have the same fingerprint.
     """
-    ranges = ranges or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Many more ranges than tasks, so that every task gets about as many.
+    ranges = ranges or 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(key, F.coalesce(text, F.lit("")).alias(text))
     rows = with_guests(in_ranges(rows, key, ranges), key, text)
     by_key = Window.partitionBy("_range").orderBy("_guest", key, text)
@@ -149,5 +154,5 @@ def compared(docs: DataFrame, ranges: int | None = None, key: str = "doc_id", te
     return (found.withColumn("_next", following).where(~F.col("_guest"))
             .withColumn("near_edited", whole_likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
             .withColumn("near_next", whole_likeness(F.col("fingerprint"), F.col("_next")))
-            .select(key, "n_chars", "edited_sha256", F.array_join("fingerprint", "").alias("fingerprint"),
-                    F.array_join("edited_fingerprint", "").alias("edited_fingerprint"), "near_edited", "near_next"))
+            .select(key, "n_chars", "edited_sha256", digits(F.col("fingerprint")).alias("fingerprint"),
+                    digits(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next"))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import measured
+from .rows import drawn, measured
 
 BITS = 20
 # Letters lower-cased; ASCII punctuation, digits and control characters separate words.
@@ -49,7 +49,7 @@ def fitted(rows: list[tuple[np.ndarray, int]], passes: int = 5) -> np.ndarray:
     return weights(np.arange(len(z)))
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 8_000, key: str = "doc_id", text: str = "text",
+def train(docs: DataFrame, labels: DataFrame, most: int = 16_000, key: str = "doc_id", text: str = "text",
           label: str = "toxic") -> tuple[np.ndarray, np.ndarray]:
     """Non-zero weights as (features, values), learned from a sample of about ``most`` labelled documents.
 
@@ -59,10 +59,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 8_000, key: str = "doc
     there are no weights, and every score is 0.5.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias("_label"))
-    share = min(1.0, most / max(1, known.count()))
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(share * 1_000_000)
     # About ``most`` rows of two numbers.
-    chosen = docs.select(key, text).join(F.broadcast(known.where(drawn)), key)
+    sample = known.where(drawn(most / max(1, known.count()), F.lit("sample"), key))
+    chosen = docs.select(key, text).join(F.broadcast(sample), key)
     grams = measured(chosen, text, "grams array<int>", lambda value: (np.unique(features(value)),))
     rows = grams.select(F.xxhash64(F.lit("order"), key).alias("order"), "grams", "_label").toArrow().combine_chunks()
     grams, known = rows["grams"].combine_chunks(), rows["_label"].to_numpy()

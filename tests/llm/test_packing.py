@@ -32,6 +32,14 @@ def test_round_trip_and_places(spark):
     assert packing.packed(docs.limit(0), f"{DIR}/byte_bpe_50k.tiktoken").collect() == []
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", "\u2003", " \n"])
+def test_very_long_white_space(space):
+    encode, plain = packing.encoder(f"{DIR}/byte_bpe_50k.tiktoken"), Tokenizer.from_file(f"{DIR}/byte_bpe_50k.json")
+    long = space * (2_000_000 // len(space))
+    for text in (long, f"a{long}", f"{long}b", f"x  y{long}b.{long[:60_000]}<|endoftext|>{long[:70_000]}\x1cz "):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_the_tightest_bin_is_chosen_and_the_fullest_closes():
     bins = packing.OpenBins(10, 2)
     assert [bins.place(n) for n in (6, 7, 3, 4)] == [(0, 0), (1, 0), (1, 7), (0, 6)]

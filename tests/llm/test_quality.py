@@ -39,5 +39,28 @@ def test_a_host_of_junk_fails_by_any_measure(spark):
     assert {r.source for r in found if r.kept} == {f"fine{i}" for i in range(9)}
 
 
+def test_scripts_without_spaces_are_judged_fairly(spark):
+    """Made-up pages: Chinese clauses are long "words", and so is junk in Latin letters."""
+    words, clauses = " ".join(f"word{i}" for i in range(30)), " ".join("語文" * 9 + chr(0x4e00 + i) for i in range(30))
+    rows = [(i, words, f"fine{i % 9}") for i in range(900)]
+    rows += [(1000 + i, text, host) for host, text in (("zh", clauses), ("junk", " ".join(50 * chr(97 + i % 26) for i in range(30)))) for i in range(50)]
+    found = quality.judged(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.source for r in found if r.kept} == {*(f"fine{i}" for i in range(9)), "zh"}
+
+
+def test_host_verdicts_equal_a_plain_version(spark):
+    pages = {f"h{i}": (10 + 7 * i, (3 * i * i) % (9 + 7 * i)) for i in range(12)}
+    rows = [(host, at < bad) for host, (size, bad) in pages.items() for at in range(size)]
+    found = {r.host: r for r in quality.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"), "host", 2.0).collect()}
+    total = sum(size for size, _ in pages.values())
+    mean = sum(bad for _, bad in pages.values()) / total
+    spread = sum(size * (bad / size - mean) ** 2 for size, bad in pages.values()) / total - mean * (1 - mean) * len(pages) / total
+    strength = max(1.0, mean * (1 - mean) / spread - 1)
+    for host, (size, bad) in pages.items():
+        rate = (bad + strength * mean) / (size + strength)
+        assert found[host].rate == pytest.approx(rate)
+        assert found[host].good == (rate / (1 - rate) <= 2 * mean / (1 - mean))
+
+
 def test_empty_table(spark):
     assert quality.judged(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
