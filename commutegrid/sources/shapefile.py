@@ -18,23 +18,29 @@ and blank fields are NULL; numeric fields without decimals are ``int`` up to
 
 from __future__ import annotations
 
-import json
 import re
 import struct
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from pyspark.sql.pandas.types import to_arrow_schema
+
 from ..functions import crs as crs_mod
+from ..functions import text
 from ..functions.geometry import GEOMETRY, with_crs
 from ..functions.text import clean_names
 
-# Decoding runs in Python workers; ship this module with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Decoding runs in Python workers; ship these modules with the task.
+for module in (sys.modules[__name__], text):
+    cloudpickle.register_pickle_by_value(module)
 
 NULL_SHAPE, POINT, POLYLINE, POLYGON = 0, 1, 3, 5
 HEADER_BYTES = 100
@@ -73,78 +79,87 @@ def attribute_schema(header: bytes) -> StructType:
     return StructType([StructField(n, field_type(k, ln, d)) for n, (_, k, ln, d) in zip(names, fields)])
 
 
-def _dbf_records(data: bytes, fields: list[tuple[str, str, int, int]], record_len: int, count: int,
-                 encoding: str) -> list[list | None]:
-    """Values of ``count`` consecutive dBASE records starting at the beginning of ``data``; deleted ones are None."""
-    rows: list[list | None] = []
-    for i in range(count):
-        start = i * record_len
-        rec = data[start:start + record_len]
-        if rec[:1] == b"*":
-            rows.append(None)
-            continue
-        pos, values = 1, []
-        for _, kind, length, decimals in fields:
-            text = rec[pos:pos + length].decode(encoding).rstrip(" \x00")
-            pos += length
-            if kind in ("N", "F"):
-                text = text.strip()
-                values.append(None if text in ("", "*" * len(text)) else
-                              (int(text) if decimals == 0 else float(text)))
-            else:
-                values.append(text if text != "" else None)
-        rows.append(values)
-    return rows
+def _number(text: str, decimals: int) -> int | float | None:
+    text = text.strip()
+    return None if text in ("", "*" * len(text)) else int(text) if decimals == 0 else float(text)
+
+
+def dbf_columns(data: bytes, fields: list[tuple[str, str, int, int]], record_len: int, wanted: list[int],
+                encoding: str) -> tuple[np.ndarray, list[list]]:
+    """Which of the consecutive dBASE records in ``data`` are in use, and these records' values of the wanted fields."""
+    records = np.frombuffer(data, np.uint8).reshape(-1, record_len)
+    used = records[:, 0] != ord("*")
+    starts, columns = np.cumsum([1, *(length for _, _, length, _ in fields)]), []
+    for at in wanted:
+        _, kind, length, decimals = fields[at]
+        cells = np.ascontiguousarray(records[used, starts[at]:starts[at + 1]]).view(f"S{length}").ravel().tolist()
+        texts = [cell.decode(encoding).rstrip(" \x00") for cell in cells]
+        columns.append([_number(text, decimals) for text in texts] if kind in ("N", "F") else [text or None for text in texts])
+    return used, columns
+
+
+def _area2(ring: np.ndarray) -> float:
+    """Twice the signed area of a closed ring."""
+    x, y = (ring - ring[0]).T
+    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1])
 
 
-def _encloses(ring: list[dict], point: dict) -> bool:
+def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
     """Whether a point lies inside a closed ring, by the edges that a ray to its right crosses."""
-    inside = False
-    for a, b in zip(ring, ring[1:]):
-        if (a["y"] > point["y"]) != (b["y"] > point["y"]):
-            inside ^= point["x"] < a["x"] + (point["y"] - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"])
-    return inside
+    crossed = (ring[:-1, 1] > point[1]) != (ring[1:, 1] > point[1])
+    (ax, ay), (bx, by) = ring[:-1][crossed].T, ring[1:][crossed].T
+    return bool(np.count_nonzero(point[0] < ax + (point[1] - ay) * (bx - ax) / (by - ay)) % 2)
 
 
-def _rings_to_polygons(rings: list[list[dict]]) -> list[list[list[dict]]]:
+def _rings_to_polygons(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     """Group shapefile rings (outer clockwise, holes counter-clockwise) into polygons.
 
     Rings come in any order: a hole belongs to the smallest outer ring around it.  A hole without one is an exterior.
     Exteriors become counter-clockwise and holes clockwise.
     """
-    def area2(r):
-        return sum(a["x"] * b["y"] - b["x"] * a["y"] for a, b in zip(r, r[1:]))
-    polygons = [[ring[::-1]] for ring in rings if area2(ring) <= 0]
+    polygons = [[ring[::-1]] for ring in rings if _area2(ring) <= 0]
     shells = list(polygons)
     for ring in rings:
-        if area2(ring) > 0:
+        if _area2(ring) > 0:
             around = [polygon for polygon in shells if any(_encloses(polygon[0], point) for point in ring[:2])]
             if around:
-                min(around, key=lambda polygon: area2(polygon[0])).append(ring[::-1])
+                min(around, key=lambda polygon: _area2(polygon[0])).append(ring[::-1])
             else:
                 polygons.append([ring])
     return polygons
 
 
-def decode_shape(content: bytes) -> dict | None:
-    """One record's geometry as a geometry struct value."""
+def decode_shape(content: bytes) -> tuple[str, list[list[np.ndarray]]] | None:
+    """One record's kind of geometry and its parts: lists of rings or paths, each an array of points."""
     (shape_type,) = struct.unpack("<i", content[:4])
     if shape_type == NULL_SHAPE:
         return None
     if shape_type == POINT:
-        x, y = struct.unpack("<2d", content[4:20])
-        return {"kind": "Point", "parts": [[[{"x": x, "y": y}]]]}
+        return "Point", [[np.frombuffer(content, "<f8", 2, 4).reshape(1, 2)]]
     if shape_type not in (POLYLINE, POLYGON):
         raise ValueError(f"unsupported shape type {shape_type}")
     num_parts, num_points = struct.unpack("<2i", content[36:44])
-    starts = list(struct.unpack(f"<{num_parts}i", content[44:44 + 4 * num_parts])) + [num_points]
-    base = 44 + 4 * num_parts
-    coords = struct.unpack(f"<{2 * num_points}d", content[base:base + 16 * num_points])
-    paths = [[{"x": coords[2 * j], "y": coords[2 * j + 1]} for j in range(a, b)] for a, b in zip(starts, starts[1:])]
+    starts = np.frombuffer(content, "<i4", num_parts, 44)
+    paths = np.split(np.frombuffer(content, "<f8", 2 * num_points, 44 + 4 * num_parts).reshape(-1, 2), starts[1:])
     if shape_type == POLYLINE:
-        return {"kind": "LineString" if len(paths) == 1 else "MultiLineString", "parts": [[p] for p in paths]}
+        return "LineString" if len(paths) == 1 else "MultiLineString", [[path] for path in paths]
     polygons = _rings_to_polygons(paths)
-    return {"kind": "Polygon" if len(polygons) == 1 else "MultiPolygon", "parts": polygons}
+    return "Polygon" if len(polygons) == 1 else "MultiPolygon", polygons
+
+
+def geometry_column(shapes: list[tuple[str, list[list[np.ndarray]]] | None]) -> pa.StructArray:
+    """Decoded shapes as one Arrow column; the points of all of them are laid out in one piece."""
+    def nested(values: pa.Array, groups: list) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, groups)]), pa.int32()), values)
+
+    parts = [shape[1] if shape else [] for shape in shapes]
+    rings = list(chain.from_iterable(parts))
+    paths = list(chain.from_iterable(rings))
+    x, y = np.concatenate([np.zeros((0, 2)), *paths]).T
+    points = pa.StructArray.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
+    column = nested(nested(nested(points, paths), rings), parts)
+    kinds = pa.array([shape and shape[0] for shape in shapes], pa.string())
+    return pa.StructArray.from_arrays([kinds, column], ["kind", "parts"], mask=pa.array([shape is None for shape in shapes], pa.bool_()))
 
 
 def arrow_uri(path: str) -> str:
@@ -167,40 +182,39 @@ def read_bytes(path: str, offset: int, length: int) -> bytes:
         return f.read_at(max(length, 0), offset)
 
 
-def decode_range(shp: str, shx: str, dbf: str, encoding: str, start: int, count: int) -> list[list]:
-    """Records ``start`` .. ``start + count - 1`` of one part, as (attribute values..., geometry).
+def decode_range(shp: str, shx: str, dbf: str, encoding: str, start: int, count: int, schema: pa.Schema) -> pa.RecordBatch:
+    """Records ``start`` .. ``start + count - 1`` of one part, with the columns of ``schema`` alone.
 
     The ``.shx`` index gives each record's offset and length, so only the
-    bytes of these records are read from ``.shp``; ``.dbf`` records have a
-    fixed length and are read as one slice.  Deleted records are skipped.
+    bytes of these records are read from ``.shp``, and none without a geometry
+    column; ``.dbf`` records have a fixed length and are read as one slice.
+    Deleted records are skipped.
     """
-    index = read_bytes(shx, HEADER_BYTES + 8 * start, 8 * count)
-    entries = [struct.unpack(">2i", index[i:i + 8]) for i in range(0, len(index) - 7, 8)]
-    if not entries:
-        return []
-    first = 2 * entries[0][0]
-    shp_bytes = read_bytes(shp, first, 2 * entries[-1][0] + 8 + 2 * entries[-1][1] - first)
-    geoms = [decode_shape(shp_bytes[2 * off - first + 8:2 * off - first + 8 + 2 * words]) for off, words in entries]
     n_dbf, header_len, record_len = struct.unpack("<IHH", read_bytes(dbf, 4, 8))
     fields = dbf_fields(read_bytes(dbf, 0, header_len))
-    if n_dbf < start + len(entries):
+    if n_dbf < start + count:
         raise ValueError(f"{dbf} has {n_dbf} records, fewer than its shapes")
-    n = len(entries)
-    attrs = _dbf_records(read_bytes(dbf, header_len + start * record_len, n * record_len), fields, record_len, n,
-                         encoding)
-    return [values + [geom] for values, geom in zip(attrs, geoms) if values is not None]
-
-
-def _decode_ranges(batches, names: list[str]):
-    for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
+    names = clean_names([field[0] for field in fields])
+    wanted = [name for name in schema.names if name != "geometry"]
+    used, values = dbf_columns(read_bytes(dbf, header_len + start * record_len, count * record_len), fields, record_len,
+                               [names.index(name) for name in wanted], encoding)
+    columns = dict(zip(wanted, values, strict=True))
+    if "geometry" in schema.names:
+        index = np.frombuffer(read_bytes(shx, HEADER_BYTES + 8 * start, 8 * count), ">i4").reshape(-1, 2).astype(np.int64) * 2
+        first, end = int(index[0, 0]), int(index[-1].sum()) + 8
+        data = read_bytes(shp, first, end - first)
+        columns["geometry"] = geometry_column([decode_shape(data[at - first + 8:at - first + 8 + size]) for at, size in index[used].tolist()])
+    return pa.RecordBatch.from_arrays([columns[field.name] if field.name == "geometry" else pa.array(columns[field.name], field.type)
+                                       for field in schema], schema.names)
+
+
+def _decode_ranges(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in batch.to_pylist():
             encoding = "latin-1"
-            if r.cpg is not None:
-                encoding = read_bytes(r.cpg, 0, 64).decode("ascii").strip() or "utf-8"
-            rows = decode_range(r.shp, r.shx, r.dbf, encoding, int(r.start), int(r.count))
-            out.extend(v[:-1] + [None if v[-1] is None else json.dumps(v[-1])] for v in rows)
-        yield pd.DataFrame(out, columns=names) if out else pd.DataFrame({n: [] for n in names})
+            if part["cpg"] is not None:
+                encoding = read_bytes(part["cpg"], 0, 64).decode("ascii").strip() or "utf-8"
+            yield decode_range(part["shp"], part["shx"], part["dbf"], encoding, part["start"], part["count"], schema)
 
 
 def _wkt_parameters(text: str) -> dict[str, float]:
@@ -226,14 +240,16 @@ def crs_from_wkt(wkt: str) -> str:
     raise ValueError("unsupported coordinate system in .prj")
 
 
-def read_shapefile(spark: SparkSession, path: str, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
+def read_shapefile(spark: SparkSession, path: str, records_per_task: int = RECORDS_PER_TASK,
+                   columns: list[str] | None = None) -> DataFrame:
     """Read the shapefile parts below ``path`` into a feature table tagged with its coordinate system.
 
     Files are listed without their contents.  Each part's record count comes
     from the size of its ``.shx`` index, and the part is cut into ranges of at
     most ``records_per_task`` records; every range is decoded by one task that
     reads only its own slices of the files.  The driver reads the attribute
-    header of one ``.dbf`` and the ``.prj`` text.
+    header of one ``.dbf`` and the ``.prj`` text.  With ``columns``, only these
+    are decoded, and shapes are left unread without ``geometry``.
     """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
                .select("path", "length",
@@ -267,10 +283,9 @@ def read_shapefile(spark: SparkSession, path: str, records_per_task: int = RECOR
               .drop("records"))
     # One task per range; the range table is small, so it is counted to set the partitions exactly.
     ranges = ranges.repartition(max(ranges.count(), 1))
-    schema = StructType(list(attrs.fields) + [StructField("geometry_json", StringType())])
-    names = schema.names
-    # Geometry crosses the Python boundary as JSON text: nested arrays of uneven
-    # length do not convert to pandas cells.
-    decoded = ranges.mapInPandas(lambda it: _decode_ranges(it, names), schema)
-    table = decoded.select(*attrs.names, F.from_json("geometry_json", GEOMETRY).alias("geometry"))
-    return with_crs(table, "geometry", crs)
+    schema = StructType([*attrs.fields, StructField("geometry", GEOMETRY)])
+    if columns is not None:
+        schema = StructType([schema[name] for name in columns])
+    arrow = to_arrow_schema(schema)
+    table = ranges.select("shp", "shx", "dbf", "cpg", "start", "count").mapInArrow(lambda it: _decode_ranges(it, arrow), schema)
+    return with_crs(table, "geometry", crs) if "geometry" in schema.names else table

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pyarrow.parquet as pq
+
 from commutegrid import jobs
-from commutegrid.plans import corridor, network, routes
+from commutegrid.functions import crs
+from commutegrid.plans import corridor, layers, network, routes
 
 STOP_ROUTES = "stop_name string, route_id string, service_type string, lon double, lat double, x double, y double"
 
@@ -67,3 +71,23 @@ def test_map_layers_are_complete_features(spark, data_root):
     labels = sorted((r.label or "", r.lon, r.lat) for r in jobs.corridor_stops(spark, folder).collect())
     assert sorted((f["properties"].get("label") or "", *f["geometry"]["coordinates"]) for f in layers.get("corridor_stops", [])) == labels
     assert all(f["type"] == "Feature" and f["geometry"]["coordinates"] for found in layers.values() for f in found)
+
+
+def test_a_map_window_reads_few_files(spark, tmp_path):
+    """By the boxes that each file's footer gives, a small window can skip most files."""
+    places = np.random.default_rng(2).uniform((-81, 40), (-79, 41), (3000, 2))
+    stops = spark.createDataFrame([(at, float(x), float(y)) for at, (x, y) in enumerate(places)] + [(-1, None, None)], "id long, lon double, lat double")
+    path, window = tmp_path / "stops", (-80.1, 40.4, -80.0, 40.45)
+    layers.write_feature_table(layers.points_layer(stops, "lon", "lat", crs.LONLAT), str(path), files=40)
+    found = {r.id for r in layers.read_window(spark, str(path), *window).collect()}
+    assert found == {at for at, (x, y) in enumerate(places) if window[0] <= x <= window[2] and window[1] <= y <= window[3]}
+
+    def meets(file):
+        footer = pq.read_metadata(file)
+        groups = [footer.row_group(at) for at in range(footer.num_row_groups)]
+        ranges = [{c.path_in_schema: c.statistics for c in map(group.column, range(group.num_columns))} for group in groups]
+        return any(r["bbox.xmin"].min <= window[2] and r["bbox.xmax"].max >= window[0] and r["bbox.ymin"].min <= window[3]
+                   and r["bbox.ymax"].max >= window[1] for r in ranges if r["bbox.xmin"].has_min_max)
+
+    files = sorted(path.glob("*.parquet"))
+    assert len(files) >= 35 and 1 <= sum(map(meets, files)) <= 6
