@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 
 from commutegrid import jobs
@@ -36,6 +39,32 @@ def test_no_changes_where_a_direct_route_runs(spark, data_root):
     assert all(found[pair] == found[pair[::-1]] for pair in found if pair[::-1] in found)
 
 
+def test_gains_of_through_routes_equal_a_plain_version(spark):
+    """A made-up network of ten routes whose stops lie on a line; neighbours within 200 m meet."""
+    draw = random.Random(3)
+    stops = [(str(route), float(draw.randrange(0, 4000, 100)), 0.0) for route in range(10) for _ in range(3)]
+    near = {(str(draw.randrange(10)), f"t{tract}") for tract in range(12) for _ in range(draw.randrange(3))}
+    flows = [(f"t{h}", f"t{w}", draw.choice([1, 5, None])) for h in range(13) for w in range(13) if h != w]
+    meetings = transfers.route_meetings(spark.createDataFrame(stops, "route_id string, x double, y double"), 200.0)
+    levels = transfers.routes_by_changes(spark.createDataFrame(sorted(near), "route_id string, geoid string"), meetings)
+    table = spark.createDataFrame(flows, "h_tract string, w_tract string, commuters bigint")
+    found = {(r.route_a, r.route_b): (r.flows, r.gained_commuters) for r in transfers.through_route_gains(table, levels, meetings).collect()}
+
+    at = {tract: {route for route, of in near if of == tract} for _, tract in near}
+    meet = {(a, b) for a, x, _ in stops for b, y, _ in stops if a < b and abs(x - y) <= 200}
+    count, total, gained = Counter(), Counter(), set()
+    for h, w, commuters in flows:
+        home, work = at.get(h, set()), at.get(w, set())
+        for a, b in meet if commuters is not None and not home & work else ():
+            if (a in home and b in work) or (b in home and a in work):
+                count[a, b] += 1
+                total[a, b] += commuters
+                gained.add((h, w))
+    assert found == {pair: (count[pair], total[pair]) for pair in count} and found
+    changes = transfers.flow_transfers(table, levels).filter("commuters IS NOT NULL AND transfers = 1").collect()
+    assert {(r.h_tract, r.w_tract) for r in changes} == gained
+
+
 def test_nearest_stop_however_far(spark):
     # The two ends of a published test line of 54,972.271 m; the other points lie on a stop and across the date line.
     point = (-(37 + 57 / 60 + 3.7203 / 3600), 144 + 25 / 60 + 29.5244 / 3600)
