@@ -22,6 +22,7 @@ from .plans import flows as fl
 from .plans import layers as lay
 from .plans import network as net
 from .plans import outline as out_mod
+from .plans import ranking as rnk
 from .plans import repair as rep
 from .plans import upsert as ups
 from .session import new_output_dir, shared_dir
@@ -29,6 +30,7 @@ from .streaming import work_totals as wt
 from .plans import routes as rt
 from .plans import service as srv
 from .plans import spacing as spc
+from .plans import territory as ter
 from .plans import transfers as trf
 from .sources import shapefile as shp
 from .sources.tables import LODES_OD_COLUMNS, Tables, read_published, read_published_counts
@@ -185,6 +187,12 @@ def unmapped_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.unmapped_blocks(_block_flows(t), t.block_xwalk)
 
 
+def block_tract_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks that lie outside the tract they are assigned to, with the commuters that this misplaces."""
+    t = Tables(spark, data_dir)
+    return ter.block_tract_mismatch(t.block_xwalk, t.tract_shapes, _block_flows(t))
+
+
 def flow_size_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of block-flow sizes per work tract."""
     t = Tables(spark, data_dir)
@@ -250,6 +258,22 @@ def route_pattern_lines(spark: SparkSession, data_dir: str, pattern: str = "^6|7
     return net.route_pattern_lines(net.prepare_lines(Tables(spark, data_dir).route_lines), pattern)
 
 
+def route_miles_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles of each route in each tract; a null tract stands for what lies outside all."""
+    t = Tables(spark, data_dir)
+    return ter.route_miles_by_tract(net.prepare_lines(t.route_lines), t.tract_shapes)
+
+
+def stop_places(spark: SparkSession, data_dir: str, place_m: float = ter.PLACE_M) -> DataFrame:
+    """Stops merged into places; ``stops`` and ``places`` are stored, and ``place`` leads from one to the other."""
+    t, folder = Tables(spark, data_dir), new_output_dir(spark, "stop_places")
+    stops = _stops_lonlat_albers(t).checkpoint()
+    ter.stops_with_place(stops, place_m).drop("x", "y").write.parquet(f"{folder}/stops")
+    placed = spark.read.parquet(f"{folder}/stops")
+    ter.stop_places(placed, net.max_routes_count(t.transit_stops)).write.parquet(f"{folder}/places")
+    return spark.read.parquet(f"{folder}/places").drop("place")
+
+
 def stops_to_albers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops reprojected from state-plane feet to California Albers metres."""
     stops = net.prepare_stops(Tables(spark, data_dir).transit_stops, target_crs=crs_mod.CA_ALBERS.name,
@@ -438,6 +462,14 @@ def route_cut_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return srv.route_cut_impact(_flows_between_tracts(t), _incidence(t), _stop_routes(t))
 
 
+def core_route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes in the order in which each adds the most directly carried commuters to those before it."""
+    t = Tables(spark, data_dir)
+    shared_dir(spark)
+    flows = _flows_between_tracts(t).filter(F.col("commuters") > 0)
+    return rnk.core_route_ranking(cov.with_shared_routes(flows, srv.named_routes(_incidence(t))))
+
+
 def tract_job_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracts and jobs within reach of each tract by one route."""
     t = Tables(spark, data_dir)

@@ -177,22 +177,25 @@ def top_flows(area_flows: DataFrame, n: int = 100) -> DataFrame:
     return cand.filter(F.col("commuters") >= least).select("h_tract", "w_tract", "commuters")
 
 
-def unmapped_blocks(flows: DataFrame, xwalk: DataFrame) -> DataFrame:
-    """Blocks with no crosswalk row and the commuters they send and receive.
-
-    Both ends are summed per block first (map-side partial aggregation), so the
-    anti-join meets one row per block.
-    """
+def block_commuters(flows: DataFrame) -> DataFrame:
+    """Per ``block``: the commuters who live there and those who work there; unknown counts are left out."""
     known = flows.filter(F.col("commuters").isNotNull())
     ends = known.select(F.explode(F.array(
         F.struct(F.col("h_geocode").alias("block"), F.col("commuters").alias("home"),
                  F.lit(0).cast("bigint").alias("work")),
         F.struct(F.col("w_geocode").alias("block"), F.lit(0).cast("bigint").alias("home"),
                  F.col("commuters").alias("work")))).alias("e")).select("e.*")
-    per_block = ends.groupBy("block").agg(F.sum("home").alias("home_commuters"),
-                                          F.sum("work").alias("work_commuters"))
+    return ends.groupBy("block").agg(F.sum("home").alias("home_commuters"), F.sum("work").alias("work_commuters"))
+
+
+def unmapped_blocks(flows: DataFrame, xwalk: DataFrame) -> DataFrame:
+    """Blocks with no crosswalk row and the commuters they send and receive.
+
+    Both ends are summed per block first (map-side partial aggregation), so the
+    anti-join meets one row per block.
+    """
     cw = xwalk.select(F.col("tabblk2010").alias("block"))
-    return per_block.join(cw, "block", "left_anti").select(
+    return block_commuters(flows).join(cw, "block", "left_anti").select(
         "block", F.col("home_commuters").cast("bigint"), F.col("work_commuters").cast("bigint"))
 
 
@@ -230,7 +233,7 @@ def home_blocks_approx(od: DataFrame, xwalk: DataFrame, lg_k: int = 13) -> DataF
 __all__ = [
     "block_flows", "od_count_quarantine", "tract_flows", "area_tract_flows", "tract_residents",
     "tract_jobs", "tract_totals", "census_wide", "census_tracts_wide", "tract_profile", "tract_centroids",
-    "profile_centroids", "top_flows", "unmapped_blocks",
+    "profile_centroids", "top_flows", "block_commuters", "unmapped_blocks",
     "flow_size_quantiles_approx", "home_blocks_approx", "strip_space",
 ]
 
