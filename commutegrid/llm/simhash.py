@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components, joined
+from ..operators.components import components
+from .components import joined
 from .rows import measured, saved
 
 SEED = 42

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .components import components, joined
+from ..operators.components import components
+from .components import joined
 from .rows import joinable, saved
 from .whitening import usable
 
