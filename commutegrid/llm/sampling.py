@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from .rows import SPACES
 
 # Samples of a fingerprint, and of each of its parts.  A part is sampled at once, from hashes of its own.
-SAMPLES, PART = 128, 16
+SAMPLES, PART = 128, 8
 HALF = float(1 << 32)
+# The smallest value among n words is exponentially distributed with rate n, so it exceeds FAR / n once in 10^15 samples.
+FAR = 35.0
 
 
 def _halves(number: Column) -> tuple[Column, Column]:
@@ -25,27 +27,25 @@ def _halves(number: Column) -> tuple[Column, Column]:
     return ((F.shiftrightunsigned(number, 32) + 0.5) / HALF, (number.bitwiseAND(F.lit((1 << 32) - 1)) + 0.5) / HALF)
 
 
-def _values(word: Column, sample: int, weights: list[Column]) -> list[Column]:
-    """The logarithm of the value that a word has in a sample, for each of its logarithmic weights.
-
-    The value is a function of the word and its rounded weight, so it stands for the two.
-    """
-    (a, b), (c, d), (shift, _) = (_halves(F.xxhash64(word, F.lit(3 * sample + part))) for part in range(3))
-    step, start = -F.ln(a * b), F.ln(-F.ln(c * d))
-    return [start - step * (F.floor(weight / step + shift) - shift + 1) for weight in weights]
-
-
 def sampled(words: DataFrame, by: list[str], weights: list[str], samples: int = PART) -> DataFrame:
     """For each group: an array of ``samples`` numbers in place of each weight column.
 
     ``words`` has a row for each word's hash (``word``) in a group, with logarithms of its weights; null leaves a word
-    out.
+    out.  The logarithm of a word's value in a sample is a function of the word and its rounded weight, so it stands for
+    the two.  ``reach`` bounds what matters: multiplication alone shows that most words have a larger value, and these
+    take no logarithms.
     """
-    names = [(weight, f"_{weight}_{sample}") for sample in range(samples) for weight in weights]
-    values = [value for sample in range(samples) for value in _values(F.col("word"), sample, [*map(F.col, weights)])]
-    least = [F.min(value).alias(name) for (_, name), value in zip(names, values, strict=True)]
-    arrays = [F.array(*(name for of, name in names if of == weight)).alias(weight) for weight in weights]
-    return words.groupBy(*by).agg(*least).select(*by, *arrays)
+    steps, least = [], []
+    for sample in range(samples):
+        (a, b), (c, d), (shift, _) = (_halves(F.xxhash64("word", F.lit(3 * sample + part))) for part in range(3))
+        near = (1 - c * d) * (a * b) <= F.col("reach")
+        steps += [F.when(near, value).alias(f"_{name}_{sample}")
+                  for name, value in (("step", -F.ln(a * b)), ("start", F.ln(-F.ln(c * d))), ("shift", shift))]
+        step, start, shift = (F.col(f"_{name}_{sample}") for name in ("step", "start", "shift"))
+        least += [F.min(start - step * (F.floor(F.col(weight) / step + shift) - shift + 1)).alias(f"_{weight}_{sample}")
+                  for weight in weights]
+    arrays = [F.array(*(f"_{weight}_{sample}" for sample in range(samples))).alias(weight) for weight in weights]
+    return words.select(*by, *weights, *steps).groupBy(*by).agg(*least).select(*by, *arrays)
 
 
 def fingerprint(samples: Column, size: int = PART) -> Column:
@@ -129,16 +129,20 @@ def compared(docs: DataFrame, ranges: int | None = None, key: str = "doc_id", te
     plain = F.translate("_head", SPACES, " " * len(SPACES))
     shared = F.length("_head") - F.length(F.substring_index(plain, " ", -1))
 
-    def part(words: Column, own: int, edited: int) -> Column:
-        return F.struct(words.alias("words"), F.lit(own).alias("own"), F.lit(edited).alias("edited"))
-
-    parts = F.array(part(F.substring("_head", F.lit(1), shared), 1, 1),
-                    part(F.substring(text, shared + 1, n), 1, 0),
-                    part(F.concat(F.substring("_head", shared + 1, n), "_tail"), 0, 1))
-    words = (rows.select("_range", "_row", F.explode(parts).alias("part"))
-             .select("_range", "_row", "part.own", "part.edited", F.explode(F.split("part.words", f"[{SPACES}]+")).alias("word"))
+    texts = {"_both": F.substring("_head", F.lit(1), shared), "_own": F.substring(text, shared + 1, n),
+             "_edited": F.concat(F.substring("_head", shared + 1, n), "_tail")}
+    rows = rows.select("_range", "_row", *(F.split(words, f"[{SPACES}]+").alias(name) for name, words in texts.items()))
+    # Each of the two lists may begin and end with an empty word.
+    totals = [(F.size("_both") + F.size(side) - 4).alias(f"{side}_words") for side in ("_own", "_edited")]
+    parts = F.array(*(F.struct(F.col(name).alias("words"), F.lit(own).alias("own"), F.lit(edited).alias("edited"))
+                      for name, own, edited in (("_both", 1, 1), ("_own", 1, 0), ("_edited", 0, 1))))
+    words = (rows.select("_range", "_row", *totals, F.explode(parts).alias("part"))
+             .select("_range", "_row", "_own_words", "_edited_words", "part.own", "part.edited", F.explode("part.words").alias("word"))
              .where("word <> ''").groupBy("_range", "_row", F.xxhash64("word").alias("word"))
-             .agg(*(F.ln(F.nullif(F.sum(side), F.lit(0))).alias(side) for side in ("own", "edited"))))
+             .agg(*(F.sum(side).alias(side) for side in ("own", "edited")), *(F.max(f"_{side}_words").alias(f"_{side}_words") for side in ("own", "edited"))))
+    shares = [F.when(F.col(f"_{side}_words") > 0, F.col(side) / F.col(f"_{side}_words")).otherwise(float("inf")) for side in ("own", "edited")]
+    words = words.select("_range", "_row", "word", (FAR * F.greatest(*shares)).alias("reach"),
+                         *(F.ln(F.nullif(side, F.lit(0))).alias(side) for side in ("own", "edited")))
     parts = SAMPLES // PART
     words = (words.select("*", F.explode(F.array(*map(F.lit, range(parts)))).alias("_part"))
              .withColumn("word", F.xxhash64("word", "_part")))
