@@ -52,7 +52,11 @@ RECORDS_PER_TASK = 20_000
 
 
 def dbf_fields(header: bytes) -> list[tuple[str, str, int, int]]:
-    """(name, type, length, decimals) of every field described in a dBASE III header."""
+    """(name, type, length, decimals) of every field described in a dBASE III header.
+
+    Texts of more than 255 bytes have the upper byte of their length where numbers have their decimals.  Some files put other
+    things there, so the length of a whole record tells which reading is meant.
+    """
     fields = []
     pos = 32
     while pos < len(header) and header[pos] != 0x0D:
@@ -60,6 +64,9 @@ def dbf_fields(header: bytes) -> list[tuple[str, str, int, int]]:
         name = raw[:11].split(b"\x00", 1)[0].decode("ascii").strip()
         fields.append((name, chr(raw[11]), raw[16], raw[17]))
         pos += 32
+    if 1 + sum(length for _, _, length, _ in fields) != struct.unpack("<H", header[10:12])[0]:
+        fields = [(name, kind, length + 256 * decimals, 0) if kind == "C" else (name, kind, length, decimals)
+                  for name, kind, length, decimals in fields]
     return fields
 
 
