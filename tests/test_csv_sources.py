@@ -51,3 +51,12 @@ def test_typed_reader_applies_the_schema(spark, tmp_path):
     df = read_csv_typed(spark, str(path), "code string, name string, share double")
     assert df.dtypes == [("code", "string"), ("name", "string"), ("share", "double")]
     assert sorted(map(tuple, df.collect())) == [("00123", "Main St, North", 0.25), ("00456", "Elm", None)]
+
+
+def test_rows_are_repeats_only_if_all_texts_agree(spark):
+    """Made-up counts with commas and nulls in different places, which would look alike if they were only joined."""
+    rows = [("h", "w", "2", "1,2", None, "2020"), ("h", "w", "2", "1", "2", "2020"), ("h", "w", "2", None, "1,2", "2020"),
+            ("h", "w", "2", "1", "2", "2020"), ("h", "w", "9", "1", "2", "2019")]
+    od = spark.createDataFrame(rows, "h_geocode string, w_geocode string, s000 string, sa01 string, sa02 string, createdate string")
+    for place in (("h_geocode", "w_geocode"), ("h_geocode",)):
+        assert [r.commuters for r in block_flows(od, place).collect()] == [6]
