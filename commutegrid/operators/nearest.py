@@ -1,10 +1,10 @@
 """Nearest-match joins: for each point the closest of many others, however far.
 
-The others are sorted into cubic cells of several sizes, each four times as wide as the next smaller one.
-The search starts with the one cell that holds all of them and goes down a size at a time.  An occupied cell holds something
-no further away than its farthest corner, so the least such distance bounds the nearest match, and cells whose closest
-corner lies beyond that bound are left out before they are opened.  A point therefore meets only what lies about as far
-away as its nearest match, and a point far outside a city doesn't meet all that the city holds.
+Points and others are sorted into cubic cells of several sizes, each twice as wide as the next smaller one.  The search goes
+from cells that hold everything down a size at a time, on both sides at once.  Two cells hold nothing further apart than
+their farthest corners, so the least such distance bounds the nearest match of all points in a cell, and cells that lie
+wholly beyond that bound are left out before they are opened.  Points of one smallest cell share the search and compare
+only the few others that are left.
 """
 
 from __future__ import annotations
@@ -17,27 +17,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Each size of cell is this many times the next smaller one.
-STEP = 4
+STEP = 2
 _HELPER = "_near_"
 
 
-def _outside(place: Column, low: Column, side: float) -> Column:
-    """How far a coordinate lies outside a cell's range."""
-    return F.greatest(F.lit(0.0), low - place, place - low - side)
-
-
-def _across(place: Column, low: Column, side: float) -> Column:
-    """How far a coordinate lies from the far end of a cell's range."""
-    return F.greatest(F.abs(place - low), F.abs(place - low - side))
-
-
 def nearest_join(points: DataFrame, others: DataFrame, coords: list[str], other_coords: list[str], key: str,
                  smallest: float = 500.0) -> DataFrame:
     """Each point with the nearest row of ``others``, and ``distance``, the straight line between them.
 
     ``coords`` and ``other_coords`` name the coordinate columns of each side in one plane or space; names must not clash.
-    ``key`` tells points apart.  Of equally near rows the one with the least coordinates is taken, then the least in
-    its other columns.  Points without coordinates, and all points if there are no others, are left out.  Cells have
+    ``key`` names a column that no point lacks.  Of equally near rows the one with the least coordinates is taken, then the
+    least in its other columns.  Points without coordinates, and all points if there are no others, are left out.  Cells have
     sides of ``smallest`` at least.
     """
     dims = range(len(coords))
@@ -54,28 +44,37 @@ def nearest_join(points: DataFrame, others: DataFrame, coords: list[str], other_
                                   for name, start, cell in zip(other_coords, starts, cells, strict=True)))
     occupied = located.select(*cells).distinct()
 
-    found = points.dropna(subset=coords).select("*", *(F.lit(0).cast("long").alias(cell) for cell in cells))
-    of_point = Window.partitionBy(key)
+    boxes = [f"{name}box" for name in cells]
+    placed = points.dropna(subset=[key, *coords]).select("*", *(
+        F.floor((F.col(name) - start) / smallest).alias(box) for name, start, box in zip(coords, starts, boxes, strict=True)))
+    # The search reads the cells with points once for each size.
+    wanted = placed.select(*boxes).distinct().checkpoint()
+
+    def sized(table: DataFrame, names: list[str], level: int) -> DataFrame:
+        """The cells of a size, and the next larger ones that hold them as ``{name}up``."""
+        wide = table.select(*(F.floor(F.col(name) / STEP**level).alias(f"{name}in") for name in names)).distinct()
+        return wide.select("*", *(F.floor(F.col(f"{name}in") / STEP).alias(f"{name}up") for name in names))
+
+    found = sized(wanted, boxes, levels).crossJoin(F.broadcast(sized(occupied, cells, levels)))
+    found = found.select(*(F.col(f"{name}in").alias(name) for name in (*boxes, *cells)))
     for level in range(levels - 1, -1, -1):
-        side = smallest * STEP**level
-        # The cells of this size, by the larger cell that holds them; all are within the first one.
-        own = [F.floor(F.col(cell) / STEP**level) for cell in cells]
-        inner = occupied.select(*(cell.alias(f"{name}in") for cell, name in zip(own, cells, strict=True))).distinct()
-        above = [F.floor(F.col(f"{name}in") / STEP) if level < levels - 1 else F.lit(0).cast("long") for name in cells]
-        inner = inner.select("*", *(cell.alias(f"{name}up") for cell, name in zip(above, cells, strict=True)))
-        found = found.join(inner, [F.col(name) == F.col(f"{name}up") for name in cells])
-        lows = [F.col(f"{name}in") * side + start for name, start in zip(cells, starts, strict=True)]
-        least, most = (reduce(add, (part(F.col(name), low, side) ** 2 for name, low in zip(coords, lows, strict=True)))
-                       for part in (_outside, _across))
-        # A little room for rounding keeps the bound safe.
-        found = (found.select(*points.columns, *(F.col(f"{name}in").alias(name) for name in cells),
-                              least.alias(f"{_HELPER}least"), F.min(most).over(of_point).alias(f"{_HELPER}bound"))
-                 .where(F.col(f"{_HELPER}least") <= F.col(f"{_HELPER}bound") * (1 + 1e-9) + 1e-6)
-                 .drop(f"{_HELPER}least", f"{_HELPER}bound"))
-    located = located.withColumnsRenamed({name: f"{name}of" for name in cells})
-    pairs = found.join(located, [F.col(name) == F.col(f"{name}of") for name in cells])
-    distance = F.sqrt(reduce(add, ((F.col(a) - F.col(b)) ** 2 for a, b in zip(coords, other_coords, strict=True))))
+        for table, names in ((wanted, boxes), (occupied, cells)):
+            found = found.join(sized(table, names, level), [F.col(name) == F.col(f"{name}up") for name in names])
+        found = found.select(*(F.col(f"{name}in").alias(name) for name in (*boxes, *cells)))
+        # Distances are counted in sides of these cells.
+        steps = [F.abs(F.col(box) - F.col(cell)) for box, cell in zip(boxes, cells, strict=True)]
+        least = reduce(add, (F.greatest(step - 1, F.lit(0)) * F.greatest(step - 1, F.lit(0)) for step in steps))
+        most = reduce(add, ((step + 1) * (step + 1) for step in steps))
+        bound = F.min(most).over(Window.partitionBy(*boxes))
+        found = found.select("*", (least <= bound).alias(f"{_HELPER}open")).where(f"{_HELPER}open").drop(f"{_HELPER}open")
     rest = [name for name in others.columns if name not in other_coords]
-    match = F.struct(distance.alias("distance"), *other_coords, *rest)
-    best = pairs.groupBy(key).agg(F.min(F.struct(match.alias("match"), F.struct(*(c for c in points.columns if c != key)).alias("own"))).alias("best"))
-    return best.select(key, "best.own.*", "best.match.*").select(*points.columns, *others.columns, "distance")
+    near = found.join(located, cells).groupBy(*boxes).agg(F.collect_list(F.struct(*other_coords, *rest)).alias(f"{_HELPER}others"))
+
+    def match(other: Column) -> Column:
+        steps = [F.col(a) - other[b] for a, b in zip(coords, other_coords, strict=True)]
+        apart = F.sqrt(reduce(add, (step * step for step in steps)))
+        return F.struct(apart.alias("distance"), *(other[name].alias(name) for name in (*other_coords, *rest)))
+
+    best = F.array_min(F.transform(f"{_HELPER}others", match)).alias(f"{_HELPER}best")
+    return (placed.join(near, boxes).select(*points.columns, F.inline(F.array(best)))
+            .select(*points.columns, *others.columns, "distance"))

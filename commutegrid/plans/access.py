@@ -10,6 +10,8 @@ from ..operators.nearest import nearest_join
 from ..operators.spatial_join import with_earth_xyz
 
 NEAR_M = 700.0
+# Blocks in one cell of this width share the search for their nearest stops.
+CELL_M = 200.0
 
 
 def surface_distance(chord: Column, lon: str, lat: str, other_lon: str, other_lat: str) -> Column:
@@ -36,7 +38,7 @@ def nearest_stops(points: DataFrame, stops: DataFrame, key: str) -> DataFrame:
     # The search reads the stops several times, once for each size of cell.
     placed = with_earth_xyz(stops, "stop_lon", "stop_lat", "stop_").checkpoint()
     found = nearest_join(with_earth_xyz(points.select(key, "lon", "lat"), "lon", "lat", "point_"), placed,
-                         ["point_x", "point_y", "point_z"], ["stop_x", "stop_y", "stop_z"], key)
+                         ["point_x", "point_y", "point_z"], ["stop_x", "stop_y", "stop_z"], key, CELL_M)
     return found.select(key, surface_distance(F.col("distance"), "lon", "lat", "stop_lon", "stop_lat").alias("distance"))
 
 
