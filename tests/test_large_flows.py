@@ -24,3 +24,12 @@ def test_block_flows_are_dealt_into_the_partitions_that_a_large_table_needs(spar
     found = flows.block_flows(_commuting(spark, [(f"h{at}", "w", "2") for at in range(50)]))
     assert found.rdd.getNumPartitions() == 21
     assert found.count() == 50
+
+
+def test_a_home_tract_that_is_there_is_not_looked_up_again(spark):
+    crosswalk = spark.createDataFrame([("a", "A"), ("b", "A"), ("w", "W")], "tabblk2010 string, trct string")
+    counted = flows.block_flows(_commuting(spark, [("a", "w", "2"), ("b", "w", "3"), ("lost", "w", "4")]), ("h_geocode",))
+    placed = flows.with_home_tract(counted, crosswalk)
+    assert {(row.h_geocode, row.h_tract) for row in placed.collect()} == {("a", "A"), ("b", "A"), ("lost", None)}
+    other = spark.createDataFrame([("w", "W")], "tabblk2010 string, trct string")
+    assert set(map(tuple, flows.tract_flows(placed, other).collect())) == {("A", "W", 5), (None, "W", 4)}
