@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from commutegrid.plans import flows
+from commutegrid.plans import flows, transfers
 from commutegrid.session import more_partitions
 from commutegrid.sources.tables import LODES_OD_COLUMNS
 
@@ -33,3 +33,15 @@ def test_a_home_tract_that_is_there_is_not_looked_up_again(spark):
     assert {(row.h_geocode, row.h_tract) for row in placed.collect()} == {("a", "A"), ("b", "A"), ("lost", None)}
     other = spark.createDataFrame([("w", "W")], "tabblk2010 string, trct string")
     assert set(map(tuple, flows.tract_flows(placed, other).collect())) == {("A", "W", 5), (None, "W", 4)}
+
+
+def test_changes_are_found_without_a_row_for_each_route(spark, capsys):
+    levels = spark.createDataFrame([("A", ["A", "B"], [["1", "2"], ["3"], ["4"]]), ("C", ["C"], [["3", "4"], ["1", "2"]]),
+                                    ("D", ["D"], [["9"]])], "route_set string, tracts array<string>, levels array<array<string>>")
+    pairs = spark.createDataFrame([("A", "B", 1), ("A", "C", 2), ("A", "D", 3), ("A", "none", None)],
+                                  "h_tract string, w_tract string, commuters bigint")
+    found = transfers.flow_transfers(pairs, levels)
+    assert set(map(tuple, found.collect())) == {("A", "B", 1, 0), ("A", "C", 2, 1), ("A", "D", 3, None), ("A", "none", None, None)}
+    capsys.readouterr()
+    found.explain()
+    assert "explode" not in capsys.readouterr().out
