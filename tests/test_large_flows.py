@@ -26,6 +26,24 @@ def test_block_flows_are_dealt_into_the_partitions_that_a_large_table_needs(spar
     assert found.count() == 50
 
 
+def test_tract_flows_need_no_sums_per_block_pair(spark, capsys):
+    rows = [("a", "w", "2"), ("a", "w", "3"), ("a", "w", "3"), ("b", "w", "NA"), ("c", "w", " 4")]
+    old = spark.createDataFrame([("w", "a", "9", *["0"] * 9, "20190101")], _commuting(spark, rows).schema)
+    found = flows.current_commuters(_commuting(spark, rows).unionByName(old))
+    assert sorted(map(str, map(tuple, found.collect()))) == [
+        "('a', 'w', 2)", "('a', 'w', 3)", "('b', 'w', None)", "('c', 'w', 4)"]
+    capsys.readouterr()
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_rows_with_commas_or_nulls_are_not_taken_for_repeats(spark):
+    rows = [("w", "h", "1", first, second, *["0"] * 7, "20200101") for first, second in
+            (("1,2", "3"), ("1", "2,3"), (None, "3"), ("", "3"), ("", "3"))]
+    od = spark.createDataFrame(rows, _commuting(spark, [("a", "w", "1")]).schema)
+    assert flows.current_commuters(od).count() == 4
+
+
 def test_a_home_tract_that_is_there_is_not_looked_up_again(spark):
     crosswalk = spark.createDataFrame([("a", "A"), ("b", "A"), ("w", "W")], "tabblk2010 string, trct string")
     counted = flows.block_flows(_commuting(spark, [("a", "w", "2"), ("b", "w", "3"), ("lost", "w", "4")]), ("h_geocode",))
