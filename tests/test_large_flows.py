@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from commutegrid.functions.parsing import parse_count
 from commutegrid.plans import flows, transfers
 from commutegrid.session import more_partitions
 from commutegrid.sources.tables import LODES_OD_COLUMNS
@@ -44,6 +47,14 @@ def test_rows_with_commas_or_nulls_are_not_taken_for_repeats(spark):
     assert flows.current_commuters(od).count() == 4
 
 
+def test_plain_counts_are_read_without_the_general_rule(spark):
+    texts = {"7": 7, "007": 7, "+7": 7, "-7": -7, " 7": 7, "7.0": 7, "7.5": None, "1e1": 10, "": None, "NA": None, None: None,
+             "9223372036854775807": 2**63 - 1, "9223372036854775808": None}
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert dict(map(tuple, table.select("text", parse_count(F.col("text"))).collect())) == texts
+    assert "[0-9]{1,18}" not in str(parse_count(F.col("text")))
+
+
 def test_a_home_tract_that_is_there_is_not_looked_up_again(spark):
     crosswalk = spark.createDataFrame([("a", "A"), ("b", "A"), ("w", "W")], "tabblk2010 string, trct string")
     counted = flows.block_flows(_commuting(spark, [("a", "w", "2"), ("b", "w", "3"), ("lost", "w", "4")]), ("h_geocode",))
