@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commutegrid.plans.flows import block_flows
-from commutegrid.plans.upsert import current_table, merge_delivery, merge_rows, state_rows
+from commutegrid.plans.upsert import current_table, merge_delivery, merge_rows, state_rows, stored_table
 from commutegrid.sources.tables import LODES_OD_COLUMNS
 from commutegrid.streaming.work_totals import run_work_totals_stream, work_totals
 
@@ -111,3 +111,18 @@ def test_a_delivery_rewrites_only_its_buckets(spark, od, tmp_path):
             assert len(before - set(after.inputFiles())) <= homes
         assert as_multiset(current_table(after).collect()) == expected
     assert state_rows(spark, merge_delivery(spark, None, od.limit(0), str(tmp_path / "none"))).collect() == []
+
+
+def test_a_delivery_merged_again_writes_no_rows(spark, od, tmp_path):
+    old, new = od.filter(F.col("createdate") < "20210101"), od.filter(F.col("createdate") >= "20210101")
+    state = None
+    for at, part in enumerate((old, new)):
+        state = merge_delivery(spark, state, part, str(tmp_path / str(at)), buckets=4)
+    files = set(state_rows(spark, state).inputFiles())
+    # The same rows in another order are the same delivery; one more copy of a row makes another one.
+    again = merge_delivery(spark, state, old.orderBy(F.desc("h_geocode")), str(tmp_path / "again"), buckets=4)
+    assert set(state_rows(spark, again).inputFiles()) == files and not (tmp_path / "again" / "rows").exists()
+    other = merge_delivery(spark, again, old.unionByName(old.limit(1)), str(tmp_path / "other"), buckets=4)
+    assert set(state_rows(spark, other).inputFiles()) != files
+    expected = as_multiset(current_table(merge_rows(None, od)).collect())
+    assert as_multiset(stored_table(spark, again).collect()) == as_multiset(stored_table(spark, other).collect()) == expected
