@@ -37,6 +37,8 @@ from .flows import one_text
 PAIR = ["h_geocode", "w_geocode"]
 # Buckets of the stored state; one bucket's rows should fit the work of a task.
 BUCKETS = 64
+# A delivery of at most so many rows is small: every task gets a number for each of its pairs.
+SMALL = 2_000_000
 # A stored row: ``others`` is one text for the counts by group, which only tell rows apart.  The pair's first row has
 # ``commuters``, the current count of the pair.
 STATE_DDL = "h_geocode string, w_geocode string, createdate string, s000 string, others string, first boolean, commuters bigint"
@@ -103,17 +105,21 @@ def _digest() -> Column:
 
 
 def merge_delivery(spark: SparkSession, state_path: str | None, delivery: DataFrame, out_path: str,
-                   buckets: int = BUCKETS) -> str:
+                   buckets: int = BUCKETS, small: int = SMALL) -> str:
     """Merge one delivery into the state stored at ``state_path``; the new state is listed at ``out_path``.
 
+    If the delivery has at most ``small`` rows, only stored rows of its own pairs are shuffled and sorted with it; the
+    others are copied.
+
     Buckets without new rows keep their files, which the new state goes on using, so the folders of earlier
     merges must stay.  A state keeps the number of ``buckets`` that it began with.  Returns ``out_path``.
     """
     stored = _buckets(spark, state_path)
     buckets = next((row.buckets for row in stored.values()), buckets)
     bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int").alias("bucket")
-    # One short text for each bucket.
-    brought = {row.bucket: row.digest for row in delivery.groupBy(bucket).agg(_digest().alias("digest")).collect()}
+    # One row with a short text for each bucket.
+    counted = delivery.groupBy(bucket).agg(_digest().alias("digest"), F.count("*").alias("rows")).collect()
+    brought = {row.bucket: row.digest for row in counted}
     merged = {number: row.merged for number, row in stored.items()}
     new = [number for number, digest in brought.items() if digest not in merged.get(number, [])]
     listed = {number: (number, row.path, row.merged, buckets) for number, row in stored.items()}
@@ -123,9 +129,20 @@ def merge_delivery(spark: SparkSession, state_path: str | None, delivery: DataFr
         if len(new) < len(brought):
             rows = rows.filter(F.col("bucket").isin(new))
         before = [stored[number].path for number in new if number in stored]
+        untouched = None
         if before:
-            rows = rows.unionByName(spark.read.schema(STATE_DDL).parquet(*before).select(*RAW, bucket))
-        _merged(rows, buckets).write.partitionBy("bucket").parquet(f"{out_path}/rows")
+            state = spark.read.schema(STATE_DDL).parquet(*before).select("*", bucket)
+            if sum(row.rows for row in counted) <= small:
+                # Other pairs with the same number are merged as well, which leaves them as they are.
+                named = F.broadcast(rows.select(F.xxhash64(*PAIR).alias("_named")).distinct())
+                is_named = F.xxhash64(*PAIR) == F.col("_named")
+                untouched = state.join(named, is_named, "left_anti")
+                state = state.join(named, is_named, "left_semi")
+            rows = rows.unionByName(state.select(*RAW, "bucket"))
+        merged_rows = _merged(rows, buckets)
+        if untouched is not None:
+            merged_rows = merged_rows.unionByName(untouched)
+        merged_rows.write.partitionBy("bucket").parquet(f"{out_path}/rows")
         listed |= {number: (number, f"{out_path}/rows/bucket={number}", [*merged.get(number, []), brought[number]], buckets)
                    for number in new}
     table = spark.createDataFrame(sorted(listed.values()), "bucket int, path string, merged array<string>, buckets int")

@@ -113,6 +113,14 @@ def test_a_delivery_rewrites_only_its_buckets(spark, od, tmp_path):
     assert state_rows(spark, merge_delivery(spark, None, od.limit(0), str(tmp_path / "none"))).collect() == []
 
 
+@pytest.mark.parametrize("small", [0, 100])
+def test_small_and_large_deliveries_end_in_the_same_table(spark, od, tmp_path, small):
+    state = None
+    for at, date in enumerate(("20200101", "20220101", "20180101", "20210101", "20190101")):
+        state = merge_delivery(spark, state, od.filter(F.col("createdate") == date), str(tmp_path / str(at)), buckets=2, small=small)
+    assert as_multiset(stored_table(spark, state).collect()) == as_multiset(current_table(merge_rows(None, od)).collect())
+
+
 def test_a_delivery_merged_again_writes_no_rows(spark, od, tmp_path):
     old, new = od.filter(F.col("createdate") < "20210101"), od.filter(F.col("createdate") >= "20210101")
     state = None
