@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
+from commutegrid import jobs
 from commutegrid.functions.parsing import parse_count
 from commutegrid.plans import flows, transfers
 from commutegrid.session import more_partitions
@@ -74,3 +77,10 @@ def test_changes_are_found_without_a_row_for_each_route(spark, capsys):
     capsys.readouterr()
     found.explain()
     assert "explode" not in capsys.readouterr().out
+
+
+def test_misplaced_commuters_are_summed_where_their_home_block_lies(spark, data_root, capsys):
+    jobs.block_tract_mismatch(spark, str(data_root / "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(h_geocode" in plan
+    assert not re.search(r"hashpartitioning\(h_geocode#\d+, w_geocode", plan)
